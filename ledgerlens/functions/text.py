@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters, removed from both ends of ids and texts.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode aware); null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (Unicode aware); null stays null.
+
+    A character-set trim, not a regular expression, so it stays cheap on every
+    line of the largest tables.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalise(c: Column | str) -> Column:

@@ -72,10 +72,10 @@ def with_category(facts: DataFrame, sectors: DataFrame) -> DataFrame:
 def text_rule_name(code: Column, description: Column, category: Column, text_rules=rules.TEXT_RULES) -> Column:
     """Account named by the first matching description rule, else null.
 
-    The code prefix and the category are tested before the description so the
-    text is only normalised for candidate lines.
+    ``description`` must already be normalised (see :func:`rule_description`).
+    The code prefix and the category are tested before the description.
     """
-    desc = normalise(description)
+    desc = description
     out = None
     for name, prefix, insurer_only, required, forbidden in text_rules:
         cond = F.lit(True)
@@ -89,16 +89,39 @@ def text_rule_name(code: Column, description: Column, category: Column, text_rul
             text = hit if text is None else (text & hit)
         for word in forbidden:
             text = text & ~desc.contains(word)
-        cond = F.when(cond, text).otherwise(F.lit(False))
+        cond = F.when(cond, F.coalesce(text, F.lit(False))).otherwise(F.lit(False))
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out
 
 
+def rule_description(code: Column, description: Column, category: Column, text_rules=rules.TEXT_RULES) -> Column:
+    """The normalised description, computed only for lines some rule may name.
+
+    Lines outside every rule's code prefix and category get null, so the
+    normalisation runs once and only on candidate lines.
+    """
+    candidate = None
+    for _name, prefix, insurer_only, _required, _forbidden in text_rules:
+        cond = F.lit(True) if prefix is None else code.startswith(prefix)
+        if insurer_only:
+            cond = cond & (category == F.lit(rules.SEGURADORA))
+        candidate = cond if candidate is None else (candidate | cond)
+    return F.when(candidate, normalise(description))
+
+
+def _with_rule_name(df: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
+    code, cat = F.col("CD_CONTA"), F.col("CATEGORIA")
+    return df.withColumn("_desc", rule_description(code, F.col("DS_CONTA"), cat, text_rules)).withColumn(
+        "_text_conta", text_rule_name(code, F.col("_desc"), cat, text_rules)
+    ).drop("_desc")
+
+
 def account_text_rules(facts_with_category: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
     """Facts named by a description rule."""
-    name = text_rule_name(F.col("CD_CONTA"), F.col("DS_CONTA"), F.col("CATEGORIA"), text_rules)
-    return facts_with_category.select("CNPJ_CIA", "ANO", "CD_CONTA", name.alias("CONTA")).filter(
-        F.col("CONTA").isNotNull()
+    return (
+        _with_rule_name(facts_with_category, text_rules)
+        .select("CNPJ_CIA", "ANO", "CD_CONTA", F.col("_text_conta").alias("CONTA"))
+        .filter(F.col("CONTA").isNotNull())
     )
 
 
@@ -116,9 +139,8 @@ def chart_lookup(chart: DataFrame) -> DataFrame:
 
 def label_candidates(facts_with_category: DataFrame, chart: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
     """Every fact with its label, null when neither a rule nor the chart names it."""
-    name = text_rule_name(F.col("CD_CONTA"), F.col("DS_CONTA"), F.col("CATEGORIA"), text_rules)
     return (
-        facts_with_category.withColumn("_text_conta", name)
+        _with_rule_name(facts_with_category, text_rules)
         .join(chart_lookup(chart), ["CATEGORIA", "CD_CONTA"], "left")
         .withColumn("CONTA", F.coalesce(F.col("_text_conta"), F.col("_chart_conta")))
         .drop("_text_conta", "_chart_conta")

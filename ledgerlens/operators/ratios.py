@@ -15,9 +15,11 @@ from ledgerlens.functions.arith import div_if_positive, sdiv
 from ledgerlens.operators.accounts import insurer_cash, net_income
 
 c = F.col
-IND = F.col("CATEGORIA") == F.lit(rules.INDUSTRIAL)
-FIN = F.col("CATEGORIA") == F.lit(rules.FINANCEIRO)
-SEG = F.col("CATEGORIA") == F.lit(rules.SEGURADORA)
+
+
+def _is(category: str) -> Column:
+    """True on rows of ``category``."""
+    return F.col("CATEGORIA") == F.lit(category)
 
 
 def ratio_base(pivot: DataFrame, shares: DataFrame) -> DataFrame:
@@ -52,15 +54,15 @@ def cash_flow_columns() -> list[dict[str, Column]]:
     """Capex, depreciation, dividends, free cash flow, payout and accruals, in tiers."""
     ni = c("LUCRO_FINAL")
     first = {
-        "CAPEX": F.when(~FIN, c("CAPEX_VAL")),
+        "CAPEX": F.when(~_is(rules.FINANCEIRO), c("CAPEX_VAL")),
         "PROVENTOS": F.abs(c("DIVIDENDOS_PAGOS")),
         "ACCRUALS": ni - c("FCO"),
     }
     second = {
-        "FCL": F.when(FIN, c("FCO") + c("FCI")).otherwise(c("FCO") + c("CAPEX")),
+        "FCL": F.when(_is(rules.FINANCEIRO), c("FCO") + c("FCI")).otherwise(c("FCO") + c("CAPEX")),
         "PAYOUT": sdiv(c("PROVENTOS"), ni),
-        "ACCRUAL_RATIO": F.when(IND, sdiv(c("ACCRUALS"), c("ATIVO_TOTAL"))),
-        "GP_A": F.when(IND, sdiv(c("RESULTADO_BRUTO"), c("ATIVO_TOTAL"))),
+        "ACCRUAL_RATIO": F.when(_is(rules.INDUSTRIAL), sdiv(c("ACCRUALS"), c("ATIVO_TOTAL"))),
+        "GP_A": F.when(_is(rules.INDUSTRIAL), sdiv(c("RESULTADO_BRUTO"), c("ATIVO_TOTAL"))),
     }
     return [first, second]
 
@@ -68,15 +70,15 @@ def cash_flow_columns() -> list[dict[str, Column]]:
 def debt_columns() -> list[dict[str, Column]]:
     """Gross and net debt, leverage and liquidity; coverage needs EBITDA."""
     first = {
-        "DIVIDA_TOTAL": F.when(IND, c("DIVIDA_CP") + c("DIVIDA_LP")).when(SEG, F.lit(0.0)),
-        "LIQUIDEZ_CORRENTE": F.when(IND, sdiv(c("ATIVO_CIRCULANTE"), c("PASSIVO_CIRCULANTE"))),
+        "DIVIDA_TOTAL": F.when(_is(rules.INDUSTRIAL), c("DIVIDA_CP") + c("DIVIDA_LP")).when(_is(rules.SEGURADORA), F.lit(0.0)),
+        "LIQUIDEZ_CORRENTE": F.when(_is(rules.INDUSTRIAL), sdiv(c("ATIVO_CIRCULANTE"), c("PASSIVO_CIRCULANTE"))),
         "ALAVANCAGEM_LP": sdiv(c("DIVIDA_LP"), c("ATIVO_TOTAL")),
     }
     second = {
         "DIVIDA_LIQUIDA": c("DIVIDA_TOTAL") - c("CAIXA_EQUIVALENTES"),
-        "DIVIDA_PL": F.when(IND, sdiv(c("DIVIDA_TOTAL"), c("PATRIMONIO_LIQUIDO"))).when(SEG, F.lit(0.0)),
+        "DIVIDA_PL": F.when(_is(rules.INDUSTRIAL), sdiv(c("DIVIDA_TOTAL"), c("PATRIMONIO_LIQUIDO"))).when(_is(rules.SEGURADORA), F.lit(0.0)),
     }
-    third = {"DL_EBITDA": F.when(IND | SEG, sdiv(c("DIVIDA_LIQUIDA"), c("EBITDA")))}
+    third = {"DL_EBITDA": F.when(_is(rules.INDUSTRIAL) | _is(rules.SEGURADORA), sdiv(c("DIVIDA_LIQUIDA"), c("EBITDA")))}
     return [first, second, third]
 
 
@@ -86,7 +88,7 @@ def ebitda_columns(tax_rate: float = rules.TAX_RATE) -> list[dict[str, Column]]:
     second = {
         "MARGEM_EBITDA": sdiv(c("EBITDA"), c("RECEITA_LIQUIDA")),
         "ROIC": F.when(
-            IND,
+            _is(rules.INDUSTRIAL),
             sdiv(c("EBIT") * (F.lit(1.0) - F.lit(tax_rate)), c("PATRIMONIO_LIQUIDO") + c("DIVIDA_TOTAL")),
         ),
     }
@@ -101,7 +103,7 @@ def altman_column(weights=rules.ALTMAN_WEIGHTS) -> Column:
     e = sdiv(c("EBIT"), at)
     d = sdiv(pl, at - pl)
     wa, wb, wc, wd = weights
-    return F.when(IND, F.lit(wa) * a + F.lit(wb) * b + F.lit(wc) * e + F.lit(wd) * d)
+    return F.when(_is(rules.INDUSTRIAL), F.lit(wa) * a + F.lit(wb) * b + F.lit(wc) * e + F.lit(wd) * d)
 
 
 def single_year_ratios(base: DataFrame, tax_rate: float = rules.TAX_RATE) -> DataFrame:
@@ -134,7 +136,7 @@ def efficiency_columns(tax_rate: float = rules.TAX_RATE) -> dict[str, Column]:
         "REINVESTMENT_RATE": sdiv(F.abs(c("CAPEX")), F.abs(c("DEPREC_AMORT"))),
         "CASH_RATIO": div_if_positive(c("CAIXA_EQUIVALENTES"), pc),
     }
-    out = {name: F.when(~FIN, expr) for name, expr in cols.items()}
+    out = {name: F.when(~_is(rules.FINANCEIRO), expr) for name, expr in cols.items()}
     out["SUSTAINABLE_GROWTH"] = F.when(
         c("ROE").isNotNull() & c("PAYOUT").isNotNull(), c("ROE") * (F.lit(1.0) - payout)
     )

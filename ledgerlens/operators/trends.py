@@ -16,8 +16,11 @@ from ledgerlens.functions import rules
 from ledgerlens.functions.arith import sdiv
 
 c = F.col
-IND = F.col("CATEGORIA") == F.lit(rules.INDUSTRIAL)
-FIN = F.col("CATEGORIA") == F.lit(rules.FINANCEIRO)
+
+
+def _is(category: str) -> Column:
+    """True on rows of ``category``."""
+    return F.col("CATEGORIA") == F.lit(category)
 
 FSCORE_LAGS = (
     "ROA",
@@ -85,7 +88,7 @@ def piotroski_column() -> Column:
     for crit in criteria:
         p = F.when(crit, F.lit(1)).otherwise(F.lit(0))
         points = p if points is None else points + p
-    return F.when(IND & c(prev("ROA")).isNotNull(), points).cast("int")
+    return F.when(_is(rules.INDUSTRIAL) & c(prev("ROA")).isNotNull(), points).cast("int")
 
 
 def beneish_column(debt_column: str = "DIVIDA_TOTAL") -> Column:
@@ -127,7 +130,7 @@ def beneish_column(debt_column: str = "DIVIDA_TOTAL") -> Column:
     for weight, term in zip(rules.BENEISH_WEIGHTS, terms):
         score = score + F.lit(weight) * term
     has_history = old("RECEITA_LIQUIDA").isNotNull() & old("ATIVO_TOTAL").isNotNull()
-    return F.when(IND & has_history, score)
+    return F.when(_is(rules.INDUSTRIAL) & has_history, score)
 
 
 def growth_columns() -> dict[str, Column]:
@@ -149,7 +152,7 @@ def growth_columns() -> dict[str, Column]:
         "CAGR_RECEITA_5A": cagr("RECEITA_LIQUIDA", "RECEITA_LIQUIDA__lag5", 5),
         "CAGR_LUCRO_3A": cagr("LUCRO_FINAL", "LUCRO_FINAL__lag3", 3),
         "CAGR_LUCRO_5A": cagr("LUCRO_FINAL", "LUCRO_FINAL__lag5", 5),
-        "CASH_CONVERSION": F.when(~FIN, F.when(c("LUCRO_FINAL") > 0, c("FCO") / c("LUCRO_FINAL"))),
+        "CASH_CONVERSION": F.when(~_is(rules.FINANCEIRO), F.when(c("LUCRO_FINAL") > 0, c("FCO") / c("LUCRO_FINAL"))),
         "EARNINGS_STABILITY": c("ROE__std5"),
         "VOL_LUCRO": F.when(c("LUCRO_FINAL__mean5") > 0, c("LUCRO_FINAL__std5") / c("LUCRO_FINAL__mean5")),
         "DELTA_ROE": c("ROE") - c(prev("ROE")),

@@ -137,7 +137,7 @@ def current_snapshot(history: DataFrame, latest: DataFrame, as_of: Column) -> Da
     Without a close the year-end price stands in, dated ``as_of``. The history
     row is picked with a top-1 window per ticker.
     """
-    w = Window.partitionBy("TICKER").orderBy(c("ANO").desc())
+    w = Window.partitionBy("TICKER").orderBy(c("ANO").desc(), c("CNPJ_CIA").asc())
     last = history.withColumn("_rank", F.row_number().over(w)).filter(c("_rank") == 1).drop("_rank")
     joined = last.join(latest, "TICKER", "left").withColumns(
         {

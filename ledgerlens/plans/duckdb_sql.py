@@ -706,7 +706,7 @@ SQL["value_screen"] = _with(
     HISTORY_CTE,
     """
 SELECT TICKER, ANO, F_SCORE, P_L, ROE FROM (
-  SELECT *, row_number() OVER (PARTITION BY TICKER ORDER BY ANO DESC) AS rk FROM valued)
+  SELECT *, row_number() OVER (PARTITION BY TICKER ORDER BY ANO DESC, CNPJ_CIA ASC) AS rk FROM valued)
 WHERE rk = 1 AND F_SCORE >= 7 AND P_L <= 15 AND ROE >= 0.10""",
 )
 SQL["history_stats"] = _with(
@@ -721,7 +721,7 @@ REPORT_CTE = (
     + """,
 last_rows AS (
   SELECT TICKER, CATEGORIA, RAZAO_CVM, PRECO_FIM_ANO FROM (
-    SELECT *, row_number() OVER (PARTITION BY TICKER ORDER BY ANO DESC) AS rk FROM valued) WHERE rk = 1),
+    SELECT *, row_number() OVER (PARTITION BY TICKER ORDER BY ANO DESC, CNPJ_CIA ASC) AS rk FROM valued) WHERE rk = 1),
 agg_flags AS (
   SELECT TICKER, max(sev_rank) AS sev, string_agg(FLAG, ',' ORDER BY pos) AS FLAGS,
     string_agg(detail, ' | ' ORDER BY pos) AS DETALHES

@@ -143,8 +143,8 @@ def value_screen(
 ) -> DataFrame:
     """Tickers whose latest year has a high F-score, a low P/E and a high ROE."""
     v = Workspace(spark, root).valued_history
-    w = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc())
-    latest = v.select("TICKER", "ANO", "F_SCORE", "P_L", "ROE", F.row_number().over(w).alias("_r")).filter(
+    w = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc(), F.col("CNPJ_CIA").asc())
+    latest = v.select("TICKER", "ANO", "CNPJ_CIA", "F_SCORE", "P_L", "ROE", F.row_number().over(w).alias("_r")).filter(
         F.col("_r") == 1
     )
     return latest.filter(

@@ -18,7 +18,7 @@ def _checks(w: Workspace) -> DataFrame:
 def build_report(w: Workspace) -> DataFrame:
     """The per-ticker quality report of a workspace."""
     history = w.valued_history
-    latest = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc())
+    latest = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc(), F.col("CNPJ_CIA").asc())
     last_rows = history.select(
         "TICKER", "CATEGORIA", "RAZAO_CVM", "PRECO_FIM_ANO", F.row_number().over(latest).alias("_r")
     ).filter(F.col("_r") == 1)

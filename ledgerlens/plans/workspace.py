@@ -22,10 +22,19 @@ from ledgerlens.sources.tables import Landed
 class Workspace:
     """Derived tables of the landed data under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, persist: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        persist: bool = False,
+        given: dict[str, DataFrame] | None = None,
+    ):
+        """``given`` supplies tables already built, by attribute name (e.g. ``facts``)."""
         self.spark = spark
         self.landed = Landed(spark, root)
         self.persist = persist
+        for name, df in (given or {}).items():
+            self.__dict__[name] = df
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         return materialise(df, name) if self.persist else df
