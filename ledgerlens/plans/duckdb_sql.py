@@ -694,6 +694,10 @@ SQL["historical_valuation"] = _with(
 SELECT TICKER, ANO, CNPJ_CIA, CATEGORIA, PROVENTOS, PRECO_FIM_ANO, PRECO_MEDIO_ANO, VOLUME_MEDIO, MARKET_CAP, P_L,
   EARNINGS_YIELD, P_VP, P_RECEITA, EV_EBITDA, EV_RECEITA FROM valued""",
 )
+SQL["valued_indicator_history"] = _with(
+    HISTORY_CTE,
+    "SELECT * EXCLUDE (CLASSE, PRECO_ON, PRECO_PN, PRECO_UNIT, cons, cap, eps, bvps) FROM valued",
+)
 SQL["latest_fiscal_year"] = _with(
     HISTORY_CTE,
     "SELECT TICKER, max(ANO) AS ANO_REFERENCIA, arg_max(PRECO_FIM_ANO, ANO) AS PRECO_FIM_ANO FROM priced GROUP BY TICKER",

@@ -119,6 +119,11 @@ def historical_valuation(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root, persist=True).valued_history.select(*VALUATION_OUTPUT)
 
 
+def valued_indicator_history(spark: SparkSession, root: str) -> DataFrame:
+    """The 83-column history: indicators, yearly prices and year-end multiples."""
+    return Workspace(spark, root, persist=True).valued_history
+
+
 def latest_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     """Latest fiscal year per ticker and its year-end price."""
     return valuation.latest_fiscal_year(Workspace(spark, root).priced_history)

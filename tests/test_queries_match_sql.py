@@ -59,6 +59,7 @@ JOBS = {
     "per_share_multiples": market.per_share_multiples,
     "ev_multiples": market.ev_multiples,
     "historical_valuation": market.historical_valuation,
+    "valued_indicator_history": market.valued_indicator_history,
     "latest_fiscal_year": market.latest_fiscal_year,
     "dividend_yield": market.dividend_yield,
     "value_screen": market.value_screen,
