@@ -56,6 +56,11 @@ def quote_coverage(tickers: DataFrame, clean: DataFrame) -> DataFrame:
     return requested.join(clean.select("TICKER"), "TICKER", "left_anti")
 
 
+def requested_quotes(tickers: DataFrame, clean: DataFrame) -> DataFrame:
+    """Clean quotes of mapped tickers only (semi join on the ticker)."""
+    return clean.join(tickers.select("TICKER").distinct(), "TICKER", "left_semi")
+
+
 def yearly_prices(clean: DataFrame) -> DataFrame:
     """Year-end close, mean close and mean volume per ticker and calendar year.
 

@@ -71,10 +71,28 @@ def ingest_statements(
     return read_facts(spark, facts_path)
 
 
-def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    """The written facts table, in its column order."""
+def read_facts(
+    spark: SparkSession,
+    facts_path: str,
+    first_year: int | None = None,
+    end_year: int | None = None,
+    companies: DataFrame | None = None,
+) -> DataFrame:
+    """The written facts table, in its column order.
+
+    ``first_year`` and ``end_year`` (exclusive) prune year partitions; a
+    ``companies`` table (column CNPJ_CIA) keeps only those companies with a
+    semi join, which Spark broadcasts when the list is small.
+    """
     cols = [f.strip().split(" ")[0] for f in schemas.FACTS.split(",")]
-    return spark.read.schema(schemas.FACTS).parquet(facts_path).select(*cols)
+    df = spark.read.schema(schemas.FACTS).parquet(facts_path)
+    if first_year is not None:
+        df = df.filter(F.col("ANO") >= first_year)
+    if end_year is not None:
+        df = df.filter(F.col("ANO") < end_year)
+    if companies is not None:
+        df = df.join(companies.select("CNPJ_CIA").distinct(), "CNPJ_CIA", "left_semi")
+    return df.select(*cols)
 
 
 def statement_ingest(spark: SparkSession, root: str) -> DataFrame:

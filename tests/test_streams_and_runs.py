@@ -138,3 +138,16 @@ def test_approx_quartiles_are_near_rank(spark, data_dir):
             positions = [i + 1 for i, v in enumerate(vals) if v == q]
             target = math.ceil(p * n)
             assert positions and min(abs(pos - target) for pos in positions) <= max(1, 0.01 * n)
+
+
+def test_read_facts_prunes_years_and_companies(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    facts = statements.statement_ingest(spark, root)
+    path = facts.inputFiles()[0].rsplit("/ANO=", 1)[0]
+    one = facts.select("CNPJ_CIA").distinct().limit(1)
+    picked = statements.read_facts(spark, path, 2015, 2020, one)
+    years = {r[0] for r in picked.select("ANO").distinct().collect()}
+    assert years and years <= set(range(2015, 2020))
+    assert picked.select("CNPJ_CIA").distinct().count() == 1
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
