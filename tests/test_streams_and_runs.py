@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 import tempfile
@@ -149,5 +151,7 @@ def test_read_facts_prunes_years_and_companies(spark, data_dir):
     years = {r[0] for r in picked.select("ANO").distinct().collect()}
     assert years and years <= set(range(2015, 2020))
     assert picked.select("CNPJ_CIA").distinct().count() == 1
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        picked.explain()
+    assert "PartitionFilters: [isnotnull(ANO" in buf.getvalue()
