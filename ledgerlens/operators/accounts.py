@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import exact_sum
 from ledgerlens.functions.text import contains_any, normalise, strip
+from ledgerlens.functions.memo import per_application
 
 
 def classify_sector(sector: Column, keywords=rules.SECTOR_KEYWORDS) -> Column:
@@ -159,13 +160,18 @@ def account_pivot(labels: DataFrame, accounts=rules.ACCOUNT_COLUMNS) -> DataFram
     whatever their hierarchy. One hash aggregation with map-side combining;
     sums are exact so they do not depend on row order.
     """
-    sums = [
+    return labels.groupBy("CNPJ_CIA", "ANO", "CATEGORIA", "SETOR_ATIV").agg(*_account_sums(tuple(accounts)))
+
+
+@per_application
+def _account_sums(accounts: tuple) -> list[Column]:
+    return [
         F.coalesce(exact_sum(F.when(F.col("CONTA") == F.lit(name), F.col("VL_CONTA"))), F.lit(0.0)).alias(name)
         for name in accounts
     ]
-    return labels.groupBy("CNPJ_CIA", "ANO", "CATEGORIA", "SETOR_ATIV").agg(*sums)
 
 
+@per_application
 def insurer_cash() -> Column:
     """Insurers' cash plus short- and long-term investments; others unchanged."""
     return F.when(
@@ -174,6 +180,7 @@ def insurer_cash() -> Column:
     ).otherwise(F.col("CAIXA_EQUIVALENTES"))
 
 
+@per_application
 def net_income() -> Column:
     """First non-zero of the controlling-interest and consolidated profit lines."""
     def nonzero(name: str) -> Column:

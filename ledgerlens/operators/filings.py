@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.functions.text import parse_decimal, parse_integer, strip
+from ledgerlens.functions.memo import per_application
 
 _MEMBER = r"^dfp_cia_aberta_(.+)_(con|ind)_([0-9]{4})\.csv$"
 
@@ -97,6 +98,7 @@ def typed_lines(lines: DataFrame, files: DataFrame, requested=rules.REQUESTED_DO
 FACT_KEY = ("CNPJ_CIA", "ANO", "CD_CONTA")
 
 
+@per_application
 def winner_order() -> list[Column]:
     """Ranking of competing lines of one account: best first."""
     return [

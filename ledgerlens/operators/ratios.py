@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import div_if_positive, sdiv
 from ledgerlens.operators.accounts import insurer_cash, net_income
+from ledgerlens.functions.memo import per_application
 
 c = F.col
 
@@ -28,13 +29,12 @@ def ratio_base(pivot: DataFrame, shares: DataFrame) -> DataFrame:
     Share counts join on (company, year) and stay null when absent.
     """
     counts = shares.select("CNPJ_CIA", "ANO", "QTDE_ACOES", "QTDE_ON", "QTDE_PN")
-    return (
-        pivot.withColumn("CAIXA_EQUIVALENTES", insurer_cash())
-        .withColumn("LUCRO_FINAL", net_income())
-        .join(counts, ["CNPJ_CIA", "ANO"], "left")
+    return pivot.withColumns({"CAIXA_EQUIVALENTES": insurer_cash(), "LUCRO_FINAL": net_income()}).join(
+        counts, ["CNPJ_CIA", "ANO"], "left"
     )
 
 
+@per_application
 def core_ratio_columns() -> dict[str, Column]:
     """ROE, ROA, per-share figures, asset turnover and margins."""
     ni = c("LUCRO_FINAL")
@@ -50,6 +50,7 @@ def core_ratio_columns() -> dict[str, Column]:
     }
 
 
+@per_application
 def cash_flow_columns() -> list[dict[str, Column]]:
     """Capex, depreciation, dividends, free cash flow, payout and accruals, in tiers."""
     ni = c("LUCRO_FINAL")
@@ -67,6 +68,7 @@ def cash_flow_columns() -> list[dict[str, Column]]:
     return [first, second]
 
 
+@per_application
 def debt_columns() -> list[dict[str, Column]]:
     """Gross and net debt, leverage and liquidity; coverage needs EBITDA."""
     first = {
@@ -82,6 +84,7 @@ def debt_columns() -> list[dict[str, Column]]:
     return [first, second, third]
 
 
+@per_application
 def ebitda_columns(tax_rate: float = rules.TAX_RATE) -> list[dict[str, Column]]:
     """EBITDA and its margin; ROIC for industrials (needs total debt)."""
     first = {"EBITDA": c("EBIT") + F.abs(F.coalesce(c("DEPREC_AMORT"), F.lit(0.0)))}
@@ -95,6 +98,7 @@ def ebitda_columns(tax_rate: float = rules.TAX_RATE) -> list[dict[str, Column]]:
     return [first, second]
 
 
+@per_application
 def altman_column(weights=rules.ALTMAN_WEIGHTS) -> Column:
     """Altman Z variant for industrials; equity stands for retained earnings."""
     at, pl = c("ATIVO_TOTAL"), c("PATRIMONIO_LIQUIDO")
@@ -118,6 +122,7 @@ def single_year_ratios(base: DataFrame, tax_rate: float = rules.TAX_RATE) -> Dat
     return df
 
 
+@per_application
 def efficiency_columns(tax_rate: float = rules.TAX_RATE) -> dict[str, Column]:
     """Cash margins, cash ROA, receivable days, working capital, ROCE, NOPAT,
     reinvestment, sustainable growth and cash ratio; banks keep only
@@ -157,5 +162,10 @@ def efficiency_columns(tax_rate: float = rules.TAX_RATE) -> dict[str, Column]:
 
 def mask(columns, category: str, names) -> dict[str, Column]:
     """Null the named columns for one category; names not in ``columns`` are skipped."""
+    return _mask(tuple(columns), category, tuple(names))
+
+
+@per_application
+def _mask(columns: tuple, category: str, names: tuple) -> dict[str, Column]:
     present = [n for n in names if n in columns]
     return {n: F.when(~F.col("CATEGORIA").eqNullSafe(F.lit(category)), F.col(n)) for n in present}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import sdiv
+from ledgerlens.functions.memo import per_application
 
 c = F.col
 
@@ -54,6 +55,12 @@ def prev(name: str) -> str:
 
 def with_lags(panel: DataFrame, debt_column: str = "DIVIDA_TOTAL", key: str = "CNPJ_CIA") -> DataFrame:
     """Add previous-row values, 3- and 5-row lags and 5-row rolling statistics."""
+    return panel.withColumns(lag_columns(debt_column, key))
+
+
+@per_application
+def lag_columns(debt_column: str = "DIVIDA_TOTAL", key: str = "CNPJ_CIA") -> dict[str, Column]:
+    """The lag and rolling helper columns, all over one window per ``key``."""
     w = panel_window(key)
     frame = w.rowsBetween(-4, 0)
     lagged = dict.fromkeys(FSCORE_LAGS + tuple(debt_column if n == "DIVIDA_TOTAL" else n for n in BENEISH_LAGS) + GROWTH_LAGS)
@@ -68,9 +75,10 @@ def with_lags(panel: DataFrame, debt_column: str = "DIVIDA_TOTAL", key: str = "C
     cols["ROE__std5"] = F.when(full("ROE"), F.stddev_samp("ROE").over(frame))
     cols["LUCRO_FINAL__std5"] = F.when(full("LUCRO_FINAL"), F.stddev_samp("LUCRO_FINAL").over(frame))
     cols["LUCRO_FINAL__mean5"] = F.when(full("LUCRO_FINAL"), F.avg("LUCRO_FINAL").over(frame))
-    return panel.withColumns(cols)
+    return cols
 
 
+@per_application
 def piotroski_column() -> Column:
     """Piotroski F-score for industrials with a previous row; null criteria score 0."""
     criteria = [
@@ -91,6 +99,7 @@ def piotroski_column() -> Column:
     return F.when(_is(rules.INDUSTRIAL) & c(prev("ROA")).isNotNull(), points).cast("int")
 
 
+@per_application
 def beneish_column(debt_column: str = "DIVIDA_TOTAL") -> Column:
     """Beneish M-score for industrials; null when any term is null."""
     def cur(n: str) -> Column:
@@ -133,6 +142,7 @@ def beneish_column(debt_column: str = "DIVIDA_TOTAL") -> Column:
     return F.when(_is(rules.INDUSTRIAL) & has_history, score)
 
 
+@per_application
 def growth_columns() -> dict[str, Column]:
     """Year-over-year growth, compound growth, cash conversion, stability,
     profit volatility and changes in ROE and net margin, in history order.

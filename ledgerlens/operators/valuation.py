@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import round_half_even, sdiv
+from ledgerlens.functions.memo import per_application
 
 c = F.col
 
@@ -33,6 +34,7 @@ def class_prices(df: DataFrame, price: str, key=("CNPJ_CIA", "ANO")) -> DataFram
     )
 
 
+@per_application
 def market_cap(price: str) -> Column:
     """Consolidated market value: common and preferred counts at their class prices.
 
@@ -47,6 +49,7 @@ def market_cap(price: str) -> Column:
     return F.when(consolidated > 0, consolidated).when(own > 0, own)
 
 
+@per_application
 def per_share_multiples(price: str) -> dict[str, Column]:
     """P/E, earnings yield and P/BV from recomputed per-share figures, unrounded."""
     p, q = c(price), c("QTDE_ACOES")
@@ -60,6 +63,7 @@ def per_share_multiples(price: str) -> dict[str, Column]:
     }
 
 
+@per_application
 def ev_multiples(cap: str) -> dict[str, Column]:
     """Price-to-sales and enterprise-value multiples; EV ones only for industrials."""
     k = c(cap)

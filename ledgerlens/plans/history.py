@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import round_half_even
+from ledgerlens.functions.memo import per_application
 from ledgerlens.operators import accounts, ratios, trends, valuation
 
 IDENTITY = ("TICKER", "ANO", "CATEGORIA", "SETOR_ATIV", "RAZAO_CVM", "CNPJ_CIA")
@@ -194,13 +195,15 @@ def sector_masked(df: DataFrame) -> DataFrame:
 
 def rounded(df: DataFrame) -> DataFrame:
     """Round the ratio and money columns of the history."""
-    cols = set(df.columns)
-    return df.withColumns(
-        {
-            **{n: round_half_even(F.col(n), 4) for n in ROUND_4 if n in cols},
-            **{n: round_half_even(F.col(n), 2) for n in ROUND_2 if n in cols},
-        }
-    )
+    return df.withColumns(_rounding(tuple(df.columns)))
+
+
+@per_application
+def _rounding(cols: tuple) -> dict:
+    return {
+        **{n: round_half_even(F.col(n), 4) for n in ROUND_4 if n in cols},
+        **{n: round_half_even(F.col(n), 2) for n in ROUND_2 if n in cols},
+    }
 
 
 def indicator_history(company: DataFrame, tickers: DataFrame) -> DataFrame:

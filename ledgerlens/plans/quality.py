@@ -11,13 +11,13 @@ from ledgerlens.sources.storage import new_location
 
 
 def _checks(w: Workspace) -> DataFrame:
-    history = w.valued_history
+    history = w.priced_history
     return quality.ticker_checks(quality.history_stats(history), quality.missing_years(history), w.current_year)
 
 
 def build_report(w: Workspace) -> DataFrame:
     """The per-ticker quality report of a workspace."""
-    history = w.valued_history
+    history = w.priced_history
     latest = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc(), F.col("CNPJ_CIA").asc())
     last_rows = history.select(
         "TICKER", "CATEGORIA", "RAZAO_CVM", "PRECO_FIM_ANO", F.row_number().over(latest).alias("_r")
@@ -38,14 +38,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def history_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker filing and pricing statistics."""
-    return quality.history_stats(Workspace(spark, root).valued_history).select(
+    return quality.history_stats(Workspace(spark, root).priced_history).select(
         "TICKER", "PRIMEIRO_ANO", "ULTIMO_ANO_CVM", "ANOS_CVM_TOTAL", "ULTIMO_ANO_YAHOO", "ANOS_COM_PRECO_YAHOO"
     )
 
 
 def missing_years(spark: SparkSession, root: str) -> DataFrame:
     """Years missing between each ticker's first and last year."""
-    return quality.missing_years(Workspace(spark, root).valued_history)
+    return quality.missing_years(Workspace(spark, root).priced_history)
 
 
 def quality_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -102,7 +102,7 @@ class Workspace:
 
     @cached_property
     def priced_history(self) -> DataFrame:
-        return history.with_yearly_prices(self.history, self.yearly_prices)
+        return self._shared(history.with_yearly_prices(self.history, self.yearly_prices), "priced_history")
 
     @cached_property
     def valued_history(self) -> DataFrame:
