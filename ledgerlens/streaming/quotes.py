@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import prices
 from ledgerlens.sources import schemas
-from ledgerlens.streaming.tables import merge_partitions, read_existing
+from ledgerlens.streaming.tables import bucket_of, merge_partitions, read_existing
 
 _FIELDS = ("ABERTURA", "MAXIMA", "MINIMA", "FECHAMENTO", "FECHAMENTO_AJUSTADO", "VOLUME")
-STORE_COLUMNS = ("TICKER", "DATA", "ANO", "fetched_at") + _FIELDS
+STORE_COLUMNS = ("TICKER", "DATA", "ANO", "BUCKET", "fetched_at") + _FIELDS
+# Ticker buckets per calendar year of the quote store.
+BUCKETS = 16
 YEAR_COLUMNS = (
     "TICKER",
     "ANO",
@@ -43,7 +45,7 @@ def _raw_to_store(batch: DataFrame) -> DataFrame:
         F.to_date("DATA").alias("DATA"),
         "fetched_at",
         *_FIELDS,
-    ).withColumn("ANO", F.year("DATA"))
+    ).withColumns({"ANO": F.year("DATA"), "BUCKET": bucket_of("TICKER", BUCKETS)})
     return latest_fetch(keyed)
 
 
@@ -60,18 +62,19 @@ def _as_raw(store_rows: DataFrame) -> DataFrame:
 def merge_quote_batch(batch: DataFrame, store_path: str, years_path: str, latest_path: str) -> None:
     """Merge one batch of fetched rows and refresh the derived tables."""
     spark = batch.sparkSession
-    merged = merge_partitions(_raw_to_store(batch), store_path, "ANO", latest_fetch)
+    merged = merge_partitions(_raw_to_store(batch), store_path, ("ANO", "BUCKET"), latest_fetch)
     clean = prices.quote_ingest(_as_raw(merged))
     yearly = prices.yearly_prices(clean)
     last = clean.groupBy("TICKER", F.year("DATA").alias("ANO")).agg(
         F.max("DATA").alias("LAST_DATA"), F.max_by("FECHAMENTO", "DATA").alias("LAST_CLOSE")
     )
     per_year = yearly.join(last, ["TICKER", "ANO"]).select(*YEAR_COLUMNS)
-    touched = F.broadcast(merged.select("ANO").distinct())
+    # Touched (ticker, year) pairs: bounded by the tickers of the touched buckets times years.
+    touched = merged.select("TICKER", "ANO").distinct()
     kept = read_existing(spark, years_path, per_year.schema)
     full = per_year
     if kept is not None:
-        untouched = kept.join(touched, "ANO", "left_anti").select(*YEAR_COLUMNS)
+        untouched = kept.join(touched, ["TICKER", "ANO"], "left_anti").select(*YEAR_COLUMNS)
         full = untouched.unionByName(per_year)
     full = full.checkpoint(eager=True)
     full.write.mode("overwrite").option("compression", "zstd").partitionBy("ANO").parquet(years_path)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions import rules
 from ledgerlens.operators import filings
 from ledgerlens.sources import schemas
-from ledgerlens.streaming.tables import merge_partitions
+from ledgerlens.streaming.tables import bucket_of, merge_partitions
 
 # A landed line together with its member's name and landing time.
 LANDED_LINE = schemas.STATEMENT_LINES + ", member string, landed_at timestamp"
@@ -31,7 +31,10 @@ RANKED_COLUMNS = (
     "METHOD_RANK",
     "VERSION",
     "line_id",
+    "BUCKET",
 )
+# Company buckets per fiscal year of the stored facts.
+BUCKETS = 16
 
 
 def _typed(batch: DataFrame, requested) -> DataFrame:
@@ -42,8 +45,14 @@ def _typed(batch: DataFrame, requested) -> DataFrame:
 
 def merge_statement_batch(batch: DataFrame, facts_path: str, requested=rules.REQUESTED_DOCS) -> None:
     """Merge one batch of landed lines into the ranked facts table."""
-    winners = filings.filing_winners(_typed(batch, requested)).select(*RANKED_COLUMNS)
-    merge_partitions(winners, facts_path, "ANO", lambda df: filings.filing_winners(df).select(*RANKED_COLUMNS))
+    winners = (
+        filings.filing_winners(_typed(batch, requested))
+        .withColumn("BUCKET", bucket_of("CNPJ_CIA", BUCKETS))
+        .select(*RANKED_COLUMNS)
+    )
+    merge_partitions(
+        winners, facts_path, ("ANO", "BUCKET"), lambda df: filings.filing_winners(df).select(*RANKED_COLUMNS)
+    )
 
 
 def start_statement_stream(

@@ -19,27 +19,36 @@ def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def bucket_of(key: str, buckets: int):
+    """A stable bucket number of ``key`` in ``[0, buckets)``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def merge_partitions(
     updates: DataFrame,
     path: str,
-    partition: str,
+    partitions: tuple[str, ...],
     resolve: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``, one partition value at a time.
+    """Merge ``updates`` into the table at ``path``, one partition at a time.
 
     The partitions touched by ``updates`` are read, unioned with the updates,
     resolved to one row per key by ``resolve`` and written back with dynamic
-    partition overwrite; other partitions keep their files. The merged rows
-    are checkpointed first, so the write never reads the files it replaces.
-    ``resolve`` must be idempotent for a replayed batch to leave the table as
-    it was. Returns the merged rows of the touched partitions.
+    partition overwrite; other partitions keep their files. Partitioning by
+    year and a key bucket keeps a late restatement of one company from
+    rewriting its whole year. The merged rows are checkpointed first, so the
+    write never reads the files it replaces. ``resolve`` must be idempotent
+    for a replayed batch to leave the table as it was. Returns the merged rows
+    of the touched partitions.
     """
     spark = updates.sparkSession
-    touched = F.broadcast(updates.select(partition).distinct())
+    keys = list(partitions)
+    # One row per touched (year, bucket): bounded by years times buckets.
+    touched = F.broadcast(updates.select(*keys).distinct())
     current = read_existing(spark, path, updates.schema)
     combined = updates
     if current is not None:
-        combined = current.join(touched, partition, "left_semi").select(*updates.columns).unionByName(updates)
+        combined = current.join(touched, keys, "left_semi").select(*updates.columns).unionByName(updates)
     merged = resolve(combined).checkpoint(eager=True)
-    write_parquet(merged, path, partition_by=(partition,), dynamic=True)
+    write_parquet(merged, path, partition_by=tuple(keys), dynamic=True)
     return merged
