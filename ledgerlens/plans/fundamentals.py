@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import accounts, ratios
+from ledgerlens.operators import accounts, peers, ratios
 from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources.storage import materialise
 
@@ -113,38 +113,23 @@ def efficiency_ratios(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _middle_mean(df: DataFrame, group: tuple[str, ...], value: str, name: str) -> DataFrame:
-    """Exact median of ``value`` per group: the middle value or the mean of the two.
-
-    A sort-based window per group, so a large group spills instead of being
-    held in memory.
-    """
-    w = Window.partitionBy(*group).orderBy(value)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    ranked = df.filter(F.col(value).isNotNull()).select(*group, value, F.row_number().over(w).alias("_r"), n.alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-    return middle.groupBy(*group).agg((F.sum(value) / F.count(value)).alias(name))
-
-
 def sector_ratio_medians(spark: SparkSession, root: str) -> DataFrame:
     """Median ROE and net margin per category and year."""
     company = Workspace(spark, root).company.select("CATEGORIA", "ANO", "ROE", "MARGEM_LIQUIDA")
     group = ("CATEGORIA", "ANO")
     counts = company.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
     return (
-        counts.join(_middle_mean(company, group, "ROE", "MEDIANA_ROE"), list(group), "left")
-        .join(_middle_mean(company, group, "MARGEM_LIQUIDA", "MEDIANA_MARGEM_LIQUIDA"), list(group), "left")
+        counts.join(peers.exact_median(company, group, "ROE", "MEDIANA_ROE"), list(group), "left")
+        .join(peers.exact_median(company, group, "MARGEM_LIQUIDA", "MEDIANA_MARGEM_LIQUIDA"), list(group), "left")
         .select("CATEGORIA", "ANO", "N", "MEDIANA_ROE", "MEDIANA_MARGEM_LIQUIDA")
     )
 
 
 def peer_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Percent rank of ROE among category peers of the same year."""
-    company = Workspace(spark, root).company.filter(F.col("ROE").isNotNull())
-    w = Window.partitionBy("CATEGORIA", "ANO").orderBy("ROE")
-    return company.select("CNPJ_CIA", "ANO", "CATEGORIA", F.percent_rank().over(w).alias("RANK_ROE"))
+    company = Workspace(spark, root).company.select("CNPJ_CIA", "ANO", "CATEGORIA", "ROE")
+    ranked = peers.percent_rank_in_groups(company, ("CATEGORIA", "ANO"), "ROE", "RANK_ROE")
+    return ranked.select("CNPJ_CIA", "ANO", "CATEGORIA", "RANK_ROE")
 
 
 def approx_ratio_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
