@@ -51,9 +51,14 @@ def quote_ingest(quotes: DataFrame) -> DataFrame:
 
 
 def quote_coverage(tickers: DataFrame, clean: DataFrame) -> DataFrame:
-    """Mapped tickers with no clean quote at all."""
+    """Mapped tickers with no clean quote at all.
+
+    The quotes are first reduced to their distinct tickers (a hash aggregate
+    that combines map-side), so the anti join never shuffles quote rows.
+    """
     requested = tickers.select("TICKER").distinct()
-    return requested.join(clean.select("TICKER"), "TICKER", "left_anti")
+    quoted = clean.select("TICKER").distinct()
+    return requested.join(quoted, "TICKER", "left_anti")
 
 
 def requested_quotes(tickers: DataFrame, clean: DataFrame) -> DataFrame:
