@@ -172,6 +172,82 @@ def _account_sums(accounts: tuple) -> list[Column]:
 
 
 @per_application
+def chart_by_code(chart: DataFrame) -> DataFrame:
+    """The chart as one row per code with the account it names in each category.
+
+    A fixed rule table of a few dozen rows, so it is broadcast.
+    """
+    categories = [c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL]
+    return F.broadcast(
+        chart.dropDuplicates(["CATEGORIA", "CD_CONTA"])
+        .groupBy("CD_CONTA")
+        .pivot("CATEGORIA", categories)
+        .agg(F.first("CONTA"))
+    )
+
+
+def company_account_sums(
+    facts: DataFrame,
+    sectors: DataFrame,
+    chart: DataFrame,
+    text_rules=rules.TEXT_RULES,
+    accounts=rules.ACCOUNT_COLUMNS,
+) -> DataFrame:
+    """The account pivot without joining the registry to every fact.
+
+    Each fact is labelled for all three categories at once (description rules,
+    then that category's chart), summed per company-year for each category
+    with map-side combining, and only then joined to the registry, one row per
+    company-year. A registry too large to broadcast therefore never forces a
+    shuffle of the facts. Equals :func:`account_pivot` over
+    :func:`account_labels`.
+    """
+    categories = [c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL]
+    code = F.col("CD_CONTA")
+    labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "DS_CONTA", "VL_CONTA").join(
+        chart_by_code(chart), "CD_CONTA", "left"
+    )
+    labels = {}
+    for category in categories:
+        cat = F.lit(category)
+        desc = rule_description(code, F.col("DS_CONTA"), cat, text_rules)
+        labels[f"_label_{category}"] = F.coalesce(text_rule_name(code, desc, cat, text_rules), F.col(category))
+    labelled = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", *[e.alias(n) for n, e in labels.items()])
+    sums = labelled.groupBy("CNPJ_CIA", "ANO").agg(*_category_sums(tuple(categories), tuple(accounts)))
+    with_cat = sums.join(sectors, "CNPJ_CIA", "left").select(
+        "*",
+        F.coalesce(F.col("CATEGORIA"), F.lit(rules.INDUSTRIAL)).alias("_cat"),
+        F.coalesce(F.col("SETOR_ATIV"), F.lit(rules.UNKNOWN_SECTOR)).alias("_sector"),
+    )
+
+    def pick(prefix: str) -> Column:
+        out = None
+        for category in categories:
+            hit = F.col("_cat") == F.lit(category)
+            value = F.col(f"{prefix}{category}")
+            out = F.when(hit, value) if out is None else out.when(hit, value)
+        return out
+
+    return with_cat.filter(pick("_n_") > 0).select(
+        "CNPJ_CIA",
+        "ANO",
+        F.col("_cat").alias("CATEGORIA"),
+        F.col("_sector").alias("SETOR_ATIV"),
+        *[F.coalesce(pick(f"{a}__"), F.lit(0.0)).alias(a) for a in accounts],
+    )
+
+
+@per_application
+def _category_sums(categories: tuple, accounts: tuple) -> list[Column]:
+    out = []
+    for category in categories:
+        label = F.col(f"_label_{category}")
+        out.append(F.count(label).alias(f"_n_{category}"))
+        for name in accounts:
+            out.append(exact_sum(F.when(label == F.lit(name), F.col("VL_CONTA"))).alias(f"{name}__{category}"))
+    return out
+
+
 def insurer_cash() -> Column:
     """Insurers' cash plus short- and long-term investments; others unchanged."""
     return F.when(

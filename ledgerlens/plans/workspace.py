@@ -74,7 +74,7 @@ class Workspace:
 
     @cached_property
     def pivot(self) -> DataFrame:
-        return accounts.account_pivot(accounts.account_labels(self.facts_with_category, self.chart))
+        return accounts.company_account_sums(self.facts, self.sectors, self.chart)
 
     @cached_property
     def base(self) -> DataFrame:

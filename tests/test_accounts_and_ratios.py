@@ -218,3 +218,14 @@ def test_tree_check(spark):
         (2020, "1.01"): (4.0, 1, None, None),
         (2020, "1.01.01"): (None, 1, 3.0, None),
     }
+
+
+def test_pivot_without_fact_level_registry_join_equals_labelled_pivot(spark, data_dir):
+    from ledgerlens.plans.workspace import Workspace
+    from tests.compare import diff_rows
+
+    w = Workspace(spark, f"{data_dir}/odd")
+    direct = accounts.account_pivot(accounts.account_labels(w.facts_with_category, w.chart))
+    late = accounts.company_account_sums(w.facts, w.sectors, w.chart)
+    assert direct.columns == late.columns
+    assert diff_rows([tuple(r) for r in late.collect()], [tuple(r) for r in direct.collect()]) == []
