@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import prices
 from ledgerlens.sources import schemas
+from ledgerlens.sources.storage import shared_dir
 from ledgerlens.streaming.tables import bucket_of, merge_partitions, read_existing
 
 _FIELDS = ("ABERTURA", "MAXIMA", "MINIMA", "FECHAMENTO", "FECHAMENTO_AJUSTADO", "VOLUME")
@@ -76,6 +77,7 @@ def merge_quote_batch(batch: DataFrame, store_path: str, years_path: str, latest
     if kept is not None:
         untouched = kept.join(touched, ["TICKER", "ANO"], "left_anti").select(*YEAR_COLUMNS)
         full = untouched.unionByName(per_year)
+    shared_dir(spark)
     full = full.checkpoint(eager=True)
     full.write.mode("overwrite").option("compression", "zstd").partitionBy("ANO").parquet(years_path)
     latest = full.groupBy("TICKER").agg(

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.storage import write_parquet
+from ledgerlens.sources.storage import shared_dir, write_parquet
 
 
 def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -42,6 +42,7 @@ def merge_partitions(
     of the touched partitions.
     """
     spark = updates.sparkSession
+    shared_dir(spark)
     keys = list(partitions)
     # One row per touched (year, bucket): bounded by years times buckets.
     touched = F.broadcast(updates.select(*keys).distinct())
