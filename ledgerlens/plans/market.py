@@ -116,12 +116,12 @@ def ev_multiples(spark: SparkSession, root: str) -> DataFrame:
 
 def historical_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Yearly prices and multiples for every ticker-year, written once as Parquet."""
-    return Workspace(spark, root, persist=True).valued_history.select(*VALUATION_OUTPUT)
+    return Workspace(spark, root, persist=("valued_history",)).valued_history.select(*VALUATION_OUTPUT)
 
 
 def valued_indicator_history(spark: SparkSession, root: str) -> DataFrame:
     """The 83-column history: indicators, yearly prices and year-end multiples."""
-    return Workspace(spark, root, persist=True).valued_history
+    return Workspace(spark, root, persist=("valued_history",)).valued_history
 
 
 def latest_fiscal_year(spark: SparkSession, root: str) -> DataFrame:

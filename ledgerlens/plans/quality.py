@@ -55,7 +55,7 @@ def quality_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The per-ticker quality report, also written as ';' CSV in report order."""
-    w = Workspace(spark, root, persist=True)
+    w = Workspace(spark, root, persist=("priced_history",))
     report = build_report(w)
     write_csv(quality.report_order(report), new_location(spark, "quality_report_csv"))
     return report

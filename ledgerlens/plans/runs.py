@@ -81,7 +81,7 @@ def export_reports(w: Workspace, out: str) -> list[tuple[str, str, str]]:
 
 def report_export(spark: SparkSession, root: str) -> DataFrame:
     """Export history, snapshot and quality report; returns what was written."""
-    w = Workspace(spark, root, persist=True)
+    w = Workspace(spark, root, persist=("clean_quotes", "priced_history", "valued_history"))
     return _read_back(spark, export_reports(w, new_location(spark, "report_export")))
 
 

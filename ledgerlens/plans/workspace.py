@@ -1,9 +1,10 @@
 """Lazy, shared building blocks of the jobs over one data folder.
 
 A :class:`Workspace` builds each intermediate table at most once per job. With
-``persist=True`` the tables that several consumers read (clean quotes, the
-valued history) are written once to the shared folder and read back, which
-cuts the lineage and keeps Spark from recomputing them per consumer.
+``persist`` (True, or the names of the tables to keep) the tables that several
+consumers read (facts, clean quotes, the priced and valued history) are
+written once to the shared folder and read back, which cuts the lineage and
+keeps Spark from recomputing them per consumer.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ class Workspace:
         self,
         spark: SparkSession,
         root: str,
-        persist: bool = False,
+        persist: bool | tuple[str, ...] = False,
         given: dict[str, DataFrame] | None = None,
     ):
         """``given`` supplies tables already built, by attribute name (e.g. ``facts``)."""
@@ -37,7 +38,8 @@ class Workspace:
             self.__dict__[name] = df
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        return materialise(df, name) if self.persist else df
+        keep = self.persist is True or (not isinstance(self.persist, bool) and name in self.persist)
+        return materialise(df, name) if keep else df
 
     @cached_property
     def typed_lines(self) -> DataFrame:
@@ -90,7 +92,7 @@ class Workspace:
 
     @cached_property
     def clean_quotes(self) -> DataFrame:
-        return self._shared(prices.quote_ingest(self.landed.quote_rows), "quotes")
+        return self._shared(prices.quote_ingest(self.landed.quote_rows), "clean_quotes")
 
     @cached_property
     def yearly_prices(self) -> DataFrame:
