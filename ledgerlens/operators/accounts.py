@@ -203,16 +203,11 @@ def company_account_sums(
     :func:`account_labels`.
     """
     categories = [c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL]
-    code = F.col("CD_CONTA")
     labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "DS_CONTA", "VL_CONTA").join(
         chart_by_code(chart), "CD_CONTA", "left"
     )
-    labels = {}
-    for category in categories:
-        cat = F.lit(category)
-        desc = rule_description(code, F.col("DS_CONTA"), cat, text_rules)
-        labels[f"_label_{category}"] = F.coalesce(text_rule_name(code, desc, cat, text_rules), F.col(category))
-    labelled = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", *[e.alias(n) for n, e in labels.items()])
+    labels = _labels_per_category(tuple(categories), text_rules)
+    labelled = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", *labels)
     sums = labelled.groupBy("CNPJ_CIA", "ANO").agg(*_category_sums(tuple(categories), tuple(accounts)))
     with_cat = sums.join(sectors, "CNPJ_CIA", "left").select(
         "*",
@@ -237,6 +232,18 @@ def company_account_sums(
     )
 
 
+@per_application
+def _labels_per_category(categories: tuple, text_rules) -> list[Column]:
+    code = F.col("CD_CONTA")
+    out = []
+    for category in categories:
+        cat = F.lit(category)
+        desc = rule_description(code, F.col("DS_CONTA"), cat, text_rules)
+        label = F.coalesce(text_rule_name(code, desc, cat, text_rules), F.col(category))
+        out.append(label.alias(f"_label_{category}"))
+    return out
+
+
 @per_application
 def _category_sums(categories: tuple, accounts: tuple) -> list[Column]:
     out = []

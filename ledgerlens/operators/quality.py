@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.functions.arith import round_half_even
+from ledgerlens.functions.memo import per_application
 
 c = F.col
 
@@ -52,8 +53,9 @@ FLAGS = (
 )
 
 
-def _flag_terms(current_year: Column) -> list[tuple[str, str, Column, Column]]:
+def _flag_terms() -> list[tuple[str, str, Column, Column]]:
     """(flag, severity, condition, detail) per rule over stats + missing years."""
+    current_year = c("_current_year")
     never_priced = c("ANOS_COM_PRECO_YAHOO") == 0
     gap = c("ULTIMO_ANO_CVM") - c("ULTIMO_ANO_YAHOO")
     lag = current_year - c("ULTIMO_ANO_CVM")
@@ -107,7 +109,8 @@ def _flag_terms(current_year: Column) -> list[tuple[str, str, Column, Column]]:
     ]
 
 
-def _flag_array(current_year: Column) -> Column:
+@per_application
+def _flag_array() -> Column:
     """Raised flags as an ordered array of (flag, severity, rank, detail) structs."""
     rank = {s: i for i, s in enumerate(rules.SEVERITIES)}
     items = [
@@ -120,14 +123,19 @@ def _flag_array(current_year: Column) -> Column:
                 detail.alias("DETAIL"),
             ),
         )
-        for flag, sev, cond, detail in _flag_terms(current_year)
+        for flag, sev, cond, detail in _flag_terms()
     ]
     return F.array_compact(F.array(*items))
 
 
 def ticker_checks(stats: DataFrame, missing: DataFrame, current_year: Column) -> DataFrame:
     """Per ticker: statistics, missing years and the array of raised flags."""
-    return stats.join(missing, "TICKER").withColumn("_flags", _flag_array(current_year))
+    return (
+        stats.join(missing, "TICKER")
+        .withColumn("_current_year", current_year)
+        .withColumn("_flags", _flag_array())
+        .drop("_current_year")
+    )
 
 
 def quality_flags(checks: DataFrame) -> DataFrame:

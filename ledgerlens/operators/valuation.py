@@ -24,14 +24,13 @@ def share_class(ticker: Column) -> Column:
 
 def class_prices(df: DataFrame, price: str, key=("CNPJ_CIA", "ANO")) -> DataFrame:
     """Add CLASSE and the highest price of each class among the company's tickers."""
+    return df.withColumn("CLASSE", share_class(c("TICKER"))).withColumns(_class_price_columns(price, tuple(key)))
+
+
+@per_application
+def _class_price_columns(price: str, key: tuple) -> dict[str, Column]:
     w = Window.partitionBy(*key)
-    cls = share_class(c("TICKER"))
-    return df.withColumn("CLASSE", cls).withColumns(
-        {
-            f"PRECO_{k}": F.max(F.when(c("CLASSE") == F.lit(k), c(price))).over(w)
-            for k in ("ON", "PN", "UNIT")
-        }
-    )
+    return {f"PRECO_{k}": F.max(F.when(c("CLASSE") == F.lit(k), c(price))).over(w) for k in ("ON", "PN", "UNIT")}
 
 
 @per_application
@@ -85,17 +84,20 @@ def value_at(df: DataFrame, price: str, cap_name: str = "MARKET_CAP", key=("CNPJ
     """
     priced = class_prices(df, price, key).withColumn("_cap", market_cap(price))
     priced = priced.withColumns({**per_share_multiples(price), **ev_multiples("_cap")})
-    return priced.withColumns(
-        {
-            cap_name: round_half_even(c("_cap"), 0),
-            "P_L": round_half_even(c("P_L"), 2),
-            "EARNINGS_YIELD": round_half_even(c("EARNINGS_YIELD"), 4),
-            "P_VP": round_half_even(c("P_VP"), 2),
-            "P_RECEITA": round_half_even(c("P_RECEITA"), 2),
-            "EV_EBITDA": round_half_even(c("EV_EBITDA"), 2),
-            "EV_RECEITA": round_half_even(c("EV_RECEITA"), 2),
-        }
-    ).drop("_cap", "CLASSE", "PRECO_ON", "PRECO_PN", "PRECO_UNIT")
+    return priced.withColumns(_valuation_rounding(cap_name)).drop("_cap", "CLASSE", "PRECO_ON", "PRECO_PN", "PRECO_UNIT")
+
+
+@per_application
+def _valuation_rounding(cap_name: str) -> dict[str, Column]:
+    return {
+        cap_name: round_half_even(c("_cap"), 0),
+        "P_L": round_half_even(c("P_L"), 2),
+        "EARNINGS_YIELD": round_half_even(c("EARNINGS_YIELD"), 4),
+        "P_VP": round_half_even(c("P_VP"), 2),
+        "P_RECEITA": round_half_even(c("P_RECEITA"), 2),
+        "EV_EBITDA": round_half_even(c("EV_EBITDA"), 2),
+        "EV_RECEITA": round_half_even(c("EV_RECEITA"), 2),
+    }
 
 
 def latest_fiscal_year(history: DataFrame) -> DataFrame:
