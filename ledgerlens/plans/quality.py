@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality
 from ledgerlens.plans.workspace import Workspace
-from ledgerlens.sources.storage import new_location
+from ledgerlens.sources.storage import materialise, new_location
 
 
 def _checks(w: Workspace) -> DataFrame:
@@ -56,7 +56,7 @@ def quality_flags(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The per-ticker quality report, also written as ';' CSV in report order."""
     w = Workspace(spark, root, persist=("priced_history",))
-    report = build_report(w)
+    report = materialise(build_report(w), "quality_report")
     write_csv(quality.report_order(report), new_location(spark, "quality_report_csv"))
     return report
 
