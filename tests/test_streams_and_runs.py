@@ -155,3 +155,20 @@ def test_read_facts_prunes_years_and_companies(spark, data_dir):
     with contextlib.redirect_stdout(buf):
         picked.explain()
     assert "PartitionFilters: [isnotnull(ANO" in buf.getvalue()
+
+
+def test_statement_stream_restarts_without_losing_or_doubling(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    landed = Landed(spark, root)
+    lines = landed.statement_lines.join(landed.statement_files.select("file_id", "member", "landed_at"), "file_id")
+    base = _scratch()
+    years = sorted(r[0] for r in lines.select(F.year("landed_at")).distinct().collect())
+    cut = years[len(years) // 2]
+    _land(lines.filter(F.year("landed_at") <= cut), F.year("landed_at"), f"{base}/landing")
+    first = statement_stream.start_statement_stream(spark, f"{base}/landing", f"{base}/facts", f"{base}/ckpt")
+    first.awaitTermination()
+    _land(lines.filter(F.year("landed_at") > cut), F.year("landed_at"), f"{base}/landing")
+    second = statement_stream.start_statement_stream(spark, f"{base}/landing", f"{base}/facts", f"{base}/ckpt")
+    second.awaitTermination()
+    got = [tuple(r) for r in statement_stream.read_stream_facts(spark, f"{base}/facts").collect()]
+    assert diff_rows(got, duckdb_over(root).sql(SQL["statement_ingest"]).fetchall()) == []
