@@ -196,63 +196,46 @@ def company_account_sums(
     """The account pivot without joining the registry to every fact.
 
     Each fact is labelled for all three categories at once (description rules,
-    then that category's chart), summed per company-year for each category
-    with map-side combining, and only then joined to the registry, one row per
-    company-year. A registry too large to broadcast therefore never forces a
-    shuffle of the facts. Equals :func:`account_pivot` over
+    then that category's chart) and becomes one row per category that names
+    it; the rows are summed per company, year and category with map-side
+    combining, and only these sums meet the registry, which keeps each
+    company's own category. A registry too large to broadcast therefore never
+    forces a shuffle of the facts. Equals :func:`account_pivot` over
     :func:`account_labels`.
     """
-    categories = [c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL]
+    categories = tuple([c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL])
     labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "DS_CONTA", "VL_CONTA").join(
         chart_by_code(chart), "CD_CONTA", "left"
     )
-    labels = _labels_per_category(tuple(categories), text_rules)
-    labelled = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", *labels)
-    sums = labelled.groupBy("CNPJ_CIA", "ANO").agg(*_category_sums(tuple(categories), tuple(accounts)))
-    with_cat = sums.join(sectors, "CNPJ_CIA", "left").select(
-        "*",
-        F.coalesce(F.col("CATEGORIA"), F.lit(rules.INDUSTRIAL)).alias("_cat"),
-        F.coalesce(F.col("SETOR_ATIV"), F.lit(rules.UNKNOWN_SECTOR)).alias("_sector"),
+    per_category = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", _labels_per_category(categories, text_rules)).filter(
+        F.col("CONTA").isNotNull()
     )
-
-    def pick(prefix: str) -> Column:
-        out = None
-        for category in categories:
-            hit = F.col("_cat") == F.lit(category)
-            value = F.col(f"{prefix}{category}")
-            out = F.when(hit, value) if out is None else out.when(hit, value)
-        return out
-
-    return with_cat.filter(pick("_n_") > 0).select(
-        "CNPJ_CIA",
-        "ANO",
-        F.col("_cat").alias("CATEGORIA"),
-        F.col("_sector").alias("SETOR_ATIV"),
-        *[F.coalesce(pick(f"{a}__"), F.lit(0.0)).alias(a) for a in accounts],
+    sums = per_category.groupBy("CNPJ_CIA", "ANO", "_CATEGORY").agg(*_account_sums(tuple(accounts)))
+    return (
+        sums.join(sectors, "CNPJ_CIA", "left")
+        .withColumn("_own", F.coalesce(F.col("CATEGORIA"), F.lit(rules.INDUSTRIAL)))
+        .filter(F.col("_CATEGORY") == F.col("_own"))
+        .select(
+            "CNPJ_CIA",
+            "ANO",
+            F.col("_own").alias("CATEGORIA"),
+            F.coalesce(F.col("SETOR_ATIV"), F.lit(rules.UNKNOWN_SECTOR)).alias("SETOR_ATIV"),
+            *accounts,
+        )
     )
 
 
 @per_application
-def _labels_per_category(categories: tuple, text_rules) -> list[Column]:
+def _labels_per_category(categories: tuple, text_rules) -> Column:
+    """Inline of one (category, account) row per category that labels the fact."""
     code = F.col("CD_CONTA")
-    out = []
+    entries = []
     for category in categories:
         cat = F.lit(category)
         desc = rule_description(code, F.col("DS_CONTA"), cat, text_rules)
         label = F.coalesce(text_rule_name(code, desc, cat, text_rules), F.col(category))
-        out.append(label.alias(f"_label_{category}"))
-    return out
-
-
-@per_application
-def _category_sums(categories: tuple, accounts: tuple) -> list[Column]:
-    out = []
-    for category in categories:
-        label = F.col(f"_label_{category}")
-        out.append(F.count(label).alias(f"_n_{category}"))
-        for name in accounts:
-            out.append(exact_sum(F.when(label == F.lit(name), F.col("VL_CONTA"))).alias(f"{name}__{category}"))
-    return out
+        entries.append(F.struct(cat.alias("_CATEGORY"), label.alias("CONTA")))
+    return F.inline(F.array(*entries))
 
 
 def insurer_cash() -> Column:
