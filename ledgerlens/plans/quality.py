@@ -78,7 +78,7 @@ def high_severity_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_audit(spark: SparkSession, root: str) -> DataFrame:
     """Year jumps, ROE outliers and zero-revenue share of the ticker panel."""
-    return quality.panel_audit(Workspace(spark, root).priced_history)
+    return quality.panel_audit(Workspace(spark, root).history)
 
 
 def coverage_figures(spark: SparkSession, root: str) -> DataFrame:
