@@ -112,8 +112,8 @@ class Workspace:
 
     @cached_property
     def as_of(self) -> Column:
-        """The as-of date of a run: the day of the latest quote fetch."""
-        return self.landed.quote_rows.agg(F.to_date(F.max("fetched_at"))).scalar()
+        """The as-of date of a run: the day of the latest quote fetch, today without quotes."""
+        return self.landed.quote_rows.agg(F.coalesce(F.to_date(F.max("fetched_at")), F.current_date())).scalar()
 
     @property
     def current_year(self) -> Column:
