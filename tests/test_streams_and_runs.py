@@ -172,3 +172,14 @@ def test_statement_stream_restarts_without_losing_or_doubling(spark, data_dir):
     second.awaitTermination()
     got = [tuple(r) for r in statement_stream.read_stream_facts(spark, f"{base}/facts").collect()]
     assert diff_rows(got, duckdb_over(root).sql(SQL["statement_ingest"]).fetchall()) == []
+
+
+def test_csv_ready_prints_plain_numbers(spark):
+    df = spark.createDataFrame(
+        [(2.5413153257e10, -0.0, [2011, 2013], None), (0.1234, 1e-9, [], 7.0)],
+        "a double, b double, c array<int>, d double",
+    )
+    got = [tuple(r) for r in runs.csv_ready(df).collect()]
+    assert got == [("25413153257", "0", "2011,2013", None), ("0.1234", "0", "", "7")]
+    fixed = [tuple(r) for r in runs.csv_ready(df, decimals=2).collect()]
+    assert fixed[1][0] == "0.12" and fixed[0][3] is None
