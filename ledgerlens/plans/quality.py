@@ -10,7 +10,7 @@ from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources.storage import materialise, new_location
 
 
-def _checks(w: Workspace) -> DataFrame:
+def _ticker_checks(w: Workspace) -> DataFrame:
     history = w.priced_history
     return quality.ticker_checks(quality.history_stats(history), quality.missing_years(history), w.current_year)
 
@@ -24,7 +24,7 @@ def build_report(w: Workspace) -> DataFrame:
     ).filter(F.col("_r") == 1)
     quoted = w.clean_quotes.select("TICKER").distinct()
     return quality.quality_report(
-        _checks(w),
+        _ticker_checks(w),
         last_rows.select("TICKER", "CATEGORIA", "RAZAO_CVM"),
         quoted,
         last_rows.select("TICKER", "PRECO_FIM_ANO"),
@@ -50,7 +50,7 @@ def missing_years(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_flags(spark: SparkSession, root: str) -> DataFrame:
     """One row per raised flag and ticker."""
-    return quality.quality_flags(_checks(Workspace(spark, root)))
+    return quality.quality_flags(_ticker_checks(Workspace(spark, root)))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def severity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tickers per raised flag."""
-    return quality.flag_counts(quality.quality_flags(_checks(Workspace(spark, root))))
+    return quality.flag_counts(quality.quality_flags(_ticker_checks(Workspace(spark, root))))
 
 
 def high_severity_tickers(spark: SparkSession, root: str) -> DataFrame:

@@ -147,7 +147,7 @@ def test_snapshot_without_quotes_uses_year_end_price(spark):
 QHIST = "TICKER string, ANO int, PRECO_FIM_ANO double"
 
 
-def _checks(spark, rows, year=2026):
+def _flagged(spark, rows, year=2026):
     hist = spark.createDataFrame(rows, QHIST)
     return {
         r["TICKER"]: r
@@ -166,7 +166,7 @@ def test_missing_years_and_flags(spark):
     rows += [("OK3", y, 1.0 if y <= 2024 else None) for y in (2022, 2023, 2024, 2025)]
     rows += [("CYRE4", 2025, None), ("SAPR11", 2025, None), ("ARND3", 2025, None), ("MRSA3B", 2025, None)]
     rows += [("OLD3", y, 1.0) for y in (2020, 2021, 2022, 2023)]
-    got = _checks(spark, rows)
+    got = _flagged(spark, rows)
     assert got["GAP3"]["ANOS_FALTANTES"] == [2021, 2022, 2024]
     assert got["ONE3"]["ANOS_FALTANTES"] == []
     assert "YAHOO_STALE" not in _flags(got["OK3"])
@@ -176,7 +176,7 @@ def test_missing_years_and_flags(spark):
     assert "TICKER_MAY_BE_WRONG" not in _flags(got["ARND3"])
     assert "TICKER_MAY_BE_WRONG" not in _flags(got["MRSA3B"])
     assert _flags(got["OLD3"]) == ["LIKELY_DELISTED"]
-    stale = _checks(spark, [("S3", y, 1.0 if y <= 2022 else None) for y in (2021, 2022, 2023, 2024)], year=2025)
+    stale = _flagged(spark, [("S3", y, 1.0 if y <= 2022 else None) for y in (2021, 2022, 2023, 2024)], year=2025)
     assert _flags(stale["S3"]) == ["YAHOO_STALE"]
 
 
