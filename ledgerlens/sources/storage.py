@@ -19,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints."""
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
