@@ -171,18 +171,18 @@ def _compare(cosine: float):
             dims = batch["unit"].map(len)
             cell = (batch[_CELL].ne(batch[_CELL].shift()).any(axis=1) | dims.ne(dims.shift())).cumsum().to_numpy()
             held = batch["stored"].to_numpy(bool)
-            stored, sought = batch[held], batch[~held]
-            first = np.searchsorted(cell[held], cell[~held])
-            count = np.searchsorted(cell[held], cell[~held], "right") - first
-            sought, first, count = sought[count > 0], first[count > 0], count[count > 0]
-            lo, ends, widths = 0, np.cumsum(count), sought["unit"].map(len).to_numpy()
-            while lo < len(sought):
-                hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + _PAIRS, "right")))
-                hi = lo + int((widths[lo:hi] == widths[lo]).argmin() or hi - lo)
-                base = int(first[lo])
-                top = int((first[lo:hi] + count[lo:hi]).max())
-                yield links(stored.iloc[base:top], sought.iloc[lo:hi], first[lo:hi] - base, count[lo:hi])
-                lo = hi
+            for width in dims.unique():
+                own = (dims == width).to_numpy()
+                stored, sought = batch[own & held], batch[own & ~held]
+                first = np.searchsorted(cell[own & held], cell[own & ~held])
+                count = np.searchsorted(cell[own & held], cell[own & ~held], "right") - first
+                sought, first, count = sought[count > 0], first[count > 0], count[count > 0]
+                lo, ends = 0, np.cumsum(count)
+                while lo < len(sought):
+                    hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + _PAIRS, "right")))
+                    base, top = int(first[lo]), int((first[lo:hi] + count[lo:hi]).max())
+                    yield links(stored.iloc[base:top], sought.iloc[lo:hi], first[lo:hi] - base, count[lo:hi])
+                    lo = hi
             open_cell = batch[held & (cell == cell[-1])] if len(batch) else None
 
     return compare

@@ -12,13 +12,15 @@ binary search among the runs' first keys and are moved once.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import new_location, shared_dir
 
 BITS = 5
-RUNS = 8  # a shard is written as so many runs, by as many tasks
+RUNS, RUN_ROWS = 8, 50_000  # a shard is written as so many runs at least, and none has more rows
 SAMPLE_ERROR = 1000  # quantile steps are right to one in so many rows
 
 
@@ -82,8 +84,8 @@ def _key(docs: DataFrame, columns: list[str], bits: int, id_col: str, text_col:
     return F.struct(index.alias("h"), F.xxhash64(text_col).alias("t"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"))
 
 
-def _run_starts(keys: DataFrame, runs: int) -> list:
-    """First key of every run after the first, when all keys in order are cut into ``runs`` equal runs."""
+def _run_starts(keys: DataFrame, shards: int) -> tuple[int, list]:
+    """Number of equal runs a shard is cut into, and the first key of every run after the very first."""
     shared_dir(keys.sparkSession)
     ordered = (
         keys.repartitionByRange("key").sortWithinPartitions("key")
@@ -93,15 +95,17 @@ def _run_starts(keys: DataFrame, runs: int) -> list:
     )
     parts = ordered.groupBy("part").count().orderBy("part").collect()  # one row per partition
     total, before, offsets = sum(p["count"] for p in parts), 0, []
+    each = max(RUNS, -(-total // (shards * RUN_ROWS)))
+    runs = shards * each
     for p in parts:
         # Positions here that begin a run: run r begins at ceil(r * total / runs).
         first, last = -(-before * runs // total), -(-(before + p["count"]) * runs // total)
         offsets += [(p["part"], -(-r * total // runs) - before, r) for r in range(max(first, 1), min(last, runs)) if before <= -(-r * total // runs) < before + p["count"]]
         before += p["count"]
     if not offsets:
-        return []
+        return each, []
     wanted = keys.sparkSession.createDataFrame(offsets, "part long, at long, run int")  # at most ``runs`` rows
-    return [row["key"] for row in ordered.join(F.broadcast(wanted), ["part", "at"]).select("key").orderBy("key").collect()]
+    return each, [row["key"] for row in ordered.join(F.broadcast(wanted), ["part", "at"]).select("key").orderBy("key").collect()]
 
 
 def write_shards(
@@ -112,20 +116,20 @@ def write_shards(
     Adds ``shard`` (0 to ``shards`` - 1, the folder) and ``slot``, the row's gapless
     position in its shard along the curve. Nulls come first in their column. Rows
     that repeat an id and text share a run, so counts may then differ by their
-    number. An empty table writes no shard. ``docs`` may not have columns named
-    ``shard`` or ``slot``.
+    number. An empty table writes no shard. Columns of ``docs`` that are already
+    named ``shard`` or ``slot`` are replaced.
     """
     keyed = docs.withColumn("_key", _key(docs, list(columns), bits, id_col, text_col))
-    starts = _run_starts(keyed.select(F.col("_key").alias("key")), shards * RUNS)
+    each, starts = _run_starts(keyed.select(F.col("_key").alias("key")), shards)
     run = F.lit(0)
     if starts:
-        literal = F.array(*(F.struct(F.lit(s["h"]).cast("long").alias("h"), F.lit(s["t"]).cast("long").alias("t"), F.lit(s["id"]).cast("long").alias("id")) for s in starts))
+        literal = F.from_json(F.lit(json.dumps([s.asDict() for s in starts])), "array<struct<h:long,t:long,id:long>>")
         halvings = F.array(*(F.lit(1 << b) for b in range(len(starts).bit_length() - 1, -1, -1)))
         # Number of starts at or below the key: each halving takes its step if the start there is not above the key.
         run = F.aggregate(halvings, F.lit(0), lambda at, step: F.when(F.get(literal, at + step - 1) <= F.col("_key"), at + step).otherwise(at))
     placed = keyed.withColumn("_run", run)
     in_run = placed.repartition("_run").withColumn("slot", F.row_number().over(Window.partitionBy("_run").orderBy("_key")) - 1)
-    in_run.withColumn("shard", F.floor(F.col("_run") / RUNS).cast("int")).drop("_key").write.partitionBy("shard").parquet(path)
+    in_run.withColumn("shard", F.floor(F.col("_run") / each).cast("int")).drop("_key").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

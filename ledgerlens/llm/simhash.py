@@ -85,8 +85,8 @@ def anchors(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cuts(max_bits: int) -> list[tuple[int, int]]:
-    """(first bit, width) of the parts."""
-    edges = np.linspace(0, 64, max_bits // 2 + 2).astype(int)
+    """(first bit, width) of the parts; at least two, so that an anchor and its part fit one number."""
+    edges = np.linspace(0, 64, max(max_bits // 2 + 1, 2) + 1).astype(int)
     return [(int(a), int(b - a)) for a, b in zip(edges, edges[1:])]
 
 
