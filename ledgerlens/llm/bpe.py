@@ -79,23 +79,26 @@ class BytePairs:
         i = np.searchsorted(keys, wanted)
         return np.where(keys[i] == wanted, ranks[i] << 32 | at, _NONE)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece; all pieces take part in every round until none has a pair left."""
+    @cached_property
+    def single(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def merge(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Token ids of each piece as packed 32-bit numbers; every piece merges one pair a round until none is left."""
         n, width = len(pieces), 1 << max(max(map(len, pieces)) - 1, 1).bit_length()
         sizes = np.fromiter(map(len, pieces), np.int64, n)
-        row, at = np.repeat(np.arange(n), sizes), np.concatenate([np.arange(s) for s in sizes])
-        single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        ends = np.cumsum(sizes)
+        row, at = np.repeat(np.arange(n), sizes), np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
         # One more column than positions: an end that every last token points to.
         token = np.full((n, width + 1), -1, np.int64)
-        token[row, at] = single[np.frombuffer(b"".join(pieces), np.uint8)]
+        token[row, at] = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
         after, before = np.tile(np.arange(1, width + 2), (n, 1)), np.tile(np.arange(-1, width), (n, 1))
         after[np.arange(n), sizes - 1] = width
 
         tree = np.full((n, 2 * width), _NONE)
-        left, right = token[:, :-1], token[:, 1:]
-        whole = (left >= 0) & (right >= 0)
-        i, j = whole.nonzero()
-        tree[i, width + j] = self._rank(left[i, j], right[i, j], j)
+        paired = at + 1 < sizes[row]
+        i, j = row[paired], at[paired]
+        tree[i, width + j] = self._rank(token[i, j], token[i, j + 1], j)
         for level in range(width.bit_length() - 2, -1, -1):
             lo = 1 << level
             tree[:, lo : 2 * lo] = np.minimum(tree[:, 2 * lo : 4 * lo : 2], tree[:, 2 * lo + 1 : 4 * lo : 2])
@@ -122,7 +125,8 @@ class BytePairs:
                 tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
             live = live[tree[live, 1] != _NONE]
         kept = token[:, :-1] >= 0
-        return np.split(token[:, :-1][kept].astype(np.int32), np.cumsum(kept.sum(1))[:-1])
+        packed, cuts = token[:, :-1][kept].astype(np.int32).tobytes(), [0, *(4 * np.cumsum(kept.sum(1))).tolist()]
+        return (packed[a:b] for a, b in zip(cuts, cuts[1:]))
 
     def _learn(self, pieces: set[str]) -> None:
         """Encodes pieces that the cache lacks, those of similar length together."""
@@ -137,7 +141,7 @@ class BytePairs:
             step = max(1, 1 << 17 >> width)
             for lo in range(0, len(same), step):
                 part = same[lo : lo + step]
-                self.known.update(zip(part, (ids.tobytes() for ids in self.merge([p.encode() for p in part]))))
+                self.known.update(zip(part, self.merge([p.encode() for p in part])))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; a null text has none."""
@@ -183,7 +187,9 @@ def decode(ids_col: str, vocabulary: Broadcast):
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([None if row.as_py() is None else vocabulary.value.decode(row.values.to_numpy()) for row in ids], pa.binary())
+            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+            texts = [vocabulary.value.decode(values[a:b]) for a, b in zip(ends, ends[1:])]
+            yield pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return text_bytes(F.col(ids_col))
 
