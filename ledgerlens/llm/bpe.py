@@ -19,14 +19,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How texts are cut before merging, as the vocabulary's authors publish it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.iinfo(np.int64).max
-_CACHED = 400_000  # pieces a worker remembers
+_CACHED = 200_000  # pieces a worker remembers
 _CHARS = 1 << 20  # of text that are cut and merged together
 
 
@@ -44,7 +44,7 @@ class BytePairs:
         return cls([ranks[i] for i in range(len(ranks))], pattern)
 
     def __getstate__(self) -> dict:
-        return {"tokens": self.tokens, "pattern": self.pattern}
+        return {"tokens": self.tokens, "pattern": self.pattern, "pairs": self.pairs}
 
     @cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -168,28 +168,33 @@ def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(BytePairs.from_file(path))
 
 
-def encode(text_col: str, vocabulary: Broadcast):
-    """Column of token ids (array of int) of a string column; null texts have an empty array."""
+def _decoded(ids: pa.ListArray, pairs: BytePairs) -> pa.Array:
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array((pairs.decode(values[a:b]) for a, b in zip(ends, ends[1:])), pa.binary())
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def encode(text_col: str, vocabulary: Broadcast) -> Column:
+    """Column of (token_ids, decoded): a text's ids and the bytes that these ids give back."""
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             ids = vocabulary.value.encode(texts.to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            del ids
+            yield pa.StructArray.from_arrays([listed, _decoded(listed, vocabulary.value)], ["token_ids", "decoded"])
 
-    return token_ids(F.col(text_col))
+    return encoded(F.col(text_col))
 
 
-def decode(ids_col: str, vocabulary: Broadcast):
-    """Column of the bytes that a column of token ids stands for; null where the ids are null."""
+def decode(ids_col: str, vocabulary: Broadcast) -> Column:
+    """Column of the bytes that stored token ids stand for; no bytes where the ids are null."""
 
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [vocabulary.value.decode(values[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+            yield _decoded(ids, vocabulary.value)
 
     return text_bytes(F.col(ids_col))
 
@@ -201,7 +206,8 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast, text_col: str = "te
     text has no ids and decodes to no bytes. Rows are independent: repeated rows
     are encoded each, and columns already named so are replaced.
     """
-    return docs.withColumn("token_ids", encode(text_col, vocabulary)).withColumn("decoded", decode("token_ids", vocabulary))
+    encoded = docs.withColumn("_encoded", encode(text_col, vocabulary))
+    return encoded.withColumns({name: F.col("_encoded")[name] for name in ("token_ids", "decoded")}).drop("_encoded")
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
