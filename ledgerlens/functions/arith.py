@@ -32,10 +32,10 @@ def round_half_even(c: Column, digits: int) -> Column:
 def exact_sum(c: Column) -> Column:
     """Sum of doubles that does not depend on row order.
 
-    Values are summed as decimals (6 places) and the total turned back into a
+    Values are summed as decimals (10 places, as many as filings carry) and the total turned back into a
     double, so reruns and other engines see the same figure.
     """
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
+    return F.sum(c.cast("decimal(38,10)")).cast("double")
 
 
 def exact_mean(c: Column) -> Column:

@@ -17,11 +17,11 @@ def per_application(fn):
     cache: dict = {}
 
     @functools.wraps(fn)
-    def wrapper(*args):
+    def wrapper(*args, **named):
         sc = SparkContext._active_spark_context
-        key = (sc.applicationId if sc is not None else None, args)
+        key = (sc.applicationId if sc is not None else None, args, tuple(sorted(named.items())))
         if key not in cache:
-            cache[key] = fn(*args)
+            cache[key] = fn(*args, **named)
         return cache[key]
 
     return wrapper

@@ -171,7 +171,6 @@ def _account_sums(accounts: tuple) -> list[Column]:
     ]
 
 
-@per_application
 def chart_by_code(chart: DataFrame) -> DataFrame:
     """The chart as one row per code with the account it names in each category.
 

@@ -39,7 +39,7 @@ def share_counts(capital: DataFrame) -> DataFrame:
             strip("CNPJ_Companhia").alias("CNPJ_CIA"),
             F.regexp_extract("source_file", _SOURCE_YEAR, 1).alias("_year"),
             version.alias("_version"),
-            (kind == rules.PAID_IN_CAPITAL).alias("_paid_in"),
+            F.coalesce(kind == rules.PAID_IN_CAPITAL, F.lit(False)).alias("_paid_in"),
             kind,
             "doc_id",
             total.alias("QTDE_ACOES"),
@@ -52,7 +52,7 @@ def share_counts(capital: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("CNPJ_CIA", "ANO").orderBy(
         F.col("_version").desc(),
-        F.col("_paid_in").desc_nulls_last(),
+        F.col("_paid_in").desc(),
         F.col("QTDE_ACOES").desc_nulls_last(),
         F.col("doc_id").asc(),
     )

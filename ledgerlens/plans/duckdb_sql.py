@@ -40,7 +40,7 @@ def _sdiv(a: str, b: str) -> str:
 
 
 def _xsum(x: str) -> str:
-    return f"CAST(SUM(TRY_CAST({x} AS DECIMAL(38,6))) AS DOUBLE)"
+    return f"CAST(SUM(TRY_CAST({x} AS DECIMAL(38,10))) AS DOUBLE)"
 
 
 # Member provenance parsed from the member name.

@@ -36,7 +36,7 @@ def csv_ready(df: DataFrame, decimals: int | None = None) -> DataFrame:
             if decimals is not None:
                 text = F.format_string(f"%.{decimals}f", c)
             else:
-                text = F.rtrim(F.rtrim(c.cast("decimal(38,8)").cast("string"), F.lit("0")), F.lit("."))
+                text = F.rtrim(F.rtrim(c.cast("decimal(38,18)").cast("string"), F.lit("0")), F.lit("."))
             c = F.when(c.isNotNull(), text)
         elif isinstance(field.dataType, T.ArrayType):
             c = F.array_join(c.cast("array<string>"), ",")
@@ -119,12 +119,14 @@ def run_all(spark: SparkSession, root: str, out: str, years: list[int] | None =
         },
     )
     write_parquet(stored.valued_history, f"{out}/history", partition_by=("ANO",))
+    written = spark.read.parquet(f"{out}/history").select(*stored.valued_history.columns)
     final = Workspace(
         spark,
         root,
         given={
             "clean_quotes": stored.clean_quotes,
-            "valued_history": spark.read.parquet(f"{out}/history").select(*stored.valued_history.columns),
+            "priced_history": written,
+            "valued_history": written,
         },
     )
     snapshot = valuation.current_snapshot(

@@ -7,6 +7,8 @@ shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,11 @@ def ingest_statements(
     spark = lines.sparkSession
     if report_path is not None:
         write_parquet(filings.header_check(files), report_path)
-    facts = filings.account_facts(lines, files)
     if years is not None:
-        facts = facts.join(F.broadcast(years.select("ANO").distinct()), "ANO", "left_semi")
+        # Members of other years are left out before any line is typed or compared.
+        wanted = filings.file_provenance(files).join(F.broadcast(years.select("ANO").distinct()), "ANO", "left_semi")
+        files = files.join(wanted.select("file_id"), "file_id", "left_semi")
+    facts = filings.account_facts(lines, files)
     write_parquet(facts, facts_path, partition_by=("ANO",), dynamic=True)
     return read_facts(spark, facts_path)
 
@@ -143,7 +147,7 @@ def facts_refresh(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx("landed_at", 0.5).alias("middle"),
         F.max("landed_at").alias("last"),
     ).first()
-    earliest = stamps["first"].replace(year=stamps["first"].year - 1)
+    earliest = stamps["first"] - timedelta(days=1)
     refresh_facts(landed.statement_lines, files, f"{base}/facts", earliest, stamps["middle"], f"{base}/state")
     return refresh_facts(
         landed.statement_lines, files, f"{base}/facts", stamps["middle"], stamps["last"], f"{base}/state"

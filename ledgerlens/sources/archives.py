@@ -58,7 +58,7 @@ def _rows_of_member(text: str, quoting: bool):
     if quoting:
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=";")
     else:
-        reader = (line.split(";") for line in text.splitlines())
+        reader = (line.rstrip("\r\n").split(";") for line in io.StringIO(text))
     return reader
 
 

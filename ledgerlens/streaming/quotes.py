@@ -13,27 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators import prices
 from ledgerlens.sources import schemas
-from ledgerlens.sources.storage import shared_dir
-from ledgerlens.streaming.tables import bucket_of, merge_partitions, read_existing
+from ledgerlens.streaming.tables import bucket_of, merge_partitions, read_current, replace_partitions
 
 _FIELDS = ("ABERTURA", "MAXIMA", "MINIMA", "FECHAMENTO", "FECHAMENTO_AJUSTADO", "VOLUME")
 STORE_COLUMNS = ("TICKER", "DATA", "ANO", "BUCKET", "fetched_at") + _FIELDS
 # Ticker buckets per calendar year of the quote store.
 BUCKETS = 16
-YEAR_COLUMNS = (
-    "TICKER",
-    "ANO",
-    "PRECO_FIM_ANO",
-    "PRECO_MEDIO_ANO",
-    "VOLUME_MEDIO",
-    "LAST_DATA",
-    "LAST_CLOSE",
+PARTITIONS = ("ANO", "BUCKET")
+# Yearly prices with the last clean day of each ticker-year, from which the latest close follows.
+YEAR_ROWS = (
+    "TICKER string, ANO int, BUCKET int, PRECO_FIM_ANO double, PRECO_MEDIO_ANO double, VOLUME_MEDIO double, "
+    "LAST_DATA date, LAST_CLOSE double"
 )
 
 
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 def latest_fetch(rows: DataFrame) -> DataFrame:
     """The latest fetch per (ticker, day), NaN closes kept."""
     w = Window.partitionBy("TICKER", "DATA").orderBy(F.col("fetched_at").desc())
@@ -60,30 +61,19 @@ def _as_raw(store_rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_quote_batch(batch: DataFrame, store_path: str, years_path: str, latest_path: str) -> None:
-    """Merge one batch of fetched rows and refresh the derived tables."""
-    spark = batch.sparkSession
-    merged = merge_partitions(_raw_to_store(batch), store_path, ("ANO", "BUCKET"), latest_fetch)
+def merge_quote_batch(batch: DataFrame, store_path: str, years_path: str) -> None:
+    """Merge one batch of fetched rows and rebuild the touched partitions of the yearly table.
+
+    Both tables share their partitions, so a batch that stops between the two
+    is made good when it is replayed.
+    """
+    merged = merge_partitions(_raw_to_store(batch), store_path, PARTITIONS, latest_fetch)
     clean = prices.quote_ingest(_as_raw(merged))
-    yearly = prices.yearly_prices(clean)
     last = clean.groupBy("TICKER", F.year("DATA").alias("ANO")).agg(
         F.max("DATA").alias("LAST_DATA"), F.max_by("FECHAMENTO", "DATA").alias("LAST_CLOSE")
     )
-    per_year = yearly.join(last, ["TICKER", "ANO"]).select(*YEAR_COLUMNS)
-    # Touched (ticker, year) pairs: bounded by the tickers of the touched buckets times years.
-    touched = merged.select("TICKER", "ANO").distinct()
-    kept = read_existing(spark, years_path, per_year.schema)
-    full = per_year
-    if kept is not None:
-        untouched = kept.join(touched, ["TICKER", "ANO"], "left_anti").select(*YEAR_COLUMNS)
-        full = untouched.unionByName(per_year)
-    shared_dir(spark)
-    full = full.checkpoint(eager=True)
-    full.write.mode("overwrite").option("compression", "zstd").partitionBy("ANO").parquet(years_path)
-    latest = full.groupBy("TICKER").agg(
-        F.max("LAST_DATA").alias("DATA_COTACAO"), F.max_by("LAST_CLOSE", "LAST_DATA").alias("PRECO_ATUAL")
-    )
-    latest.write.mode("overwrite").option("compression", "zstd").parquet(latest_path)
+    per_year = prices.yearly_prices(clean).join(last, ["TICKER", "ANO"]).withColumn("BUCKET", bucket_of("TICKER", BUCKETS))
+    replace_partitions(per_year.select(*_names(YEAR_ROWS)), merged, years_path, PARTITIONS)
 
 
 def start_quote_stream(
@@ -98,9 +88,9 @@ def start_quote_stream(
     source = (
         spark.readStream.schema(schemas.QUOTE_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
     )
-    store, years, latest = (f"{tables_path}/{n}" for n in ("store", "yearly", "latest"))
+    store, years = f"{tables_path}/store", f"{tables_path}/yearly"
     writer = (
-        source.writeStream.foreachBatch(lambda df, _batch_id: merge_quote_batch(df, store, years, latest))
+        source.writeStream.foreachBatch(lambda df, _batch_id: merge_quote_batch(df, store, years))
         .option("checkpointLocation", checkpoint_path)
         .queryName("quote_tables")
     )
@@ -108,13 +98,17 @@ def start_quote_stream(
     return writer.start()
 
 
+def _yearly(spark: SparkSession, tables_path: str) -> DataFrame:
+    return read_current(spark, f"{tables_path}/yearly", StructType.fromDDL(YEAR_ROWS), PARTITIONS)
+
+
 def read_latest_close(spark: SparkSession, tables_path: str) -> DataFrame:
     """Latest close per ticker as maintained by the stream."""
-    return spark.read.parquet(f"{tables_path}/latest").select("TICKER", "DATA_COTACAO", "PRECO_ATUAL")
+    return _yearly(spark, tables_path).groupBy("TICKER").agg(
+        F.max("LAST_DATA").alias("DATA_COTACAO"), F.max_by("LAST_CLOSE", "LAST_DATA").alias("PRECO_ATUAL")
+    )
 
 
 def read_yearly_prices(spark: SparkSession, tables_path: str) -> DataFrame:
     """Yearly prices per ticker as maintained by the stream."""
-    return spark.read.parquet(f"{tables_path}/yearly").select(
-        "TICKER", "ANO", "PRECO_FIM_ANO", "PRECO_MEDIO_ANO", "VOLUME_MEDIO"
-    )
+    return _yearly(spark, tables_path).select("TICKER", "ANO", "PRECO_FIM_ANO", "PRECO_MEDIO_ANO", "VOLUME_MEDIO")

@@ -11,27 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions import rules
 from ledgerlens.operators import filings
 from ledgerlens.sources import schemas
-from ledgerlens.streaming.tables import bucket_of, merge_partitions
+from ledgerlens.streaming.tables import bucket_of, merge_partitions, read_current
 
 # A landed line together with its member's name and landing time.
 LANDED_LINE = schemas.STATEMENT_LINES + ", member string, landed_at timestamp"
-RANKED_COLUMNS = (
-    "CNPJ_CIA",
-    "ANO",
-    "DOC_TYPE",
-    "CD_CONTA",
-    "DS_CONTA",
-    "VL_CONTA",
-    "SCOPE",
-    "METHOD_RANK",
-    "VERSION",
-    "line_id",
-    "BUCKET",
+# The winning lines with what ranked them, so that a later line can displace them.
+RANKED_ROWS = (
+    "CNPJ_CIA string, ANO int, DOC_TYPE string, CD_CONTA string, DS_CONTA string, VL_CONTA double, "
+    "SCOPE string, METHOD_RANK int, VERSION int, line_id long, BUCKET int"
 )
+RANKED_COLUMNS = tuple(field.split()[0] for field in RANKED_ROWS.split(","))
+PARTITIONS = ("ANO", "BUCKET")
 # Company buckets per fiscal year of the stored facts.
 BUCKETS = 16
 
@@ -50,7 +45,7 @@ def merge_statement_batch(batch: DataFrame, facts_path: str, requested=rules.REQ
         .select(*RANKED_COLUMNS)
     )
     merge_partitions(
-        winners, facts_path, ("ANO", "BUCKET"), lambda df: filings.filing_winners(df).select(*RANKED_COLUMNS)
+        winners, facts_path, PARTITIONS, lambda df: filings.filing_winners(df).select(*RANKED_COLUMNS)
     )
 
 
@@ -78,4 +73,4 @@ def start_statement_stream(
 def read_stream_facts(spark: SparkSession, facts_path: str) -> DataFrame:
     """The facts maintained by the stream, in the ingest's columns."""
     cols = [f.strip().split(" ")[0] for f in schemas.FACTS.split(",")]
-    return spark.read.parquet(facts_path).select(*cols)
+    return read_current(spark, facts_path, StructType.fromDDL(RANKED_ROWS), PARTITIONS).select(*cols)

@@ -1,22 +1,19 @@
-"""Partition-wise upsert of a Parquet table, the building block of the streams."""
+"""Tables that streams update partition by partition and that survive a stop at any point.
+
+New content of a partition is written to files of its own. A small manifest,
+written last, says which version of each partition counts, so readers see a
+batch whole or not at all and a stopped batch leaves the table as it was.
+Versions that were replaced stay on disk until a retention job removes them.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerlens.sources.storage import shared_dir, write_parquet
-
-
-def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+from pyspark.sql.types import StructType
 
 
 def bucket_of(key: str, buckets: int):
@@ -24,6 +21,39 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _manifest(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> DataFrame:
+    """All committed versions: one row per batch and partition it replaced."""
+    schema = ", ".join(f"{p} int" for p in partitions) + ", table_version string, batch long"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/manifest")
+    return spark.read.schema(schema).parquet(f"{path}/manifest")
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType, partitions: tuple[str, ...]) -> DataFrame:
+    """The table's committed rows; none if nothing was committed yet."""
+    manifest = _manifest(spark, path, partitions)
+    if manifest.isEmpty():
+        return spark.createDataFrame([], schema)
+    current = manifest.groupBy(*partitions).agg(F.max_by("table_version", "batch").alias("table_version"))
+    rows = spark.read.schema(StructType([*schema.fields]).add("table_version", "string")).parquet(f"{path}/rows")
+    # One row per partition: bounded by years times buckets.
+    return rows.join(F.broadcast(current), [*partitions, "table_version"], "left_semi").select(*schema.names)
+
+
+def _add(rows: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> None:
+    rows.write.mode("append").option("compression", "zstd").partitionBy(*partitions).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partitions: tuple[str, ...]) -> DataFrame:
+    """Makes ``rows`` the whole content of the ``touched`` partitions and returns them read back."""
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    own = f"{path}/rows/table_version={version}"
+    _add(rows, own, partitions)
+    last = _manifest(spark, path, partitions).agg(F.max("batch")).first()[0] or 0
+    told = touched.select(*partitions).distinct().withColumns({"table_version": F.lit(version), "batch": F.lit(last + 1).cast("long")})
+    _add(told.coalesce(1), f"{path}/manifest")
+    return spark.read.schema(rows.schema).parquet(own).select(*rows.columns)
+
+
 def merge_partitions(
     updates: DataFrame,
     path: str,
@@ -32,24 +62,13 @@ def merge_partitions(
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path``, one partition at a time.
 
-    The partitions touched by ``updates`` are read, unioned with the updates,
-    resolved to one row per key by ``resolve`` and written back with dynamic
-    partition overwrite; other partitions keep their files. Partitioning by
-    year and a key bucket keeps a late restatement of one company from
-    rewriting its whole year. The merged rows are checkpointed first, so the
-    write never reads the files it replaces. ``resolve`` must be idempotent
-    for a replayed batch to leave the table as it was. Returns the merged rows
-    of the touched partitions.
+    The partitions touched by ``updates`` are read, unioned with the updates and
+    resolved to one row per key by ``resolve``; others keep their version.
+    ``resolve`` must be idempotent for a replayed batch to leave the table as it
+    was. Returns the merged rows of the touched partitions.
     """
-    spark = updates.sparkSession
-    shared_dir(spark)
-    keys = list(partitions)
     # One row per touched (year, bucket): bounded by years times buckets.
-    touched = F.broadcast(updates.select(*keys).distinct())
-    current = read_existing(spark, path, updates.schema)
-    combined = updates
-    if current is not None:
-        combined = current.join(touched, keys, "left_semi").select(*updates.columns).unionByName(updates)
-    merged = resolve(combined).checkpoint(eager=True)
-    write_parquet(merged, path, partition_by=tuple(keys), dynamic=True)
-    return merged
+    touched = updates.select(*partitions).distinct()
+    current = read_current(updates.sparkSession, path, updates.schema, partitions)
+    kept = current.join(F.broadcast(touched), list(partitions), "left_semi").select(*updates.columns)
+    return replace_partitions(resolve(kept.unionByName(updates)), touched, path, partitions)

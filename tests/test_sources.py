@@ -28,7 +28,7 @@ def test_statement_archive_binds_by_header(spark):
         "CNPJ_CIA;DT_REFER;VERSAO;DENOM_CIA;ESCALA_MOEDA;ORDEM_EXERC;CD_CONTA;DS_CONTA;VL_CONTA\n"
         "11.111.111/0001-11;2020-12-31;2;CIA A;MIL;ÚLTIMO;3.01  ;Receita;150.50\n"
         "11.111.111/0001-11;2020-12-31;2;CIA A;MIL;PENÚLTIMO;3.01;Receita;99\n"
-        "11.111.111/0001-11;2020-12-31;2;CIA A;MIL;ÚLTIMO;3.02;Custo \"x;NA\n"
+        "11.111.111/0001-11;2020-12-31;2;CIA A;MIL;ÚLTIMO;3.02;Custo\x85 \"x;NA\n"
     )
     ind = (
         "VL_CONTA;CD_CONTA;ORDEM_EXERC;CNPJ_CIA;DS_CONTA\n"

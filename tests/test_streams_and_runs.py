@@ -9,7 +9,9 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators import prices
 from ledgerlens.plans import fundamentals, market, runs, statements
@@ -18,6 +20,7 @@ from ledgerlens.sources import schemas
 from ledgerlens.sources.tables import Landed
 from ledgerlens.streaming import quotes as quote_stream
 from ledgerlens.streaming import statements as statement_stream
+from ledgerlens.streaming import tables
 from tests.compare import diff_rows, duckdb_over
 
 
@@ -74,6 +77,30 @@ def test_quote_stream_correction_removes_latest_day(spark):
     assert (str(row["DATA_COTACAO"]), row["PRECO_ATUAL"]) == ("2025-12-30", 10.0)
 
 
+@pytest.mark.parametrize("stopped_write", [1, 2, 3, 4])
+def test_a_stopped_quote_batch_is_made_good_by_its_replay(spark, monkeypatch, stopped_write):
+    """A batch writes rows and manifest of two tables; it is stopped before each of the four writes."""
+    store, years = f"{_scratch()}/store", f"{_scratch()}/yearly"
+    day = dt.datetime(2026, 1, 10)
+    rows = [(f"T{i}.SA", f"202{i % 3 + 3}-12-30", 1.0, 1.0, 1.0, float(i + 1), 1.0, 5.0, day) for i in range(12)]
+    first, second = (spark.createDataFrame(part, schemas.QUOTE_ROWS) for part in (rows[:8], rows[6:]))
+    quote_stream.merge_quote_batch(first, store, years)
+    add, calls = tables._add, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == stopped_write:
+            raise OSError("stopped")
+        add(*args)
+
+    monkeypatch.setattr(tables, "_add", stopping)
+    with pytest.raises(OSError):
+        quote_stream.merge_quote_batch(second, store, years)
+    quote_stream.merge_quote_batch(second, store, years)
+    found = tables.read_current(spark, years, StructType.fromDDL(quote_stream.YEAR_ROWS), quote_stream.PARTITIONS).collect()
+    assert sorted((r.TICKER, r.LAST_CLOSE) for r in found) == sorted((r[0][:-3], r[5]) for r in rows)
+
+
 def test_refresh_touches_only_new_years_and_is_repeatable(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     landed = Landed(spark, root)
@@ -107,6 +134,10 @@ def test_whole_run_and_export_round_trip(spark, data_dir):
     csv = spark.read.option("sep", ";").option("header", True).csv(f"{out}/exports/history_csv")
     assert csv.count() == written["history"]
     assert "E" not in "".join(str(v) for r in csv.select("MARKET_CAP").collect() for v in r if v)
+    only = _scratch()
+    runs.run_all(spark, root, only, years=[2020])
+    told = spark.read.parquet(f"{only}/quality_report").agg(F.min("ULTIMO_ANO_CVM"), F.max("ULTIMO_ANO_CVM")).first()
+    assert tuple(told) == (2020, 2020)  # the report speaks of the stored history only
     rerun = {r["TABLE"]: r["ROWS"] for r in runs.run_all(spark, root, out, years=[2024]).collect()}
     assert rerun["facts"] == written["facts"] and rerun["history"] == written["history"]
 
@@ -180,6 +211,6 @@ def test_csv_ready_prints_plain_numbers(spark):
         "a double, b double, c array<int>, d double",
     )
     got = [tuple(r) for r in runs.csv_ready(df).collect()]
-    assert got == [("25413153257", "0", "2011,2013", None), ("0.1234", "0", "", "7")]
+    assert got == [("25413153257", "0", "2011,2013", None), ("0.1234", "0.000000001", "", "7")]
     fixed = [tuple(r) for r in runs.csv_ready(df, decimals=2).collect()]
     assert fixed[1][0] == "0.12" and fixed[0][3] is None
