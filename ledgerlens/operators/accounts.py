@@ -171,16 +171,15 @@ def _account_sums(accounts: tuple) -> list[Column]:
     ]
 
 
-def chart_by_code(chart: DataFrame) -> DataFrame:
+def chart_by_code(chart: DataFrame, categories: tuple) -> DataFrame:
     """The chart as one row per code with the account it names in each category.
 
     A fixed rule table of a few dozen rows, so it is broadcast.
     """
-    categories = [c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL]
     return F.broadcast(
         chart.dropDuplicates(["CATEGORIA", "CD_CONTA"])
         .groupBy("CD_CONTA")
-        .pivot("CATEGORIA", categories)
+        .pivot("CATEGORIA", list(categories))
         .agg(F.first("CONTA"))
     )
 
@@ -203,8 +202,9 @@ def company_account_sums(
     :func:`account_labels`.
     """
     categories = tuple([c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL])
-    labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "DS_CONTA", "VL_CONTA").join(
-        chart_by_code(chart), "CD_CONTA", "left"
+    # The description is cleaned once, in a column of its own; every rule of every category reads that.
+    labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "VL_CONTA", normalise("DS_CONTA").alias("_desc")).join(
+        chart_by_code(chart, tuple(categories)), "CD_CONTA", "left"
     )
     per_category = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", _labels_per_category(categories, text_rules)).filter(
         F.col("CONTA").isNotNull()
@@ -231,8 +231,7 @@ def _labels_per_category(categories: tuple, text_rules) -> Column:
     entries = []
     for category in categories:
         cat = F.lit(category)
-        desc = rule_description(code, F.col("DS_CONTA"), cat, text_rules)
-        label = F.coalesce(text_rule_name(code, desc, cat, text_rules), F.col(category))
+        label = F.coalesce(text_rule_name(code, F.col("_desc"), cat, text_rules), F.col(category))
         entries.append(F.struct(cat.alias("_CATEGORY"), label.alias("CONTA")))
     return F.inline(F.array(*entries))
 
@@ -259,6 +258,26 @@ def net_income() -> Column:
     )
 
 
+def pivot_changes(current: DataFrame, proposed: DataFrame, tolerance: float = 0.01, accounts=rules.ACCOUNT_COLUMNS) -> DataFrame:
+    """Account values that differ between two pivots by more than ``tolerance``.
+
+    One row per company, year and account. A company-year that one pivot lacks
+    counts 0 there for every account.
+    """
+    old = current.select("CNPJ_CIA", "ANO", F.struct(*accounts).alias("_old"))
+    new = proposed.select("CNPJ_CIA", "ANO", F.struct(*accounts).alias("_new"))
+    pairs = [
+        F.struct(
+            F.lit(name).alias("CONTA"),
+            F.coalesce(F.col("_old")[name], F.lit(0.0)).alias("VALOR_ATUAL"),
+            F.coalesce(F.col("_new")[name], F.lit(0.0)).alias("VALOR_PROPOSTO"),
+        )
+        for name in accounts
+    ]
+    both = old.join(new, ["CNPJ_CIA", "ANO"], "full").select("CNPJ_CIA", "ANO", F.inline(F.array(*pairs)))
+    return both.filter(F.abs(F.col("VALOR_ATUAL") - F.col("VALOR_PROPOSTO")) > tolerance)
+
+
 def unmapped_accounts(candidates: DataFrame) -> DataFrame:
     """Codes left unlabelled, per category, with fact and company counts."""
     return (

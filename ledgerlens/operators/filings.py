@@ -21,17 +21,18 @@ def _member_part(i: int) -> Column:
     return F.regexp_extract(F.col("member"), _MEMBER, i)
 
 
-def file_provenance(files: DataFrame, requested=rules.REQUESTED_DOCS) -> DataFrame:
+def file_provenance(files: DataFrame, requested=rules.REQUESTED_DOCS, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """One row per member: fiscal year, document type, scope and method ranks.
 
     Both cash-flow documents are reported as ``DFC``; method rank is 1 for the
-    indirect method, 2 for the direct one and 0 for other documents.
+    indirect method, 2 for the direct one and 0 for other documents. The
+    columns in ``keep`` stay as they are.
     """
     doc = _member_part(1)
     scope = _member_part(2)
     year = _member_part(3)
     return files.select(
-        "file_id",
+        *keep,
         F.when(year != "", year.cast("int")).alias("ANO"),
         F.when(doc.isin(*rules.CASH_FLOW_DOCS), F.lit("DFC")).when(doc != "", doc).alias("DOC_TYPE"),
         F.when(scope == "con", 1).when(scope == "ind", 2).cast("int").alias("SCOPE_RANK"),
@@ -56,42 +57,37 @@ def header_check(files: DataFrame, required=rules.REQUIRED_COLUMNS) -> DataFrame
     )
 
 
-def typed_lines(lines: DataFrame, files: DataFrame, requested=rules.REQUESTED_DOCS) -> DataFrame:
+def typed_lines(
+    lines: DataFrame, files: DataFrame, requested=rules.REQUESTED_DOCS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Current-period lines of requested documents, typed and tagged.
 
     Ids and codes are stripped, the version is numeric, and the value is read as
     a plain decimal and put in currency units (times 1000 when the scale says
     thousands). The member table is small and is joined by file id; Spark's
-    size threshold decides whether it is broadcast.
+    size threshold decides whether it is broadcast. ``keep`` names member
+    columns to carry along, such as the landing time.
     """
-    members = (
-        file_provenance(files, requested)
-        .filter(F.col("REQUESTED"))
-        .select(
-            "file_id",
-            "ANO",
-            "DOC_TYPE",
-            F.when(F.col("SCOPE_RANK") == 1, F.lit("con")).otherwise(F.lit("ind")).alias("SCOPE"),
-            "METHOD_RANK",
-        )
-    )
+    members = file_provenance(files, requested, ("file_id", *keep)).filter(F.col("REQUESTED"))
+    return typed(lines.join(members, "file_id"), ("line_id",), keep)
+
+
+def typed(tagged: DataFrame, ids: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current-period lines that carry their member's provenance, typed; see :func:`typed_lines`."""
     value = parse_decimal("VL_CONTA")
     scaled = F.when(F.upper(F.col("ESCALA_MOEDA")).contains("MIL"), value * F.lit(1000.0)).otherwise(value)
-    return (
-        lines.filter(F.col("ORDEM_EXERC") == rules.CURRENT_PERIOD)
-        .join(members, "file_id")
-        .select(
-            "line_id",
-            strip("CNPJ_CIA").alias("CNPJ_CIA"),
-            "ANO",
-            "DOC_TYPE",
-            "SCOPE",
-            "METHOD_RANK",
-            parse_integer("VERSAO").alias("VERSION"),
-            strip("CD_CONTA").alias("CD_CONTA"),
-            "DS_CONTA",
-            scaled.alias("VL_CONTA"),
-        )
+    return tagged.filter(F.col("ORDEM_EXERC") == rules.CURRENT_PERIOD).select(
+        *ids,
+        strip("CNPJ_CIA").alias("CNPJ_CIA"),
+        "ANO",
+        "DOC_TYPE",
+        F.when(F.col("SCOPE_RANK") == 1, F.lit("con")).otherwise(F.lit("ind")).alias("SCOPE"),
+        "METHOD_RANK",
+        parse_integer("VERSAO").alias("VERSION"),
+        strip("CD_CONTA").alias("CD_CONTA"),
+        "DS_CONTA",
+        scaled.alias("VL_CONTA"),
+        *keep,
     )
 
 
@@ -136,6 +132,32 @@ def account_facts(lines: DataFrame, files: DataFrame, requested=rules.REQUESTED_
     )
 
 
+def fact_timeline(typed: DataFrame) -> DataFrame:
+    """Every value an account has had, with the time span in which it was the known one.
+
+    ``typed`` carries its member's ``landed_at``. A line becomes the known one
+    when it beats all lines landed until then; spans in which the value stays
+    the same are one. All windows share the account key, so rows cross the
+    network once.
+    """
+    key = Window.partitionBy(*FACT_KEY)
+    in_time = key.orderBy("landed_at")
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = typed.select(*FACT_KEY, "landed_at", "VL_CONTA", F.row_number().over(key.orderBy(*winner_order())).alias("_rank"))
+    known = ranked.withColumn("_best", F.min("_rank").over(so_far)).filter(F.col("_rank") == F.col("_best"))
+    changed = known.withColumns(
+        {"_nth": F.row_number().over(in_time), "_before": F.lag("VL_CONTA").over(in_time)}
+    ).filter((F.col("_nth") == 1) | ~F.col("VL_CONTA").eqNullSafe(F.col("_before")))
+    return changed.select(
+        *FACT_KEY, F.col("landed_at").alias("VALID_FROM"), F.lead("landed_at").over(in_time).alias("VALID_TO"), "VL_CONTA"
+    )
+
+
+def publication_times(typed: DataFrame) -> DataFrame:
+    """When each company's fiscal year was first filed; ``typed`` carries ``landed_at``."""
+    return typed.groupBy("CNPJ_CIA", "ANO").agg(F.min("landed_at").alias("PUBLICADO_EM"))
+
+
 def restatement_changes(typed: DataFrame) -> DataFrame:
     """Accounts filed under two or more versions, with version range and distinct values.
 

@@ -17,10 +17,10 @@ from ledgerlens.functions.memo import per_application
 c = F.col
 
 
-def history_stats(history: DataFrame) -> DataFrame:
+def history_stats(history: DataFrame, key: tuple[str, ...] = ("TICKER",)) -> DataFrame:
     """First and last filing year, years on file, last priced year, priced rows."""
     priced = c("PRECO_FIM_ANO").isNotNull()
-    return history.groupBy("TICKER").agg(
+    return history.groupBy(*key).agg(
         F.min("ANO").alias("PRIMEIRO_ANO"),
         F.max("ANO").alias("ULTIMO_ANO_CVM"),
         F.count_distinct("ANO").cast("int").alias("ANOS_CVM_TOTAL"),
@@ -29,15 +29,15 @@ def history_stats(history: DataFrame) -> DataFrame:
     )
 
 
-def missing_years(history: DataFrame) -> DataFrame:
+def missing_years(history: DataFrame, key: tuple[str, ...] = ("TICKER",)) -> DataFrame:
     """Years strictly between a ticker's first and last year with no row.
 
     The set of years per ticker is bounded by the fiscal years on file.
     """
-    return history.groupBy("TICKER").agg(
+    return history.groupBy(*key).agg(
         F.min("ANO").alias("_first"), F.max("ANO").alias("_last"), F.collect_set("ANO").alias("_years")
     ).select(
-        "TICKER",
+        *key,
         F.array_sort(F.array_except(F.sequence(c("_first"), c("_last")), c("_years"))).alias("ANOS_FALTANTES"),
     )
 
@@ -128,10 +128,12 @@ def _flag_array() -> Column:
     return F.array_compact(F.array(*items))
 
 
-def ticker_checks(stats: DataFrame, missing: DataFrame, current_year: Column) -> DataFrame:
+def ticker_checks(
+    stats: DataFrame, missing: DataFrame, current_year: Column, key: tuple[str, ...] = ("TICKER",)
+) -> DataFrame:
     """Per ticker: statistics, missing years and the array of raised flags."""
     return (
-        stats.join(missing, "TICKER")
+        stats.join(missing, list(key))
         .withColumn("_current_year", current_year)
         .withColumn("_flags", _flag_array())
         .drop("_current_year")
@@ -159,6 +161,32 @@ REPORT_COLUMNS = (
 )
 
 
+@per_application
+def severity() -> Column:
+    """Name of the highest severity among a ticker's raised flags; OK without flags."""
+    highest = F.array_max(F.transform(c("_flags"), lambda f: f["RANK"]))
+    return F.element_at(F.array(*[F.lit(s) for s in rules.SEVERITIES]), F.coalesce(highest, F.lit(0)) + 1)
+
+
+def severity_by_year(history: DataFrame) -> DataFrame:
+    """The severity mix the quality report would have had after each fiscal year.
+
+    A row counts from its own year on, so each ticker has at most one row per
+    pair of fiscal years. One row per year and severity, zeros included.
+    """
+    last = history.agg(F.max("ANO")).scalar()
+    known = history.select("TICKER", "ANO", "PRECO_FIM_ANO", F.explode(F.sequence(c("ANO"), last)).alias("ANO_BASE"))
+    key = ("TICKER", "ANO_BASE")
+    checks = ticker_checks(history_stats(known, key), missing_years(known, key), c("ANO_BASE") + 1, key)
+    total = F.count(F.lit(1))
+    levels = []
+    for name in rules.SEVERITIES:
+        n = F.count_if(c("SEVERIDADE") == name)
+        levels.append(F.struct(F.lit(name).alias("SEVERIDADE"), n.alias("N_TICKERS"), (F.lit(100.0) * n / total).alias("PCT")))
+    mix = checks.select("ANO_BASE", severity().alias("SEVERIDADE")).groupBy("ANO_BASE").agg(F.array(*levels).alias("_levels"))
+    return mix.select("ANO_BASE", F.inline("_levels"))
+
+
 def quality_report(checks: DataFrame, identity: DataFrame, quoted: DataFrame, last_price: DataFrame) -> DataFrame:
     """Overall severity, flags, price and filing coverage per ticker.
 
@@ -166,8 +194,6 @@ def quality_report(checks: DataFrame, identity: DataFrame, quoted: DataFrame, la
     tickers with a clean quote, ``last_price`` the year-end price of each
     ticker's latest year.
     """
-    severity = F.array_max(F.transform(c("_flags"), lambda f: f["RANK"]))
-    sev_name = F.element_at(F.array(*[F.lit(s) for s in rules.SEVERITIES]), F.coalesce(severity, F.lit(0)) + 1)
     has_price = c("_quoted").isNotNull() | c("_last_price").isNotNull()
     return (
         checks.join(identity, "TICKER", "left")
@@ -177,7 +203,7 @@ def quality_report(checks: DataFrame, identity: DataFrame, quoted: DataFrame, la
             "TICKER",
             "CATEGORIA",
             "RAZAO_CVM",
-            sev_name.alias("SEVERIDADE"),
+            severity().alias("SEVERIDADE"),
             F.array_join(F.transform(c("_flags"), lambda f: f["FLAG"]), ",").alias("FLAGS"),
             has_price.alias("TEM_PRECO_ATUAL"),
             "ULTIMO_ANO_CVM",

@@ -12,47 +12,52 @@ from ledgerlens.functions.text import parse_decimal, parse_integer, strip
 _SOURCE_YEAR = r"capital_social_([0-9]{4})\.csv$"
 
 
-def share_counts(capital: DataFrame) -> DataFrame:
-    """Shares outstanding per company and fiscal year.
+def typed_capital(capital: DataFrame, ids: tuple[str, ...], member: str = "source_file") -> DataFrame:
+    """Share-capital rows of every type with typed version and counts.
 
-    Eligible rows are paid-in or issued capital, or rows of old layouts with no
-    capital type. The winner per company-year has the highest version, then
-    paid-in capital, then the larger total, then the smaller document id. The
-    version and a non-null total must be numbers: the job fails otherwise.
-    Common and preferred counts are read leniently.
+    The version and a non-null total must be numbers: the job fails otherwise.
+    Common and preferred counts are read leniently. The fiscal year comes from
+    the file name in ``member``; rows of other files are left out.
     """
     version = parse_integer("Versao")
     total = parse_decimal("Quantidade_Total_Acoes")
     valid = version.isNotNull() & (F.col("Quantidade_Total_Acoes").isNull() | total.isNotNull())
+    where = F.concat_ws(" ", *[F.concat(F.lit(f"{i}="), F.col(i).cast("string")) for i in ids])
     checked = F.when(valid, F.lit(True)).otherwise(
-        F.raise_error(
-            F.concat(
-                F.lit("share filing with a non-numeric version or total: doc_id="),
-                F.col("doc_id").cast("string"),
-            )
-        )
+        F.raise_error(F.concat(F.lit("share filing with a non-numeric version or total: "), where))
     )
-    kind = F.col("Tipo_Capital")
-    rows = (
+    year = F.regexp_extract(member, _SOURCE_YEAR, 1)
+    return (
         capital.select(
+            *ids,
             checked.alias("_valid"),
             strip("CNPJ_Companhia").alias("CNPJ_CIA"),
-            F.regexp_extract("source_file", _SOURCE_YEAR, 1).alias("_year"),
-            version.alias("_version"),
-            F.coalesce(kind == rules.PAID_IN_CAPITAL, F.lit(False)).alias("_paid_in"),
-            kind,
-            "doc_id",
+            F.when(year != "", year.cast("int")).alias("ANO"),
+            version.alias("VERSAO"),
+            F.col("Tipo_Capital").alias("TIPO_CAPITAL"),
             total.alias("QTDE_ACOES"),
             parse_decimal("Quantidade_Acoes_Ordinarias").alias("QTDE_ON"),
             parse_decimal("Quantidade_Acoes_Preferenciais").alias("QTDE_PN"),
         )
-        .filter(F.col("_valid") & (kind.isNull() | kind.isin(rules.PAID_IN_CAPITAL, rules.ISSUED_CAPITAL)))
-        .filter(F.col("_year") != "")
-        .withColumn("ANO", F.col("_year").cast("int"))
+        .filter(F.col("_valid") & F.col("ANO").isNotNull())
+        .drop("_valid")
+    )
+
+
+def share_counts(capital: DataFrame) -> DataFrame:
+    """Shares outstanding per company and fiscal year.
+
+    Eligible rows are paid-in or issued capital, or rows of old layouts with no
+    capital type. The winner per company-year has the highest version, then
+    paid-in capital, then the larger total, then the smaller document id.
+    """
+    kind = F.col("TIPO_CAPITAL")
+    rows = typed_capital(capital, ("doc_id",)).filter(
+        kind.isNull() | kind.isin(rules.PAID_IN_CAPITAL, rules.ISSUED_CAPITAL)
     )
     w = Window.partitionBy("CNPJ_CIA", "ANO").orderBy(
-        F.col("_version").desc(),
-        F.col("_paid_in").desc(),
+        F.col("VERSAO").desc(),
+        F.coalesce(kind == rules.PAID_IN_CAPITAL, F.lit(False)).desc(),
         F.col("QTDE_ACOES").desc_nulls_last(),
         F.col("doc_id").asc(),
     )

@@ -100,6 +100,74 @@ def _valuation_rounding(cap_name: str) -> dict[str, Column]:
     }
 
 
+def meets_screen(min_f: int, max_pl: float, min_roe: float) -> Column:
+    """True for rows with a high F-score, a low P/E and a high ROE; a missing figure fails."""
+    return F.coalesce((c("F_SCORE") >= min_f) & (c("P_L") <= max_pl) & (c("ROE") >= min_roe), F.lit(False))
+
+
+def known_fundamentals(fundamentals: DataFrame, published: DataFrame) -> DataFrame:
+    """Each ticker's fundamentals with the days on which they were the latest published.
+
+    A year is known from the day after ``PUBLICADO_EM`` until the day a newer
+    year is published (KNOWN_AFTER < day <= KNOWN_UNTIL, null: still known). A
+    year filed late never replaces a newer one.
+    """
+    ticker = Window.partitionBy("TICKER")
+    by_day = ticker.orderBy("KNOWN_AFTER")
+    dated = fundamentals.join(published, ["CNPJ_CIA", "ANO"]).withColumn("KNOWN_AFTER", F.to_date("PUBLICADO_EM"))
+    ranked = dated.withColumn("_rank", F.row_number().over(ticker.orderBy(c("ANO").desc(), c("CNPJ_CIA").asc())))
+    best = F.min("_rank").over(by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    newest = ranked.withColumn("_best", best).filter(c("_rank") == c("_best"))
+    return newest.withColumn("KNOWN_UNTIL", F.lead("KNOWN_AFTER").over(by_day)).drop("_rank", "_best", "PUBLICADO_EM")
+
+
+def daily_multiples(clean: DataFrame, known: DataFrame) -> DataFrame:
+    """P/E, earnings yield and P/BV at every close, from :func:`known_fundamentals`.
+
+    The day range is part of the join on the ticker, so each quote meets at
+    most the few years of its own ticker and one of them stays.
+    """
+    quotes = clean.select("TICKER", "DATA", "FECHAMENTO")
+    facts = known.select("TICKER", "ANO", "CNPJ_CIA", "QTDE_ACOES", "LUCRO_LIQUIDO", "PATRIMONIO_LIQUIDO", "KNOWN_AFTER", "KNOWN_UNTIL")
+    in_force = (c("DATA") > c("KNOWN_AFTER")) & (c("KNOWN_UNTIL").isNull() | (c("DATA") <= c("KNOWN_UNTIL")))
+    multiples = [column.alias(name) for name, column in per_share_multiples("FECHAMENTO").items()]
+    joined = quotes.join(facts.withColumnRenamed("TICKER", "_ticker"), (c("TICKER") == c("_ticker")) & in_force)
+    return joined.select("TICKER", "DATA", "ANO", "CNPJ_CIA", "FECHAMENTO", *multiples)
+
+
+def screen_backtest(history: DataFrame, clean: DataFrame, screen: Column) -> DataFrame:
+    """Mean return of the screen's picks and of all tickers, per fiscal year.
+
+    A year's ticker is bought at its latest adjusted close of the following
+    June and sold at its latest one up to the end of June a year later. Quotes
+    are reduced to one row per ticker and July-to-June year before any join.
+    """
+    to_june = F.year("DATA") + F.when(F.month("DATA") > 6, 1).otherwise(0)
+    yearly = clean.groupBy("TICKER", to_june.alias("_until")).agg(
+        F.max("DATA").alias("_day"), F.max_by("FECHAMENTO_AJUSTADO", "DATA").alias("_buy")
+    )
+    by_year = Window.partitionBy("TICKER").orderBy("_until")
+    # Without a quote in the next twelve months the ticker leaves at the price it was bought at.
+    sell = F.when(F.lead("_until").over(by_year) == c("_until") + 1, F.lead("_buy").over(by_year)).otherwise(c("_buy"))
+    last_day = clean.agg(F.max("DATA")).scalar()
+    deals = (
+        yearly.withColumn("_sell", sell)
+        .filter((F.month("_day") == 6) & (c("_buy") > 0) & (F.make_date(c("_until") + 1, F.lit(6), F.lit(30)) <= last_day))
+        .select("TICKER", (c("_until") - 1).alias("ANO"), (c("_sell") / c("_buy") - 1).alias("_return"))
+    )
+    picks = history.groupBy("TICKER", "ANO").agg(F.min_by(screen, "CNPJ_CIA").alias("_picked"))
+    return (
+        picks.join(deals, ["TICKER", "ANO"])
+        .groupBy("ANO")
+        .agg(
+            F.count(F.lit(1)).alias("N_TICKERS"),
+            F.count_if("_picked").alias("N_ESCOLHIDOS"),
+            F.avg("_return").alias("RETORNO_TODOS"),
+            F.avg(F.when(c("_picked"), c("_return"))).alias("RETORNO_ESCOLHIDOS"),
+        )
+    )
+
+
 def latest_fiscal_year(history: DataFrame) -> DataFrame:
     """Greatest fiscal year per ticker and its year-end price."""
     return history.groupBy("TICKER").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import rules
 from ledgerlens.operators import accounts, peers, ratios
 from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources.storage import materialise
@@ -40,6 +41,40 @@ def account_pivot(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).pivot
 
 
+# A proposal to judge: short-term investments of industrials as such, a further word that
+# marks banks, and one more spelling of interest on capital.
+PROPOSED_ACCOUNTS = {("INDUSTRIAL", "1.01.02"): "APLICACOES_CP"}
+PROPOSED_KEYWORDS = tuple(
+    (category, (*words, "INTERMEDIACAO") if category == rules.FINANCEIRO else words) for category, words in rules.SECTOR_KEYWORDS
+)
+PROPOSED_TEXT_RULES = tuple(
+    (name, prefix, insurer, ((*required[0], "JUROS S/ CAPITAL"),) if name == "DIVIDENDOS_PAGOS" else required, forbidden)
+    for name, prefix, insurer, required, forbidden in rules.TEXT_RULES
+)
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    root: str,
+    chart: DataFrame | None = None,
+    keywords=PROPOSED_KEYWORDS,
+    text_rules=PROPOSED_TEXT_RULES,
+) -> DataFrame:
+    """Account values that a proposed chart, sector keywords and text rules would change.
+
+    The facts are written once and pivoted under both sets of rules. Without a
+    ``chart`` the landed one is taken with the changes of ``PROPOSED_ACCOUNTS``.
+    """
+    w = Workspace(spark, root, persist=("facts",))
+    if chart is None:
+        account = F.col("CONTA")
+        for (category, code), name in PROPOSED_ACCOUNTS.items():
+            account = F.when((F.col("CATEGORIA") == category) & (F.col("CD_CONTA") == code), F.lit(name)).otherwise(account)
+        chart = w.chart.select("CATEGORIA", "CD_CONTA", account.alias("CONTA"))
+    sectors = accounts.sector_registry(w.landed.company_registry, keywords)
+    return accounts.pivot_changes(w.pivot, accounts.company_account_sums(w.facts, sectors, chart, text_rules))
+
+
 def insurer_cash(spark: SparkSession, root: str) -> DataFrame:
     """Cash consolidated with investments for insurers."""
     return Workspace(spark, root).pivot.select(*KEY, accounts.insurer_cash().alias("CAIXA_EQUIVALENTES"))

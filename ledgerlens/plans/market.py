@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import prices, valuation
+from ledgerlens.operators import filings, prices, valuation
 from ledgerlens.plans.workspace import Workspace
+from ledgerlens.sources.files import wide_quotes_to_rows
 from ledgerlens.sources.storage import materialise
 
 FUNDAMENTALS_COLUMNS = (
@@ -57,6 +58,17 @@ def quote_coverage(spark: SparkSession, root: str) -> DataFrame:
     return prices.quote_coverage(w.tickers, w.clean_quotes)
 
 
+def requested_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Clean quotes of the tickers in the ticker map."""
+    w = Workspace(spark, root)
+    return prices.requested_quotes(w.tickers, w.clean_quotes)
+
+
+def wide_quote_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """Quote rows from a vendor's wide frame."""
+    return wide_quotes_to_rows(Workspace(spark, root).landed.wide_quotes)
+
+
 def yearly_prices(spark: SparkSession, root: str) -> DataFrame:
     """Year-end close, mean close and mean volume per ticker and year."""
     return Workspace(spark, root).yearly_prices
@@ -152,6 +164,19 @@ def value_screen(
     latest = v.select("TICKER", "ANO", "CNPJ_CIA", "F_SCORE", "P_L", "ROE", F.row_number().over(w).alias("_r")).filter(
         F.col("_r") == 1
     )
-    return latest.filter(
-        (F.col("F_SCORE") >= min_f) & (F.col("P_L") <= max_pl) & (F.col("ROE") >= min_roe)
-    ).select("TICKER", "ANO", "F_SCORE", "P_L", "ROE")
+    return latest.filter(valuation.meets_screen(min_f, max_pl, min_roe)).select("TICKER", "ANO", "F_SCORE", "P_L", "ROE")
+
+
+def screen_backtest(
+    spark: SparkSession, root: str, min_f: int = 7, max_pl: float = 15.0, min_roe: float = 0.10
+) -> DataFrame:
+    """What the value screen's picks of each past year returned over the following twelve months."""
+    w = Workspace(spark, root, persist=("clean_quotes",))
+    return valuation.screen_backtest(w.valued_history, w.clean_quotes, valuation.meets_screen(min_f, max_pl, min_roe))
+
+
+def daily_multiples(spark: SparkSession, root: str) -> DataFrame:
+    """Multiples of every ticker and trading day from the latest fiscal year published by then."""
+    w = Workspace(spark, root)
+    known = valuation.known_fundamentals(w.history, filings.publication_times(w.dated_lines))
+    return valuation.daily_multiples(w.clean_quotes, known)

@@ -66,6 +66,11 @@ def severity_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.severity_summary(build_report(Workspace(spark, root)))
 
 
+def quality_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The severity mix the quality report would have had after each fiscal year."""
+    return quality.severity_by_year(Workspace(spark, root, persist=("priced_history",)).priced_history)
+
+
 def flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tickers per raised flag."""
     return quality.flag_counts(quality.quality_flags(_ticker_checks(Workspace(spark, root))))

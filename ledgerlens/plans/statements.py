@@ -44,6 +44,11 @@ def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     return filings.restatement_changes(Workspace(spark, root).typed_lines)
 
 
+def fact_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every account value with the time span in which it was the known one."""
+    return filings.fact_timeline(Workspace(spark, root).dated_lines)
+
+
 def scope_mix(spark: SparkSession, root: str) -> DataFrame:
     """Company-years whose winners mix consolidated and parent-only lines."""
     return filings.scope_mix(Workspace(spark, root).winners)

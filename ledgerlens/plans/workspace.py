@@ -45,6 +45,11 @@ class Workspace:
     def typed_lines(self) -> DataFrame:
         return filings.typed_lines(self.landed.statement_lines, self.landed.statement_files)
 
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Typed lines with the landing time of their member."""
+        return filings.typed_lines(self.landed.statement_lines, self.landed.dated_files, keep=("landed_at",))
+
     @cached_property
     def winners(self) -> DataFrame:
         return filings.filing_winners(self.typed_lines)

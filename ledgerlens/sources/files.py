@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources import schemas
 
@@ -30,35 +31,34 @@ def read_ticker_map_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.coalesce(F.col("CNPJ_CIA"), F.col("TICKER"), F.col("RAZAO_CVM")).isNotNull())
 
 
-QUOTE_FIELDS = (
-    ("Open", "ABERTURA"),
-    ("High", "MAXIMA"),
-    ("Low", "MINIMA"),
-    ("Close", "FECHAMENTO"),
-    ("Adj Close", "FECHAMENTO_AJUSTADO"),
-    ("Volume", "VOLUME"),
-)
+# Fields of a ticker's group in a wide quote frame, and their names in quote rows.
+QUOTE_FIELDS = {
+    "Open": "ABERTURA",
+    "High": "MAXIMA",
+    "Low": "MINIMA",
+    "Close": "FECHAMENTO",
+    "Adj_Close": "FECHAMENTO_AJUSTADO",
+    "Volume": "VOLUME",
+}
 
 
-def wide_quotes_to_rows(wide: DataFrame, fetched_at, date_column: str = "Date", separator: str = "|") -> DataFrame:
+def wide_quotes_to_rows(wide: DataFrame, suffix: str = ".SA") -> DataFrame:
     """Turn a vendor's wide quote frame into quote rows.
 
-    The wide frame has one date column and, per symbol, six columns named
-    ``{symbol}{separator}{field}`` (Open, High, Low, Close, Adj Close,
-    Volume). Every (symbol, day) becomes one row in the ``quote_rows`` layout;
-    days on which all six fields are null are skipped.
+    Besides ``DATA`` and ``fetched_at`` the frame has one struct column per
+    ticker, named by it, with the fields of ``QUOTE_FIELDS``; other columns are
+    ignored. Each ticker and row with any field present gives one row; NaN
+    counts as missing and becomes null.
     """
-    symbols = sorted({c.split(separator)[0] for c in wide.columns if separator in c})
-    entries = []
-    for s in symbols:
-        fields = []
-        for src, dst in QUOTE_FIELDS:
-            name = f"{s}{separator}{src}"
-            value = F.col(f"`{name}`").cast("double") if name in wide.columns else F.lit(None).cast("double")
-            fields.append(value.alias(dst))
-        entries.append(F.struct(F.lit(s).alias("SYMBOL"), *fields))
-    rows = wide.select(F.date_format(F.col(date_column), "yyyy-MM-dd").alias("DATA"), F.inline(F.array(*entries)))
-    values = [dst for _, dst in QUOTE_FIELDS]
-    return rows.filter(F.coalesce(*[F.col(v) for v in values]).isNotNull()).select(
-        "SYMBOL", "DATA", *values, F.lit(fetched_at).cast("timestamp").alias("fetched_at")
+    groups = [
+        f.name for f in wide.schema if isinstance(f.dataType, StructType) and set(QUOTE_FIELDS) <= set(f.dataType.names)
+    ]
+    if not groups:
+        raise ValueError("the quote frame has no column group with the fields " + ", ".join(QUOTE_FIELDS))
+    quoted = [F.struct(F.lit(name + suffix).alias("SYMBOL"), F.col(f"`{name}`").alias("_q")) for name in groups]
+    rows = wide.select("DATA", "fetched_at", F.inline(F.array(*quoted)))
+    values = {new: F.when(~F.isnan(F.col("_q")[old]), F.col("_q")[old]) for old, new in QUOTE_FIELDS.items()}
+    return (
+        rows.select("SYMBOL", "DATA", *[v.alias(n) for n, v in values.items()], "fetched_at")
+        .filter(F.coalesce(*values.keys()).isNotNull())
     )

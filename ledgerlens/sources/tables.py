@@ -41,6 +41,20 @@ class Landed:
     def statement_files(self) -> DataFrame:
         return self.table("statement_files")
 
+    @property
+    def dated_files(self) -> DataFrame:
+        """Statement members with ``landed_at`` as stored: a clock time that no session time zone shifts."""
+        schema = schemas.STATEMENT_FILES.replace("landed_at timestamp", "landed_at timestamp_ntz")
+        return self.spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/statement_files.parquet")
+
+    @property
+    def landed_archives(self) -> DataFrame:
+        return self.table("landed_archives")
+
+    @property
+    def wide_quotes(self) -> DataFrame:
+        return self.table("wide_quotes")
+
     @property
     def capital_filings(self) -> DataFrame:
         return self.table("capital_filings")

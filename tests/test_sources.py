@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
 
+import pytest
+
 from ledgerlens.operators import filings, shares
+from ledgerlens.plans import archives as jobs
 from ledgerlens.sources import archives, files
 
 
@@ -89,11 +93,97 @@ def test_registry_and_ticker_csv(spark):
 
 
 def test_wide_quotes_to_rows(spark):
-    wide = spark.createDataFrame(
-        [(dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 100.0, None, None, None, None, None, None)],
-        "Date date, `AB3.SA|Open` double, `AB3.SA|High` double, `AB3.SA|Low` double, `AB3.SA|Close` double, "
-        "`AB3.SA|Adj Close` double, `AB3.SA|Volume` double, `CD4.SA|Open` double, `CD4.SA|High` double, "
-        "`CD4.SA|Low` double, `CD4.SA|Close` double, `CD4.SA|Adj Close` double, `CD4.SA|Volume` double",
+    nan = float("nan")
+    group = "struct<Open: double, High: double, Low: double, Close: double, Adj_Close: double, Volume: double>"
+    # Made-up quotes: a NaN field, a day without trading, a ticker not yet listed; a note that isn't a quote.
+    day = ("2024-01-02", dt.datetime(2024, 1, 3), (1.0, 2.0, 0.5, nan, None, 100.0), None, "x")
+    idle = ("2024-01-03", dt.datetime(2024, 1, 3), (nan,) * 6, (1.0,) * 6, None)
+    wide = spark.createDataFrame([day, day, idle], f"DATA string, fetched_at timestamp_ntz, AB3 {group}, `C.D4` {group}, note string")
+    rows = sorted(tuple(r) for r in files.wide_quotes_to_rows(wide).collect())
+    first = ("AB3.SA", "2024-01-02", 1.0, 2.0, 0.5, None, None, 100.0, day[1])
+    assert rows == [first, first, ("C.D4.SA", "2024-01-03", *[1.0] * 6, day[1])]
+
+
+def _zip(members) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, data in members.items():
+            z.writestr(name, data)
+    return out.getvalue()
+
+
+def _landed(spark, contents: dict[int, bytes]):
+    rows = [(i, f"landing/{i}.zip", dt.datetime(2021, 1, 1), content) for i, content in contents.items()]
+    return spark.createDataFrame(rows, "archive_id bigint, path string, landed_at timestamp_ntz, content binary")
+
+
+def test_lines_blocks_and_damage(spark):
+    # Made-up members: blank line, no final line end, only a header, and one damaged on purpose.
+    good = _zip(
+        {
+            "dfp_cia_aberta_DRE_con_2020.csv": b"CD_CONTA;DS_CONTA\r\n1;a\x85b\r\n\r\n2;NA\n3;\"x",
+            "dfp_cia_aberta_BPA_con_2020.csv": b"CD_CONTA;VL_CONTA\n",
+            "dfp_cia_aberta_DVA_con_2020.csv": b"CD_CONTA\n9\n",
+        }
     )
-    rows = files.wide_quotes_to_rows(wide, dt.datetime(2024, 1, 3)).collect()
-    assert [(r["SYMBOL"], r["DATA"], r["FECHAMENTO"]) for r in rows] == [("AB3.SA", "2024-01-02", 1.5)]
+    damaged = _zip({"dfp_cia_aberta_DRE_con_2019.csv": b"CD_CONTA\n12345\n"}).replace(b"12345", b"12346", 1)
+    blocks = archives.text_blocks(_landed(spark, {1: good, 2: damaged, 3: b"<html>", 4: None}), archives.STATEMENT_MEMBERS)
+    lines = archives.statement_lines(blocks).select("archive_id", "LINE", "CD_CONTA", "DS_CONTA", "VL_CONTA").collect()
+    assert sorted(map(tuple, lines)) == [(1, 1, "1", "a\x85b", None), (1, 3, "2", None, None), (1, 4, "3", '"x', None)]
+    assert sorted(r["archive_id"] for r in archives.unreadable(blocks).collect()) == [2, 3, 4]
+    _, members = archives.landed_statements(blocks)
+    assert {r["member"][15:18]: (r["header"], r["line_count"]) for r in members.collect()} == {
+        "DRE": (["CD_CONTA", "DS_CONTA"], 4),
+        "BPA": (["CD_CONTA", "VL_CONTA"], 0),
+    }
+
+
+def test_blocks_hold_whole_lines(monkeypatch):
+    monkeypatch.setattr(archives, "_BLOCK_BYTES", 5)
+    text = b"a\nlonger than a block\n\nb\nc"
+    blocks = list(archives._line_blocks(io.BytesIO(text)))
+    before = b""
+    for number, block in blocks:
+        assert number == before.count(b"\n") + 1 and before[-1:] in (b"", b"\n")
+        before += block
+    assert before == text and len(blocks) > 2
+
+
+def test_quoted_capital_fields(spark):
+    header = 'CNPJ_Companhia;Nome;Versao;Quantidade_Total_Acoes'
+    text = f'{header}\nA;"X; ""Y""";1;10\nB;;2;\nC;"";3;7\n'
+    blocks = archives.text_blocks(_landed(spark, {1: _zip({"fre_cia_aberta_capital_social_2011.csv": text})}), archives.CAPITAL_MEMBERS)
+    named = archives.member_lines(blocks, ("CNPJ_Companhia", "Nome", "Quantidade_Total_Acoes"), quoted=True)
+    got = sorted(tuple(r)[-3:] for r in named.collect())
+    assert got == [("A", 'X; "Y"', "10"), ("B", None, None), ("C", None, "7")]
+
+
+def test_load_resumes_and_takes_new_archives(spark, monkeypatch):
+    head = "CNPJ_CIA;VERSAO;ORDEM_EXERC;CD_CONTA;VL_CONTA\n"
+
+    def filed(year, version, value):
+        # Made-up filing of one account.
+        return _zip({f"dfp_cia_aberta_DRE_con_{year}.csv": f"{head}A;{version};ÚLTIMO;3.01;{value}\n".encode("latin-1")})
+
+    out = _scratch()
+    first = {1: filed(2019, 1, 5), 2: filed(2020, 1, 7), 3: b"no archive"}
+    loaded, stop_at = [], 2020
+    load_years = jobs._load_years
+
+    def watched(landed, wanted, kind, where):
+        years = [r["ANO"] for r in wanted.collect()]
+        if stop_at in years:
+            raise KeyboardInterrupt
+        loaded.extend(years)
+        load_years(landed, wanted, kind, where)
+
+    monkeypatch.setattr(jobs, "_load_years", watched)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.load_archives(_landed(spark, first), out, years_per_step=1)
+    stop_at = None
+    record = jobs.load_archives(_landed(spark, first), out, years_per_step=1)
+    assert sorted(map(tuple, record.collect())) == [("dfp", 2019, 1, 1, 5.0), ("dfp", 2020, 1, 1, 7.0)]
+    record = jobs.load_archives(_landed(spark, first | {4: filed(2019, 2, 6)}), out)
+    assert sorted(map(tuple, record.collect())) == [("dfp", 2019, 1, 1, 6.0), ("dfp", 2020, 1, 1, 7.0)]
+    assert loaded == [2019, 2020, 2019]
+    assert [r["archive_id"] for r in spark.read.parquet(f"{out}/unreadable").collect()] == [3]
