@@ -776,3 +776,113 @@ SELECT count(*) AS HIST_ROWS, count(DISTINCT TICKER) AS HIST_TICKERS, count(PREC
   (SELECT count(*) FROM clean) AS QUOTE_ROWS, (SELECT count(DISTINCT TICKER) FROM clean) AS QUOTE_TICKERS
 FROM valued""",
 )
+
+SQL["requested_quotes"] = _with(
+    TICKERS_CTE + "," + QUOTES_CTE, "SELECT * FROM clean WHERE TICKER IN (SELECT TICKER FROM tickers)"
+)
+
+# The winner is sought anew for every moment at which a line of the account landed.
+SQL["fact_timeline"] = _with(
+    TYPED_LINES_CTE
+    + """,
+dated AS (
+  SELECT t.*, f.landed_at FROM typed t JOIN statement_lines l USING (line_id) JOIN statement_files f USING (file_id)),
+moments AS (SELECT DISTINCT CNPJ_CIA, ANO, CD_CONTA, landed_at AS t FROM dated),
+known AS (
+  SELECT * FROM (
+    SELECT m.*, d.VL_CONTA, row_number() OVER (PARTITION BY m.CNPJ_CIA, m.ANO, m.CD_CONTA, m.t
+      ORDER BY d.SCOPE, d.METHOD_RANK, d.VERSION DESC NULLS LAST, d.VL_CONTA DESC NULLS LAST,
+               d.DS_CONTA NULLS LAST, d.line_id) AS rk
+    FROM moments m JOIN dated d
+      ON m.CNPJ_CIA = d.CNPJ_CIA AND m.ANO = d.ANO AND m.CD_CONTA = d.CD_CONTA AND d.landed_at <= m.t) WHERE rk = 1),
+begun AS (
+  SELECT * FROM (
+    SELECT *, lag(VL_CONTA) OVER w AS before, row_number() OVER w AS nth
+    FROM known WINDOW w AS (PARTITION BY CNPJ_CIA, ANO, CD_CONTA ORDER BY t))
+  WHERE nth = 1 OR VL_CONTA IS DISTINCT FROM before)""",
+    """
+SELECT CNPJ_CIA, ANO, CD_CONTA, t AS VALID_FROM, lead(t) OVER (PARTITION BY CNPJ_CIA, ANO, CD_CONTA ORDER BY t) AS VALID_TO, VL_CONTA
+FROM begun""",
+)
+
+SQL["daily_multiples"] = _with(
+    HISTORY_CTE
+    + """,
+published AS (
+  SELECT t.CNPJ_CIA, t.ANO, CAST(min(f.landed_at) AS DATE) AS day
+  FROM typed t JOIN statement_lines l USING (line_id) JOIN statement_files f USING (file_id) GROUP BY ALL),
+matched AS (
+  SELECT * FROM (
+    SELECT q.TICKER, q.DATA, v.ANO, v.CNPJ_CIA, q.FECHAMENTO, v.QTDE_ACOES AS n,
+      v.LUCRO_LIQUIDO / NULLIF(v.QTDE_ACOES, 0.0::DOUBLE) AS e, v.PATRIMONIO_LIQUIDO / NULLIF(v.QTDE_ACOES, 0.0::DOUBLE) AS b,
+      row_number() OVER (PARTITION BY q.TICKER, q.DATA ORDER BY v.ANO DESC, v.CNPJ_CIA) AS rk
+    FROM clean q JOIN valued v ON q.TICKER = v.TICKER
+    JOIN published p ON v.CNPJ_CIA = p.CNPJ_CIA AND v.ANO = p.ANO AND p.day < q.DATA) WHERE rk = 1)""",
+    """
+SELECT TICKER, DATA, ANO, CNPJ_CIA, FECHAMENTO,
+  CASE WHEN FECHAMENTO > 0 AND n > 0 AND e > 0 THEN FECHAMENTO / e END AS P_L,
+  CASE WHEN FECHAMENTO > 0 AND n > 0 AND e > 0 THEN e / FECHAMENTO END AS EARNINGS_YIELD,
+  CASE WHEN FECHAMENTO > 0 AND n > 0 AND b > 0 THEN FECHAMENTO / b END AS P_VP
+FROM matched""",
+)
+
+SQL["screen_backtest"] = _with(
+    HISTORY_CTE
+    + """,
+rows AS (
+  SELECT TICKER, ANO, arg_min(coalesce(F_SCORE >= 7 AND P_L <= 15 AND ROE >= 0.10, false), CNPJ_CIA) AS picked
+  FROM valued GROUP BY TICKER, ANO),
+prices AS (
+  SELECT r.TICKER, r.ANO, r.picked,
+    arg_max(q.FECHAMENTO_AJUSTADO, q.DATA) FILTER (WHERE year(q.DATA) = r.ANO + 1 AND month(q.DATA) = 6) AS buy,
+    arg_max(q.FECHAMENTO_AJUSTADO, q.DATA) FILTER (WHERE q.DATA <= make_date(r.ANO + 2, 6, 30)) AS sell
+  FROM rows r JOIN clean q ON r.TICKER = q.TICKER GROUP BY ALL)""",
+    """
+SELECT ANO, count(*) AS N_TICKERS, count(*) FILTER (WHERE picked) AS N_ESCOLHIDOS,
+  avg(sell / buy - 1) AS RETORNO_TODOS, avg(sell / buy - 1) FILTER (WHERE picked) AS RETORNO_ESCOLHIDOS
+FROM prices WHERE buy > 0 AND make_date(ANO + 2, 6, 30) <= (SELECT max(DATA) FROM clean) GROUP BY ANO""",
+)
+
+SQL["quality_by_year"] = _with(
+    HISTORY_CTE
+    + """,
+bases AS (SELECT CAST(unnest(range(min(ANO), max(ANO) + 1)) AS INTEGER) AS y FROM valued),
+seen AS (
+  SELECT y, TICKER, min(ANO) AS a, max(ANO) AS z, count(DISTINCT ANO) AS n, count(PRECO_FIM_ANO) AS priced,
+    max(CASE WHEN PRECO_FIM_ANO IS NOT NULL THEN ANO END) AS last_priced
+  FROM bases JOIN valued ON ANO <= y GROUP BY y, TICKER),
+rated AS (
+  SELECT y, CASE WHEN priced = 0 OR y + 1 - z >= 2 THEN 'HIGH' WHEN z - last_priced > 1 THEN 'MEDIUM'
+                 WHEN z - a + 1 > n OR n < 3 THEN 'LOW' ELSE 'OK' END AS s
+  FROM seen)""",
+    """
+SELECT y AS ANO_BASE, l.s AS SEVERIDADE, count(*) FILTER (WHERE r.s = l.s) AS N_TICKERS,
+  100.0::DOUBLE * count(*) FILTER (WHERE r.s = l.s) / count(*) AS PCT
+FROM rated r, (VALUES ('OK'), ('LOW'), ('MEDIUM'), ('HIGH')) l(s) GROUP BY y, l.s""",
+)
+
+
+def _proposed_pivot() -> str:
+    """The account pivot under a proposed chart, bank keyword and dividend text."""
+    changes = (
+        ("SETOR_ATIV LIKE '%BANCO%'", "SETOR_ATIV LIKE '%INTERMEDIACAO%' OR SETOR_ATIV LIKE '%BANCO%'"),
+        (f"{_D} LIKE '%DIVIDENDO%'", f"{_D} LIKE '%JUROS S/ CAPITAL%' OR {_D} LIKE '%DIVIDENDO%'"),
+        (
+            "SELECT DISTINCT CATEGORIA, CD_CONTA, CONTA FROM account_chart",
+            "SELECT DISTINCT CATEGORIA, CD_CONTA, CASE WHEN CATEGORIA = 'INDUSTRIAL' AND CD_CONTA = '1.01.02' "
+            "THEN 'APLICACOES_CP' ELSE CONTA END AS CONTA FROM account_chart",
+        ),
+    )
+    cte = PIVOT_CTE
+    for old, new in changes:
+        cte = cte.replace(old, new)
+    return _with(cte, "SELECT * FROM piv")
+
+
+_PAIRS = ", ".join(f"{{'k': '{a}', 'x': coalesce(o.{a}, 0), 'y': coalesce(p.{a}, 0)}}" for a in ACCOUNTS)
+SQL["rule_change_impact"] = f"""
+SELECT CNPJ_CIA, ANO, v.k AS CONTA, v.x AS VALOR_ATUAL, v.y AS VALOR_PROPOSTO FROM (
+  SELECT CNPJ_CIA, ANO, unnest([{_PAIRS}]) AS v
+  FROM ({SQL["account_pivot"]}) o FULL JOIN ({_proposed_pivot()}) p USING (CNPJ_CIA, ANO))
+WHERE abs(v.x - v.y) > 0.01
+"""
