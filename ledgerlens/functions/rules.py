@@ -112,18 +112,5 @@ BANK_MASK = (
     "CONTAS_A_RECEBER",
 )
 INSURER_MASK = ("MARGEM_BRUTA", "ROIC", "LIQUIDEZ_CORRENTE", "DL_EBITDA", "DIVIDA_PL", "DIVIDA_BRUTA", "DIVIDA_LIQUIDA")
-# Efficiency columns nulled for banks (sustainable growth is kept).
-BANK_EFFICIENCY_MASK = (
-    "MARGEM_FCO",
-    "MARGEM_FCL",
-    "CASH_ROA",
-    "PMR",
-    "CAPITAL_DE_GIRO",
-    "ROCE",
-    "NOPAT",
-    "REINVESTMENT_RATE",
-    "CASH_RATIO",
-)
-
 # Quality severities, lowest first.
 SEVERITIES = ("OK", "LOW", "MEDIUM", "HIGH")

@@ -149,28 +149,6 @@ ROUND_2 = (
 )
 
 
-def labelled_facts(facts: DataFrame, sectors: DataFrame, chart: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
-    """Facts labelled with their common-chart account."""
-    return accounts.account_labels(accounts.with_category(facts, sectors), chart, text_rules)
-
-
-def company_pivot(facts: DataFrame, sectors: DataFrame, chart: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
-    """The 26-account pivot per company and year."""
-    return accounts.account_pivot(labelled_facts(facts, sectors, chart, text_rules))
-
-
-def company_ratios(
-    facts: DataFrame,
-    sectors: DataFrame,
-    chart: DataFrame,
-    shares: DataFrame,
-    tax_rate: float = rules.TAX_RATE,
-) -> DataFrame:
-    """Single-year indicators per company and year, before sector masks."""
-    base = ratios.ratio_base(company_pivot(facts, sectors, chart), shares)
-    return ratios.single_year_ratios(base, tax_rate)
-
-
 def company_trends(company: DataFrame, tax_rate: float = rules.TAX_RATE) -> DataFrame:
     """Add scores, growth, factors and efficiency to single-year indicators.
 
