@@ -22,6 +22,7 @@ RECORD = (
     "TIPO string, ANO int, N_LINHAS bigint, N_EMPRESAS bigint, VALOR_TOTAL double, archives array<bigint>, step bigint"
 )
 LISTING = "archive_id bigint, members array<string>, problem string"
+_MEMBER_YEAR = r"_([0-9]{4})\.csv$"
 
 
 def _report(blocks: DataFrame, path: str) -> None:
@@ -70,7 +71,7 @@ def _wanted(listing: DataFrame) -> DataFrame:
     """Each kind and year on file with the archives that hold members of it."""
     name = F.col("member")
     kind = F.coalesce(*[F.when(name.rlike(f"^{members}$"), F.lit(kind)) for kind, (members, _) in KINDS.items()])
-    year = F.regexp_extract(name, r"_([0-9]{4})\.csv$", 1)
+    year = F.regexp_extract(name, _MEMBER_YEAR, 1)
     members = listing.select("archive_id", F.explode("members").alias("member"))
     return (
         members.select("archive_id", kind.alias("TIPO"), year.alias("_year"))
@@ -86,8 +87,10 @@ def load_archives(landed: DataFrame, out: str, years_per_step: int = 8) -> DataF
     A few years at a time are written and then recorded together with the
     archives they came from. A year counts as open when it has no record or
     other archives than its record, so a stopped load goes on where it was and
-    a new archive reloads its own years only. Unreadable archives are listed
-    in ``unreadable``, damaged members in ``damaged``.
+    a new archive reloads its own years only. A year with a damaged member gets
+    the lines of its other members but stays open, so it is tried again by the
+    next load. Unreadable archives are listed in ``unreadable``, damaged members
+    in ``damaged`` each time they are tried.
     """
     spark = landed.sparkSession
     listing = _stored(spark, f"{out}/listing", LISTING)
@@ -105,11 +108,20 @@ def load_archives(landed: DataFrame, out: str, years_per_step: int = 8) -> DataF
         years = [year for year, k in todo if k == kind]
         for at in range(0, len(years), years_per_step):
             _load_years(landed, wanted.filter((F.col("TIPO") == kind) & F.col("ANO").isin(years[at : at + years_per_step])), kind, out)
-    return _finished(spark, out).filter(F.col("N_LINHAS") > 0).select("TIPO", "ANO", "N_LINHAS", "N_EMPRESAS", "VALOR_TOTAL")
+    finished = _finished(spark, out).join(wanted, ["TIPO", "ANO", "archives"], "left_semi")
+    return finished.filter(F.col("N_LINHAS") > 0).select("TIPO", "ANO", "N_LINHAS", "N_EMPRESAS", "VALOR_TOTAL")
+
+
+def _complete(years: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``years`` whose members could all be read; an archive without a readable member list leaves all its years out."""
+    year = F.regexp_extract("member", _MEMBER_YEAR, 1).cast("int").alias("_year")
+    unread = archives.unreadable(blocks).select("archive_id", year).distinct()
+    own = F.array_contains("archives", F.col("archive_id")) & (F.col("_year").isNull() | (F.col("_year") == F.col("ANO")))
+    return years.join(F.broadcast(unread), own, "left_anti")
 
 
 def _load_years(landed: DataFrame, wanted: DataFrame, kind: str, out: str) -> None:
-    """Write one kind's facts or share counts of the ``wanted`` years, then record them as finished."""
+    """Write one kind's facts or share counts of the ``wanted`` years, then record the complete ones as finished."""
     spark = landed.sparkSession
     members, amount = KINDS[kind]
     sources = wanted.select(F.explode("archives").alias("archive_id")).distinct()
@@ -130,7 +142,7 @@ def _load_years(landed: DataFrame, wanted: DataFrame, kind: str, out: str) -> No
         F.coalesce(exact_sum(F.col(amount)), F.lit(0.0)).alias("VALOR_TOTAL"),
     )
     step = (_finished(spark, out).agg(F.max("step")).first()[0] or 0) + 1
-    record = years.join(figures, "ANO", "left").select(
+    record = _complete(years, blocks).join(figures, "ANO", "left").select(
         F.lit(kind).alias("TIPO"),
         "ANO",
         F.coalesce("N_LINHAS", F.lit(0)).alias("N_LINHAS"),

@@ -102,19 +102,24 @@ def _check(opened) -> None:
 
 
 def _blocks_in(path: str, content: bytes | None, wanted: re.Pattern, zipped: bool) -> Iterator[dict]:
-    """Blocks of one archive's wanted members; the last row tells the problem if reading failed."""
-    name = None
+    """Blocks of one archive's wanted members; what can't be read gives one row that tells the problem."""
     try:
-        for name, opened in _open_members(path, content, wanted, zipped):
-            _check(opened)
-            with opened() as stream:
-                header = stream.readline().decode("latin-1").rstrip("\r\n")
-                for number, block in _line_blocks(stream):
-                    lines = block.count(b"\n") + (block != b"" and not block.endswith(b"\n"))
-                    text = block.decode("latin-1")
-                    yield {"member": name, "header": header, "first_line": number, "n_lines": lines, "block": text}
+        members = _open_members(path, content, wanted, zipped)
     except _DAMAGED as error:
-        yield {"member": name, "problem": str(error)}
+        yield {"member": None, "problem": str(error)}
+        return
+    for name, opened in members:
+        try:
+            _check(opened)
+        except _DAMAGED as error:
+            yield {"member": name, "problem": str(error)}
+            continue
+        with opened() as stream:
+            header = stream.readline().decode("latin-1").rstrip("\r\n")
+            for number, block in _line_blocks(stream):
+                lines = block.count(b"\n") + (block != b"" and not block.endswith(b"\n"))
+                text = block.decode("latin-1")
+                yield {"member": name, "header": header, "first_line": number, "n_lines": lines, "block": text}
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch], members: str, zipped: bool) -> Iterator[pa.RecordBatch]:
@@ -138,7 +143,7 @@ def text_blocks(archives: DataFrame, members: str, zipped: bool = True) -> DataF
     """Blocks of lines of the members whose name matches ``members``, written once.
 
     Content that isn't a readable archive gives one row with its ``problem``
-    and no lines; so does a damaged member, which ends its archive's reading.
+    and no lines; so does each damaged member, beside the lines of the others.
     """
     given = archives.select("archive_id", "path", F.col("landed_at").cast("timestamp").alias("landed_at"), "content")
     blocks = given.mapInArrow(partial(_blocks_of, members=members, zipped=zipped), from_arrow_schema(_BLOCKS))

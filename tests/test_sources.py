@@ -187,3 +187,22 @@ def test_load_resumes_and_takes_new_archives(spark, monkeypatch):
     assert sorted(map(tuple, record.collect())) == [("dfp", 2019, 1, 1, 6.0), ("dfp", 2020, 1, 1, 7.0)]
     assert loaded == [2019, 2020, 2019]
     assert [r["archive_id"] for r in spark.read.parquet(f"{out}/unreadable").collect()] == [3]
+
+
+def test_a_damaged_member_costs_only_itself_and_keeps_its_year_open(spark):
+    def filed(code):
+        # Made-up filing of one account.
+        return f"CNPJ_CIA;VERSAO;ORDEM_EXERC;CD_CONTA;VL_CONTA\nA;1;ÚLTIMO;{code};5\n".encode("latin-1")
+
+    names = [f"dfp_cia_aberta_{part}.csv" for part in ("DRE_con_2019", "BPA_con_2019", "DRE_con_2020")]
+    whole = _zip(dict(zip(names, map(filed, ("3.01", "1.01", "3.02")))))
+    damaged = whole.replace(b";3.01;", b";3.09;", 1)  # corrupted on purpose: the first member's checksum fails
+    blocks = archives.text_blocks(_landed(spark, {1: damaged}), archives.STATEMENT_MEMBERS)
+    assert sorted(r["CD_CONTA"] for r in archives.statement_lines(blocks).collect()) == ["1.01", "3.02"]
+    assert [r["member"] for r in archives.unreadable(blocks).collect()] == [names[0]]
+
+    out = _scratch()
+    record = jobs.load_archives(_landed(spark, {1: damaged}), out)
+    assert [tuple(r) for r in record.collect()] == [("dfp", 2020, 1, 1, 5.0)]
+    record = jobs.load_archives(_landed(spark, {1: whole}), out)
+    assert sorted(map(tuple, record.collect())) == [("dfp", 2019, 2, 1, 10.0), ("dfp", 2020, 1, 1, 5.0)]
