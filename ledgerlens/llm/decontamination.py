@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 20  # bits; at the least similarity the distance exceeds it with a chance under 1 in 5,000
+RADIUS = 20  # bits; at the least similarity the distance exceeds it with a chance under 1 in 5,000, at a text's ends under 1 in 1,000
 ITEMS = 50_000  # of the benchmark that are searched for at once
 _BLOCK = 1 << 16  # words of a document that are fingerprinted at once
 _words = re.compile(r"\w+").findall
@@ -135,7 +135,9 @@ class Benchmark:
         starts, sizes = np.concatenate(starts), np.concatenate(sizes)
         if not len(starts):
             return
-        prints = _fingerprints(_shingle_hashes(ids), starts, sizes - SHINGLE + 1)
+        # A window that overhangs the text is summed up by the shingles that lie inside.
+        inside = np.clip([starts, starts + sizes - SHINGLE + 1], room, len(ids) - room - SHINGLE + 1)
+        prints = _fingerprints(_shingle_hashes(ids), inside[0], inside[1] - inside[0])
         for window, item in zip(*self.near(prints, sizes)):
             first, end = max(starts[window], room), min(starts[window] + sizes[window], len(ids) - room)
             own = ids[first:end].tolist()
