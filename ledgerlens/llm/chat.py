@@ -27,7 +27,6 @@ from ledgerlens.sources.storage import materialise
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 PACK_TOKENS = 32_768  # a pack is closed when it has so many; a longer conversation has a pack of its own
-SORTED_TURNS = 16  # conversations are sorted by so many first turns
 TRAINED_ROLE = "assistant"
 # Strings that chat templates use as marks; inside a text a backslash breaks them up.
 CONTROL = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -107,7 +106,7 @@ def pack_conversations(conversations: DataFrame, vocabulary: Broadcast) -> DataF
         .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
         .select(
             "conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"),
-            F.transform(F.slice("turns", 1, SORTED_TURNS), lambda t: F.xxhash64(t["role"], t["text"])).alias("path"),
+            F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])).alias("path"),
         )
     )
 

@@ -93,6 +93,15 @@ def test_packs_share_first_turns_and_read_back_whole(spark, vocabulary):
             assert [pack.position_ids[i] for i in path] == list(range(len(path)))
 
 
+def test_long_conversations_share_turns_up_to_their_last_branch(spark, vocabulary):
+    # Made-up turns: 20 in common, then two branches whose conversations have alternating ids.
+    own = lambda i: [*(f"turn {t}" for t in range(20)), f"branch {i % 2}", f"end {i}"]
+    rows = spark.createDataFrame([(i, t, "assistant", text) for i in range(12) for t, text in enumerate(own(i))], "conv_id long, turn long, role string, text string")
+    packs = chat.pack_conversations(rows, vocabulary).collect()
+    texts = [vocabulary.value.decode(np.array(p.token_ids)).decode() for p in packs]
+    assert len(packs) < 4 and all(t.count(f"branch {b}") <= 1 for t in texts for b in (0, 1))
+
+
 def test_packing_nothing(spark, vocabulary):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.pack_conversations(none, vocabulary).collect() == []
