@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import new_location, shared_dir
@@ -50,14 +50,15 @@ def _chunks(payloads: DataFrame) -> DataFrame:
 
 
 def payload_digests(payloads: DataFrame) -> DataFrame:
-    """``page_id``, ``payload_bytes`` and ``payload_digest`` of every row of ``page_id``, ``payload``."""
+    """``page_id``, ``version``, ``url``, ``payload_bytes`` and ``payload_digest`` of every row of ``payloads``."""
     size = F.octet_length("payload").cast("long")
-    short = payloads.where(size <= CHUNK).select("page_id", size.alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    own = ("page_id", "version", "url")
+    short = payloads.where(size <= CHUNK).select(*own, size.alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
     long = (
-        _chunks(payloads.where(size > CHUNK)).select("page_id", "chunk", size.alias("payload_bytes"), "data")
-        .mapInPandas(_running_digests, "page_id long, chunk int, payload_bytes long, data binary, digest string")
+        _chunks(payloads.where(size > CHUNK)).select(*own, "chunk", size.alias("payload_bytes"), "data")
+        .mapInPandas(_running_digests, "page_id long, version long, url string, chunk int, payload_bytes long, data binary, digest string")
         .where(F.col("chunk") == F.ceil(F.col("payload_bytes") / CHUNK))
-        .select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"))
+        .select(*own, "payload_bytes", F.col("digest").alias("payload_digest"))
     )
     return short.union(long)
 
@@ -83,6 +84,15 @@ def _header() -> Column:
     ).cast("binary")
 
 
+def _kept_chunks(payloads: DataFrame, kept: DataFrame) -> DataFrame:
+    """The chunks of the payloads in ``kept``, each once; a payload's stand together and in order."""
+    keys = ["page_id", "version"]
+    chunks = _chunks(payloads).select(*keys, "chunk", "data").repartition(*keys).join(kept, keys)
+    # Equal rows repeat their chunks.
+    repeat = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy("chunk"))
+    return chunks.withColumn("_repeat", repeat).where("_repeat = 1").drop("_repeat").sortWithinPartitions(*keys, "chunk")
+
+
 def write_archive(pages: DataFrame, path: str) -> None:
     """Writes one record per page (``page_id``, ``url``, ``html``) as a chunk table at ``path``.
 
@@ -91,28 +101,27 @@ def write_archive(pages: DataFrame, path: str) -> None:
     id one is. Other columns are ignored.
     """
     shared_dir(pages.sparkSession)
+    payload = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.where("page_id IS NOT NULL").select(
-        F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+        F.col("page_id").cast("long").alias("page_id"), F.xxhash64("url", payload).alias("version"), "url", payload.alias("payload")
     )
-    known = payload_digests(payloads.select("page_id", "payload")).checkpoint()
+    known = payload_digests(payloads).dropDuplicates(["page_id"]).checkpoint()  # settles which of the rows that repeat an id is kept
     first = known.where(F.col("payload_bytes") >= SHARED_FROM).groupBy("payload_digest").agg(F.min("page_id").alias("first"))
-    told = known.join(first, "payload_digest", "left").select(
-        "page_id", "payload_digest", "payload_bytes", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to")
-    )
-    records = payloads.join(told.dropDuplicates(["page_id"]), "page_id").dropDuplicates(["page_id"])
     stored = F.when(F.col("refers_to").isNull() & (F.col("payload_bytes") > 0), F.ceil(F.col("payload_bytes") / CHUNK).cast("int")).otherwise(0)
-    rows = (
-        records.withColumn("chunks", stored)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks"))))
-        .select(
-            "page_id", "chunks", "chunk",
-            F.when(F.col("chunk") == 0, _header()).otherwise(F.substring(F.col("payload"), (F.col("chunk") - 1) * CHUNK + 1, F.lit(CHUNK))).alias("data"),
-            F.when((F.col("chunk") == 1) & (F.col("chunks") == 1), F.col("payload_digest")).alias("digest"),
-        )
+    told = (
+        known.join(first, "payload_digest", "left")
+        .withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
+        .withColumn("chunks", stored)
     )
-    split = (F.col("chunks") > 1) & (F.col("chunk") > 0)
-    rows.where(~split).write.parquet(f"{path}/whole")
-    rows.where(split).mapInPandas(_running_digests, rows.schema).write.parquet(f"{path}/split")
+    columns = ("page_id", "chunks", "chunk", "data", "digest")
+    none = F.lit(None).cast("string")
+    headers = told.select("page_id", "chunks", F.lit(0).alias("chunk"), _header().alias("data"), none.alias("digest"))
+    kept = told.where("chunks > 0").select("page_id", "version", "chunks", "payload_digest")
+    long = F.octet_length("payload") > CHUNK
+    short = _kept_chunks(payloads.where(~long), kept).withColumn("digest", F.col("payload_digest"))
+    headers.union(short.select(*columns)).write.parquet(f"{path}/whole")
+    split = _kept_chunks(payloads.where(long), kept).withColumn("digest", none).select(*columns)
+    split.mapInPandas(_running_digests, split.schema).write.parquet(f"{path}/split")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -63,6 +63,21 @@ def test_archive_returns_every_payload_once(spark, tmp_path, monkeypatch):
     assert [r.digest for r in rows[1:]] == [sha256(long.encode()[: 64 * (i + 1)]).hexdigest() for i in range(len(rows) - 1)]
 
 
+def test_only_chunks_of_payloads_are_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK", 64)
+    # Made-up pages; two have the same id but other contents, one of which a later page repeats.
+    pages = [(1, "u", "a" * 1000), (1, "v", "b" * 500), (2, "w", "b" * 500), (3, "x", "a" * 1000), (3, "x", "a" * 1000)]
+    moved, repartition = [], type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda self, *by: moved.append(self) or repartition(self, *by))
+    path = str(tmp_path / "archive")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    assert moved and all(r.n <= 64 for rows in moved for r in rows.select(F.length("data").alias("n")).collect())
+    found = warc.read_archive(spark, path).collect()
+    assert sorted(r.page_id for r in found) == [1, 2, 3] and all(r.intact for r in found)
+    held = {r.page_id: r.payload_digest for r in found}
+    assert all(held[r.refers_to] == r.payload_digest for r in found if r.refers_to is not None)
+
+
 def test_archive_of_nothing(spark, tmp_path):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert warc.read_archive(spark, str(tmp_path / "none")).collect() == []
