@@ -24,19 +24,42 @@ RUNS, RUN_ROWS = 8, 50_000  # a shard is written as so many runs at least, and n
 SAMPLE_ERROR = 1000  # quantile steps are right to one in so many rows
 
 
+def _is_text(docs: DataFrame, column: str) -> bool:
+    return dict(docs.dtypes)[column] == "string"
+
+
 def _ordinal(docs: DataFrame, column: str) -> Column:
-    """A number in the column's order: strings by their first six bytes, other types as doubles."""
-    if dict(docs.dtypes)[column] == "string":
-        first = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(first, 16, 10).cast("double")
-    return F.col(column).cast("double")
+    """What a column is ordered by: strings by their whole value, other types as doubles."""
+    return F.col(column) if _is_text(docs, column) else F.col(column).cast("double")
 
 
-def _steps(docs: DataFrame, columns: list[str], bits: int) -> list[list[float]]:
+def _text_steps(docs: DataFrame, column: str, bits: int) -> list[str]:
+    """Upper ends of all but the last step of a string column, by the running row count over its distinct values."""
+    shared_dir(docs.sparkSession)
+    values = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = values.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = ordered.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()  # one row per partition
+    total, offsets = 0, []
+    for p in parts:
+        offsets.append((p["part"], total))
+        total += p["n"]
+    if not total:
+        return []
+    before = F.broadcast(docs.sparkSession.createDataFrame(offsets, "part int, before long"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    step = lambda rows: F.floor(rows * (1 << bits) / total)
+    reached = ordered.join(before, "part").withColumn("upto", upto).select("value", step(F.col("upto") - F.col("n")).alias("first"), step(F.col("upto")).alias("end"))
+    ends = reached.where("end > first").orderBy("first").collect()  # at most a row per step
+    return [row["value"] for row in ends for _ in range(row["first"], row["end"])][:-1]
+
+
+def _steps(docs: DataFrame, columns: list[str], bits: int) -> list[list]:
     """Upper ends of all but the last step of each column; repeated where one value fills several steps."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = docs.agg(*(F.percentile_approx(_ordinal(docs, c), shares, SAMPLE_ERROR).alias(f"c{i}") for i, c in enumerate(columns))).first()
-    return [list(found[i] or []) for i in range(len(columns))]
+    numbers = [c for c in columns if not _is_text(docs, c)]
+    found = docs.agg(F.lit(0), *(F.percentile_approx(_ordinal(docs, c), shares, SAMPLE_ERROR) for c in numbers)).first() if numbers else [0]
+    ends = dict(zip(numbers, found[1:]))
+    return [_text_steps(docs, c, bits) if _is_text(docs, c) else list(ends[c] or []) for c in columns]
 
 
 def hilbert_index(coordinates: list[Column], bits: int) -> Column:
@@ -76,9 +99,9 @@ def _key(docs: DataFrame, columns: list[str], bits: int, id_col: str, text_col:
     """Sort key: curve index, then equal texts together, then the id."""
     steps = _steps(docs, columns, bits)
 
-    def step(column: str, ends: list[float]) -> Column:
-        value = F.coalesce(_ordinal(docs, column), F.lit(float("-inf")))
-        return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < value)) if ends else F.lit(0)
+    def step(column: str, ends: list) -> Column:
+        below = lambda end: F.coalesce(end < _ordinal(docs, column), F.lit(False))
+        return F.size(F.filter(F.array(*map(F.lit, ends)), below)) if ends else F.lit(0)
 
     index = hilbert_index([step(c, ends) for c, ends in zip(columns, steps)], bits)
     return F.struct(index.alias("h"), F.xxhash64(text_col).alias("t"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"))

@@ -37,6 +37,17 @@ def test_shards_hold_all_rows_in_equal_counts(spark, tmp_path, odd_docs):
     assert sharding.read_shards(spark, str(tmp_path / "odd")).count() == 10
 
 
+def test_strings_that_begin_alike_are_kept_apart(spark, tmp_path):
+    docs = spark.range(1003).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+        F.concat(F.lit("https://site"), (F.col("id") % 8).cast("string")).alias("source"), (F.col("id") * 37 % 1000).alias("n_chars"),
+    )
+    assert sharding._text_steps(docs, "source", 2) == ["https://site1", "https://site3", "https://site5"]
+    sharding.write_shards(docs, str(tmp_path / "shards"), columns=("source", "n_chars"))
+    held = sharding.read_shards(spark, str(tmp_path / "shards")).groupBy("shard").agg(F.count_distinct("source").alias("n")).collect()
+    assert len(held) == 16 and sum(r.n for r in held) / 16 < 4
+
+
 def test_sharding_nothing(tmp_path, no_docs):
     sharding.write_shards(no_docs, str(tmp_path / "none"))
 
