@@ -12,7 +12,6 @@ run again; one that was committed is skipped when it is sent again.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -21,11 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.bpe import load_vocabulary
-from ledgerlens.sources.storage import new_location
-
 GROUP = ("source", "lang", "tokenizer")
-TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 _COMMIT = "batch_id string, attempt string, committed_at timestamp"
 
 
@@ -92,11 +87,3 @@ def totals(spark: SparkSession, path: str) -> DataFrame:
         sums.join(first, "attempt", "left_semi").groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents <> 0 OR tokens <> 0")
     )
-
-
-def token_totals(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Counts all documents under two tokenizers, commits them as a batch of inserts and returns the totals."""
-    folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], new_location(spark, "token_totals")
-    vocabularies = {name: load_vocabulary(spark, os.path.join(folder, f"{name}.tiktoken")) for name in TOKENIZERS}
-    commit(path, "landed documents", changes(None, counted(spark.read.parquet(f"{root}/documents.parquet"), vocabularies)))
-    return totals(spark, path)
