@@ -8,7 +8,7 @@ expenditure, dividends paid and insurer EBIT first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
@@ -16,6 +16,8 @@ from ledgerlens.functions.arith import exact_sum
 from ledgerlens.functions.text import contains_any, normalise, strip
 from ledgerlens.functions.memo import per_application
 
+c = F.col
+
 
 def classify_sector(sector: Column, keywords=rules.SECTOR_KEYWORDS) -> Column:
     """Category of a normalised sector text; the first keyword group that hits wins."""
@@ -74,10 +76,19 @@ def text_rule_name(code: Column, description: Column, category: Column, text_rul
     """Account named by the first matching description rule, else null.
 
     ``description`` must already be normalised (see :func:`rule_description`).
-    The code prefix and the category are tested before the description.
     """
-    desc = description
     out = None
+    for name, cond in text_rule_conditions(code, description, category, text_rules):
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out
+
+
+def text_rule_conditions(code: Column, desc: Column, category: Column, text_rules=rules.TEXT_RULES) -> list[tuple[str, Column]]:
+    """Each description rule's account and whether its own conditions hold, whatever the other rules say.
+
+    The code prefix and the category are tested before the description.
+    """
+    out = []
     for name, prefix, insurer_only, required, forbidden in text_rules:
         cond = F.lit(True)
         if prefix is not None:
@@ -90,8 +101,7 @@ def text_rule_name(code: Column, description: Column, category: Column, text_rul
             text = hit if text is None else (text & hit)
         for word in forbidden:
             text = text & ~desc.contains(word)
-        cond = F.when(cond, F.coalesce(text, F.lit(False))).otherwise(F.lit(False))
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+        out.append((name, F.when(cond, F.coalesce(text, F.lit(False))).otherwise(F.lit(False))))
     return out
 
 
@@ -201,7 +211,7 @@ def company_account_sums(
     forces a shuffle of the facts. Equals :func:`account_pivot` over
     :func:`account_labels`.
     """
-    categories = tuple([c for c, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL])
+    categories = tuple([name for name, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL])
     # The description is cleaned once, in a column of its own; every rule of every category reads that.
     labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "VL_CONTA", normalise("DS_CONTA").alias("_desc")).join(
         chart_by_code(chart, tuple(categories)), "CD_CONTA", "left"
@@ -278,6 +288,56 @@ def pivot_changes(current: DataFrame, proposed: DataFrame, tolerance: float = 0.
     return both.filter(F.abs(F.col("VALOR_ATUAL") - F.col("VALOR_PROPOSTO")) > tolerance)
 
 
+def _usage(cases: DataFrame, named: DataFrame) -> DataFrame:
+    """How often each rule matches and decides.
+
+    ``cases`` has the numbers of all ``matched`` rules, first one first, a count
+    ``n`` and an ``example``; ``named`` has every rule's number and name.
+    """
+    pairs = cases.select("n", "example", c("matched")[0].alias("by"), F.explode("matched").alias("rule"))
+    lost = c("by") != c("rule")
+    met = pairs.groupBy("rule", "by").agg(F.sum("n").alias("n"), F.min("example").alias("example"))
+    rule = met.groupBy("rule").agg(
+        F.sum("n").alias("N_CASOS"),
+        F.sum(F.when(~lost, c("n")).otherwise(0)).alias("N_DECIDE"),
+        F.max(F.when(lost, F.struct("n", (-c("by")).alias("by")))).alias("_lost"),
+        F.min(F.when(lost, c("example"))).alias("EXEMPLO"),
+    )
+    winner = named.select((-c("rule")).alias("_by"), c("REGRA").alias("VENCIDA_POR"))
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("N_CASOS", "N_DECIDE")]
+    return named.join(rule, "rule", "left").join(winner, c("_lost")["by"] == c("_by"), "left").select("REGRA", *counts, "VENCIDA_POR", "EXEMPLO")
+
+
+def sector_keyword_usage(sectors: DataFrame, keywords=rules.SECTOR_KEYWORDS) -> DataFrame:
+    """How many companies' sector each keyword meets and decides."""
+    words = [word for _, group in keywords for word in group]
+    hits = F.array_compact(F.array(*[F.when(c("SETOR_ATIV").contains(word), F.lit(i)) for i, word in enumerate(words)]))
+    texts = sectors.groupBy("SETOR_ATIV").agg(F.count(F.lit(1)).alias("n"))
+    named = sectors.sparkSession.createDataFrame(list(enumerate(words)), "rule int, REGRA string")
+    return _usage(texts.select(hits.alias("matched"), "n", c("SETOR_ATIV").alias("example")), named)
+
+
+def account_rule_usage(facts_with_category: DataFrame, chart: DataFrame, text_rules=rules.TEXT_RULES) -> DataFrame:
+    """How many facts each description rule and chart entry meets and decides.
+
+    Facts are first reduced to distinct codes and descriptions per category, so
+    each description is cleaned and tested once.
+    """
+    key = ("CATEGORIA", "CD_CONTA")
+    entries = chart.select(*key).distinct()
+    number = F.row_number().over(Window.orderBy(*key)) + len(text_rules) - 1  # the chart has a few dozen rows
+    entries = entries.select(*key, number.alias("_entry"), F.concat_ws(" ", *key).alias("REGRA"))
+    texts = facts_with_category.groupBy(*key, "DS_CONTA").agg(F.count(F.lit(1)).alias("n")).withColumn("_desc", normalise("DS_CONTA"))
+    conditions = text_rule_conditions(c("CD_CONTA"), c("_desc"), c("CATEGORIA"), text_rules)
+    hits = [F.when(cond, F.lit(i)) for i, (_, cond) in enumerate(conditions)]
+    cases = texts.join(F.broadcast(entries.drop("REGRA")), list(key), "left").select(
+        F.array_compact(F.array(*hits, c("_entry"))).alias("matched"), "n", c("DS_CONTA").alias("example")
+    )
+    names = [(i, name) for i, (name, *_) in enumerate(text_rules)]
+    named = chart.sparkSession.createDataFrame(names, "rule int, REGRA string").union(entries.select("_entry", "REGRA"))
+    return _usage(cases, named)
+
+
 def unmapped_accounts(candidates: DataFrame) -> DataFrame:
     """Codes left unlabelled, per category, with fact and company counts."""
     return (

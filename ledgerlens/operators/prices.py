@@ -89,6 +89,53 @@ def yearly_prices(clean: DataFrame) -> DataFrame:
     )
 
 
+def missed_sessions(clean: DataFrame) -> DataFrame:
+    """Unbroken runs of trading sessions on which a ticker has no quote, from its first quote on.
+
+    A session is a day on which any ticker was quoted. Sessions are numbered
+    once, one row per day; a run is then the gap between two neighbouring
+    quotes of a ticker, so no missed day is ever listed on its own.
+    """
+    calendar = Window.orderBy("DATA")
+    sessions = clean.select("DATA").distinct().select(
+        "DATA", F.row_number().over(calendar).alias("_n"), F.lead("DATA").over(calendar).alias("_next"), F.lag("DATA").over(calendar).alias("_before")
+    )
+    last = sessions.agg(F.max(F.struct("_n", "DATA"))).scalar()
+    by_day = Window.partitionBy("TICKER").orderBy("DATA")
+    after = F.lead(F.struct("_n", "_before")).over(by_day)
+    quoted = clean.select("TICKER", "DATA").join(sessions, "DATA").select("TICKER", "_n", c("_next").alias("INICIO"), after.alias("_after"))
+    end = F.coalesce(c("_after")["_before"], last["DATA"])
+    missed = F.coalesce(c("_after")["_n"], last["_n"] + 1) - c("_n") - 1
+    return quoted.select("TICKER", "INICIO", end.alias("FIM"), missed.cast("long").alias("N_PREGOES")).filter(c("N_PREGOES") > 0)
+
+
+def price_risk(clean: DataFrame) -> DataFrame:
+    """Yearly volatility, market beta and deepest fall per ticker, from positive adjusted closes.
+
+    The market's return of a day is the mean over all tickers that have one.
+    Days are aggregated before they meet the returns again.
+    """
+    by_day = Window.partitionBy("TICKER").orderBy("DATA")
+    year = Window.partitionBy("TICKER", "ANO").orderBy("DATA")
+    a = c("FECHAMENTO_AJUSTADO")
+    daily = clean.filter(a > 0).select("TICKER", "DATA", F.year("DATA").alias("ANO"), (a / F.lag(a).over(by_day) - 1).alias("_r"), a.alias("_a"))
+    falls = daily.withColumn("_fall", c("_a") / F.max("_a").over(year) - 1)
+    market = daily.groupBy("DATA").agg(F.avg("_r").alias("_m"))
+    paired = F.when(c("_r").isNotNull(), c("_m"))
+    variance = F.var_samp(paired)
+    return (
+        falls.join(market, "DATA")
+        .groupBy("TICKER", "ANO")
+        .agg(
+            F.count("_r").alias("N_RETORNOS"),
+            (F.stddev_samp("_r") * F.sqrt(F.lit(252.0))).alias("VOLATILIDADE"),
+            F.when(variance != 0, F.covar_samp("_r", paired) / variance).alias("BETA"),
+            F.min("_fall").alias("QUEDA_MAXIMA"),
+        )
+        .filter(c("N_RETORNOS") >= 2)
+    )
+
+
 def latest_close(clean: DataFrame) -> DataFrame:
     """Latest clean close and its day per ticker."""
     return clean.groupBy("TICKER").agg(

@@ -289,3 +289,33 @@ def coverage_figures(history: DataFrame, clean: DataFrame) -> DataFrame:
         pct(with_price).alias("PCT_YEAR_PRICE"),
         pct(with_cap).alias("PCT_MARKET_CAP"),
     ).select("*", quote_rows.alias("QUOTE_ROWS"), quote_tickers.alias("QUOTE_TICKERS"))
+
+
+def run_metrics(valued: DataFrame, snapshot: DataFrame, quotes: DataFrame, audit: DataFrame, severities: DataFrame) -> DataFrame:
+    """The business figures of a run, one row each.
+
+    ``valued`` is the valued history, ``snapshot`` has one row per ticker with
+    its latest close and year-end price, ``quotes`` the requested quotes;
+    ``audit`` and ``severities`` are the one-row results of
+    :func:`panel_audit` and :func:`severity_summary`.
+    """
+    rows = F.count(F.lit(1))
+
+    def percent(n: Column, of: Column) -> Column:
+        return F.when(of > 0, round_half_even(F.lit(100.0) * n / of, 1)).otherwise(F.lit(0.0))
+
+    priced, current = F.count("PRECO_FIM_ANO"), F.count(F.coalesce("PRECO_ATUAL", "PRECO_FIM_ANO"))
+    tickers = F.count_distinct("TICKER")
+    figures = (
+        (valued, {"rows_generated": rows, "unique_tickers": tickers, "market_coverage_rows": priced, "market_coverage_pct": percent(priced, rows)}),
+        (snapshot, {"snapshot_tickers": rows, "snapshot_coverage_rows": current, "snapshot_coverage_pct": percent(current, rows)}),
+        (quotes, {"quote_rows": rows, "quote_tickers": tickers, "sessions_per_ticker": F.when(tickers > 0, F.floor(rows / tickers)).otherwise(0)}),
+        (audit, {"temporal_gaps": F.max("GAPS_COUNT"), "roe_outliers": F.max("ROE_OUTLIERS"), "zero_revenue_pct": F.max("ZERO_REVENUE_PCT")}),
+        (severities, {f"dq_{name.lower()}": F.max(f"N_{name}") for name in rules.SEVERITIES}),
+    )
+    out = None
+    for table, terms in figures:
+        one = table.agg(*[term.cast("double").alias(name) for name, term in terms.items()])
+        part = one.select(F.inline(F.array(*[F.struct(F.lit(name).alias("METRICA"), c(name).alias("VALOR")) for name in terms])))
+        out = part if out is None else out.union(part)
+    return out

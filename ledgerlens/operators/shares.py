@@ -15,13 +15,14 @@ _SOURCE_YEAR = r"capital_social_([0-9]{4})\.csv$"
 def typed_capital(capital: DataFrame, ids: tuple[str, ...], member: str = "source_file") -> DataFrame:
     """Share-capital rows of every type with typed version and counts.
 
-    The version and a non-null total must be numbers: the job fails otherwise.
+    The version and a non-empty total must be numbers: the job fails otherwise.
     Common and preferred counts are read leniently. The fiscal year comes from
     the file name in ``member``; rows of other files are left out.
     """
     version = parse_integer("Versao")
     total = parse_decimal("Quantidade_Total_Acoes")
-    valid = version.isNotNull() & (F.col("Quantidade_Total_Acoes").isNull() | total.isNotNull())
+    empty = F.coalesce(strip("Quantidade_Total_Acoes"), F.lit("")) == ""
+    valid = version.isNotNull() & (empty | total.isNotNull())
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{i}="), F.col(i).cast("string")) for i in ids])
     checked = F.when(valid, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("share filing with a non-numeric version or total: "), where))

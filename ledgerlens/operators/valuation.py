@@ -27,6 +27,26 @@ def class_prices(df: DataFrame, price: str, key=("CNPJ_CIA", "ANO")) -> DataFram
     return df.withColumn("CLASSE", share_class(c("TICKER"))).withColumns(_class_price_columns(price, tuple(key)))
 
 
+def with_class_counts(df: DataFrame) -> DataFrame:
+    """``df`` with null share counts by class where it has no such columns."""
+    return df.withColumns({name: F.lit(None).cast("double") for name in ("QTDE_ON", "QTDE_PN") if name not in df.columns})
+
+
+def market_cap_check(df: DataFrame, price: str = "PRECO_FIM_ANO") -> DataFrame:
+    """Consolidated market value next to price times total shares, and the classes left out for lack of a price."""
+    priced = class_prices(with_class_counts(df), price)
+    unpriced = [F.when((c(f"QTDE_{k}") > 0) & c(f"PRECO_{k}").isNull(), F.lit(k)) for k in ("ON", "PN")]
+    simple = F.when((c(price) > 0) & (c("QTDE_ACOES") > 0), c(price) * c("QTDE_ACOES"))
+    return priced.select(
+        "TICKER",
+        "ANO",
+        "CNPJ_CIA",
+        round_half_even(simple, 0).alias("VALOR_SIMPLES"),
+        round_half_even(market_cap(price), 0).alias("MARKET_CAP"),
+        F.array_compact(F.array(*unpriced)).alias("CLASSES_SEM_PRECO"),
+    )
+
+
 @per_application
 def _class_price_columns(price: str, key: tuple) -> dict[str, Column]:
     w = Window.partitionBy(*key)
@@ -80,9 +100,10 @@ def value_at(df: DataFrame, price: str, cap_name: str = "MARKET_CAP", key=("CNPJ
     """Add market value and the six multiples at ``price``, rounded.
 
     Market value to 0 decimals, earnings yield to 4, the other multiples to 2.
-    EV multiples use the market value before rounding.
+    EV multiples use the market value before rounding. Without share counts by
+    class, the total count at the ticker's own price is the market value.
     """
-    priced = class_prices(df, price, key).withColumn("_cap", market_cap(price))
+    priced = class_prices(with_class_counts(df), price, key).withColumn("_cap", market_cap(price))
     priced = priced.withColumns({**per_share_multiples(price), **ev_multiples("_cap")})
     return priced.withColumns(_valuation_rounding(cap_name)).drop("_cap", "CLASSE", "PRECO_ON", "PRECO_PN", "PRECO_UNIT")
 
@@ -168,6 +189,26 @@ def screen_backtest(history: DataFrame, clean: DataFrame, screen: Column) -> Dat
     )
 
 
+def sector_overview(company: DataFrame, valued: DataFrame) -> DataFrame:
+    """Yearly totals of the market, of each category and of each sector.
+
+    A company counts once: its value is the greatest among its tickers.
+    """
+    value = valued.groupBy("CNPJ_CIA", "ANO").agg(F.max("MARKET_CAP").alias("_value"))
+    rows = company.select("CNPJ_CIA", "ANO", "CATEGORIA", "SETOR_ATIV", "RECEITA_LIQUIDA", "LUCRO_FINAL").join(value, ["CNPJ_CIA", "ANO"], "left")
+    keys = ("ANO", "CATEGORIA", "SETOR_ATIV")
+    earned = F.when(c("RECEITA_LIQUIDA") > 0, c("RECEITA_LIQUIDA"))
+    profit = F.sum(F.when(c("_value").isNotNull(), c("LUCRO_FINAL")))
+    return rows.groupingSets([keys[:1], keys[:2], keys], *keys).agg(
+        F.count(F.lit(1)).alias("N_EMPRESAS"),
+        F.sum("RECEITA_LIQUIDA").alias("RECEITA"),
+        F.sum("LUCRO_FINAL").alias("LUCRO"),
+        F.sum("_value").alias("VALOR"),
+        F.when(profit > 0, F.sum("_value") / profit).alias("P_L"),
+        (F.sum(earned * earned) / (F.sum(earned) * F.sum(earned))).alias("CONCENTRACAO"),
+    )
+
+
 def latest_fiscal_year(history: DataFrame) -> DataFrame:
     """Greatest fiscal year per ticker and its year-end price."""
     return history.groupBy("TICKER").agg(

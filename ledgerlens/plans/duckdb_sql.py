@@ -756,16 +756,16 @@ SQL["flag_counts"] = _with(CHECKS_CTE, "SELECT FLAG, count(*) AS N FROM flag_row
 SQL["high_severity_tickers"] = _with(
     REPORT_CTE, "SELECT TICKER, FLAGS FROM report WHERE SEVERIDADE = 'HIGH' ORDER BY TICKER LIMIT 10"
 )
-SQL["panel_audit"] = _with(
-    HISTORY_CTE,
+_AUDIT = (
     """
 SELECT count(*) FILTER (WHERE j) AS GAPS_COUNT, count(DISTINCT CASE WHEN j THEN TICKER END) AS TICKERS_WITH_GAPS,
   count(*) FILTER (WHERE abs(ROE) > 5) AS ROE_OUTLIERS,
   CASE WHEN count(*) > 0 THEN """
     + _round("100.0 * count(*) FILTER (WHERE coalesce(RECEITA_LIQUIDA = 0, true)) / count(*)", 1)
     + """ ELSE 0.0 END AS ZERO_REVENUE_PCT
-FROM (SELECT *, ANO - lag(ANO) OVER (PARTITION BY TICKER ORDER BY ANO) > 1 AS j FROM priced)""",
+FROM (SELECT *, ANO - lag(ANO) OVER (PARTITION BY TICKER ORDER BY ANO) > 1 AS j FROM priced)"""
 )
+SQL["panel_audit"] = _with(HISTORY_CTE, _AUDIT)
 SQL["coverage_figures"] = _with(
     HISTORY_CTE,
     """
@@ -886,3 +886,143 @@ SELECT CNPJ_CIA, ANO, v.k AS CONTA, v.x AS VALOR_ATUAL, v.y AS VALOR_PROPOSTO FR
   FROM ({SQL["account_pivot"]}) o FULL JOIN ({_proposed_pivot()}) p USING (CNPJ_CIA, ANO))
 WHERE abs(v.x - v.y) > 0.01
 """
+
+# Every missed session of a ticker is listed, then neighbouring ones are joined.
+SQL["missed_sessions"] = _with(
+    QUOTES_CTE,
+    """
+, sessions AS (SELECT DATA, row_number() OVER (ORDER BY DATA) AS n FROM (SELECT DISTINCT DATA FROM clean)),
+missed AS (
+  SELECT t.TICKER, s.DATA, s.n - row_number() OVER (PARTITION BY t.TICKER ORDER BY s.n) AS run
+  FROM (SELECT TICKER, min(DATA) AS first FROM clean GROUP BY TICKER) t
+  JOIN sessions s ON s.DATA > t.first
+  ANTI JOIN clean q ON q.TICKER = t.TICKER AND q.DATA = s.DATA)
+SELECT TICKER, min(DATA) AS INICIO, max(DATA) AS FIM, count(*) AS N_PREGOES FROM missed GROUP BY TICKER, run""",
+)
+SQL["price_risk"] = _with(
+    QUOTES_CTE,
+    """
+, daily AS (
+  SELECT TICKER, DATA, year(DATA) AS ANO, FECHAMENTO_AJUSTADO AS a,
+    FECHAMENTO_AJUSTADO / lag(FECHAMENTO_AJUSTADO) OVER (PARTITION BY TICKER ORDER BY DATA) - 1 AS r
+  FROM clean WHERE FECHAMENTO_AJUSTADO > 0),
+paired AS (
+  SELECT *, avg(r) OVER (PARTITION BY DATA) AS m, a / max(a) OVER (PARTITION BY TICKER, ANO ORDER BY DATA) - 1 AS fall FROM daily)
+SELECT TICKER, CAST(ANO AS INTEGER) AS ANO, count(r) AS N_RETORNOS, stddev_samp(r) * sqrt(252) AS VOLATILIDADE,
+  CASE WHEN var_samp(m) FILTER (WHERE r IS NOT NULL) <> 0 THEN covar_samp(r, m) / var_samp(m) FILTER (WHERE r IS NOT NULL) END AS BETA,
+  min(fall) AS QUEDA_MAXIMA
+FROM paired GROUP BY TICKER, ANO HAVING count(r) >= 2""",
+)
+SQL["market_cap_check"] = _with(
+    HISTORY_CTE,
+    f"""
+SELECT TICKER, ANO, CNPJ_CIA,
+  CASE WHEN PRECO_FIM_ANO > 0 AND QTDE_ACOES > 0 THEN {_round('PRECO_FIM_ANO * QTDE_ACOES', 0)} END AS VALOR_SIMPLES, MARKET_CAP,
+  list_filter([CASE WHEN QTDE_ON > 0 AND PRECO_ON IS NULL THEN 'ON' END, CASE WHEN QTDE_PN > 0 AND PRECO_PN IS NULL THEN 'PN' END],
+    lambda x: x IS NOT NULL) AS CLASSES_SEM_PRECO
+FROM valued""",
+)
+SQL["requested_facts"] = _with(
+    WINNERS_CTE,
+    f"""
+SELECT * FROM facts WHERE ANO BETWEEN 2010 AND 2025 AND CNPJ_CIA <> ''
+  AND CNPJ_CIA IN (SELECT {_strip('CNPJ_CIA')} FROM ticker_map WHERE CNPJ_CIA IS NOT NULL)""",
+)
+# The facts as they stood before the later members are sought anew.
+SQL["history_refresh"] = _with(
+    TRENDS_CTE,
+    """
+, earlier AS (
+  SELECT * FROM (
+    SELECT t.*, row_number() OVER (PARTITION BY t.CNPJ_CIA, t.ANO, t.CD_CONTA
+      ORDER BY SCOPE ASC, METHOD_RANK ASC, VERSION DESC NULLS LAST, t.VL_CONTA DESC NULLS LAST, t.DS_CONTA ASC NULLS LAST, t.line_id ASC) AS rk
+    FROM typed t JOIN statement_lines l ON l.line_id = t.line_id JOIN statement_files f ON f.file_id = l.file_id
+    WHERE f.landed_at <= TIMESTAMP '2025-12-31') WHERE rk = 1),
+changed AS (
+  SELECT f.CNPJ_CIA, min(f.ANO) AS since FROM facts f
+  LEFT JOIN earlier e ON e.CNPJ_CIA = f.CNPJ_CIA AND e.ANO = f.ANO AND e.CD_CONTA = f.CD_CONTA
+  WHERE e.line_id IS NULL OR e.DOC_TYPE IS DISTINCT FROM f.DOC_TYPE OR e.DS_CONTA IS DISTINCT FROM f.DS_CONTA
+    OR e.VL_CONTA IS DISTINCT FROM f.VL_CONTA
+  GROUP BY f.CNPJ_CIA)
+SELECT t.CNPJ_CIA, t.ANO, ROE, F_SCORE, BENEISH_M, CRESC_RECEITA_YOY, CAGR_LUCRO_5A, EARNINGS_STABILITY,
+  coalesce(t.ANO >= c.since, false) AS RECALCULADO
+FROM trends t LEFT JOIN changed c ON c.CNPJ_CIA = t.CNPJ_CIA""",
+)
+SQL["sector_overview"] = _with(
+    HISTORY_CTE,
+    """
+, worth AS (SELECT CNPJ_CIA, ANO, max(MARKET_CAP) AS v FROM valued GROUP BY CNPJ_CIA, ANO),
+b AS (SELECT c.*, w.v FROM company c LEFT JOIN worth w ON w.CNPJ_CIA = c.CNPJ_CIA AND w.ANO = c.ANO)
+SELECT ANO, CATEGORIA, SETOR_ATIV, count(*) AS N_EMPRESAS, sum(RECEITA_LIQUIDA) AS RECEITA, sum(LUCRO_FINAL) AS LUCRO, sum(v) AS VALOR,
+  CASE WHEN sum(LUCRO_FINAL) FILTER (WHERE v IS NOT NULL) > 0 THEN sum(v) / sum(LUCRO_FINAL) FILTER (WHERE v IS NOT NULL) END AS P_L,
+  sum(RECEITA_LIQUIDA ** 2) FILTER (WHERE RECEITA_LIQUIDA > 0) / sum(RECEITA_LIQUIDA) FILTER (WHERE RECEITA_LIQUIDA > 0) ** 2 AS CONCENTRACAO
+FROM b GROUP BY GROUPING SETS ((ANO), (ANO, CATEGORIA), (ANO, CATEGORIA, SETOR_ATIV))""",
+)
+SQL["run_metrics"] = _with(
+    REPORT_CTE,
+    f"""
+, figures AS (
+  SELECT count(*) AS rows_generated, count(DISTINCT TICKER) AS unique_tickers, count(PRECO_FIM_ANO) AS market_coverage_rows FROM priced),
+snapshot AS (
+  SELECT count(*) AS n, count(coalesce(q.d, CASE WHEN p.price IS NOT NULL THEN DATE '2000-01-01' END)) AS covered
+  FROM (SELECT TICKER, max_by(struct_pack(x := PRECO_FIM_ANO), ANO).x AS price FROM priced GROUP BY TICKER) p
+  LEFT JOIN (SELECT TICKER, max(DATA) AS d FROM clean GROUP BY TICKER) q ON q.TICKER = p.TICKER),
+quotes AS (SELECT count(*) AS n, count(DISTINCT TICKER) AS t FROM clean WHERE TICKER IN (SELECT TICKER FROM tickers)),
+audit AS ({_AUDIT}),
+levels AS (SELECT SEVERIDADE AS s, count(*) AS n FROM report GROUP BY SEVERIDADE)
+SELECT METRICA, CAST(VALOR AS DOUBLE) AS VALOR FROM (
+  SELECT 'rows_generated' AS METRICA, rows_generated::DOUBLE AS VALOR FROM figures UNION ALL
+  SELECT 'unique_tickers', unique_tickers FROM figures UNION ALL
+  SELECT 'market_coverage_rows', market_coverage_rows FROM figures UNION ALL
+  SELECT 'market_coverage_pct', coalesce({_round('100.0 * market_coverage_rows / nullif(rows_generated, 0)', 1)}, 0) FROM figures UNION ALL
+  SELECT 'snapshot_tickers', n FROM snapshot UNION ALL
+  SELECT 'snapshot_coverage_rows', covered FROM snapshot UNION ALL
+  SELECT 'snapshot_coverage_pct', coalesce({_round('100.0 * covered / nullif(n, 0)', 1)}, 0) FROM snapshot UNION ALL
+  SELECT 'quote_rows', n FROM quotes UNION ALL
+  SELECT 'quote_tickers', t FROM quotes UNION ALL
+  SELECT 'sessions_per_ticker', coalesce(n // nullif(t, 0), 0) FROM quotes UNION ALL
+  SELECT 'temporal_gaps', GAPS_COUNT FROM audit UNION ALL
+  SELECT 'roe_outliers', ROE_OUTLIERS FROM audit UNION ALL
+  SELECT 'zero_revenue_pct', ZERO_REVENUE_PCT FROM audit UNION ALL
+  SELECT 'dq_' || lower(k), coalesce((SELECT n FROM levels WHERE s = k), 0) FROM (VALUES ('OK'), ('LOW'), ('MEDIUM'), ('HIGH')) v(k))""",
+)
+_RULES = (
+    "starts_with(CD_CONTA, '6.01') AND (d LIKE '%DEPRECIA%' OR d LIKE '%AMORTIZA%') AND d NOT LIKE '%AJUSTE%' AND d NOT LIKE '%JUROS%'",
+    "starts_with(CD_CONTA, '6.02') AND (d LIKE '%AQUISIC%' OR d LIKE '%ADIC%' OR d LIKE '%COMPRA%') AND (d LIKE '%IMOBILIZADO%' OR d LIKE '%INTANGIVEL%')",
+    "starts_with(CD_CONTA, '6.03') AND (d LIKE '%DIVIDENDO%' OR d LIKE '%JCP%' OR d LIKE '%JURO SOBRE CAPITAL%' "
+    "OR d LIKE '%JUROS SOBRE CAPITAL%' OR d LIKE '%JURO S CAPITAL%' OR d LIKE '%JUROS S CAPITAL%')",
+    "CATEGORIA = 'SEGURADORA' AND (d LIKE '%RESULTADO ANTES DO RESULTADO FINANCEIRO%' OR d LIKE '%RESULTADO ANTES DAS RECEITAS%')",
+)
+SQL["rule_usage"] = _with(
+    LABELS_CTE,
+    f"""
+, words AS (
+  SELECT 'SETOR' AS TIPO, i AS rule, w AS REGRA FROM (
+    SELECT unnest(['BANCO', 'ARRENDAMENTO', 'FACTORING', 'CREDITO', 'SECURITIZACAO', 'SEGURO', 'SEGURADORA', 'PREVIDENCIA', 'CAPITALIZACAO']) AS w,
+      unnest(range(9)) AS i)),
+entries AS (
+  SELECT 'CONTA' AS TIPO, 3 + row_number() OVER (ORDER BY CATEGORIA, CD_CONTA) AS rule, CATEGORIA || ' ' || CD_CONTA AS REGRA, CATEGORIA, CD_CONTA
+  FROM (SELECT DISTINCT CATEGORIA, CD_CONTA FROM account_chart)),
+named AS (
+  SELECT * FROM words UNION ALL SELECT TIPO, rule, REGRA FROM entries UNION ALL
+  SELECT 'CONTA', i, r FROM (SELECT unnest(['DEPREC_AMORT', 'CAPEX_VAL', 'DIVIDENDOS_PAGOS', 'EBIT']) AS r, unnest(range(4)) AS i)),
+described AS (SELECT row_number() OVER () AS id, *, {_norm('DS_CONTA')} AS d FROM facts_cat),
+met AS (
+  SELECT 'SETOR' AS TIPO, hash(s.CNPJ_CIA) AS id, w.rule, s.SETOR_ATIV AS example
+  FROM sectors s JOIN words w ON contains(s.SETOR_ATIV, w.REGRA) UNION ALL
+  """
+    + " UNION ALL ".join(f"SELECT 'CONTA', id, {i}, DS_CONTA FROM described WHERE {cond}" for i, cond in enumerate(_RULES))
+    + """ UNION ALL
+  SELECT 'CONTA', id, rule, DS_CONTA FROM described JOIN entries USING (CATEGORIA, CD_CONTA)),
+decided AS (SELECT *, min(rule) OVER (PARTITION BY TIPO, id) AS winner FROM met),
+lost AS (
+  SELECT TIPO, rule, winner, row_number() OVER (PARTITION BY TIPO, rule ORDER BY count(*) DESC, winner) AS place
+  FROM decided WHERE winner <> rule GROUP BY TIPO, rule, winner),
+counted AS (
+  SELECT TIPO, rule, count(*) AS n, count(*) FILTER (WHERE winner = rule) AS own, min(example) FILTER (WHERE winner <> rule) AS example
+  FROM decided GROUP BY TIPO, rule)
+SELECT k.TIPO, k.REGRA, coalesce(c.n, 0) AS N_CASOS, coalesce(c.own, 0) AS N_DECIDE, w.REGRA AS VENCIDA_POR, c.example AS EXEMPLO
+FROM named k LEFT JOIN counted c ON c.TIPO = k.TIPO AND c.rule = k.rule
+LEFT JOIN lost l ON l.TIPO = k.TIPO AND l.rule = k.rule AND l.place = 1
+LEFT JOIN named w ON w.TIPO = k.TIPO AND w.rule = l.winner""",
+)

@@ -213,3 +213,10 @@ def rolling_factors(spark: SparkSession, root: str) -> DataFrame:
 def indicator_history(spark: SparkSession, root: str) -> DataFrame:
     """The 73-column ticker-by-year history, written once as Parquet."""
     return materialise(Workspace(spark, root).history, "indicator_history", partition_by=("ANO",))
+
+
+def rule_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each sector keyword, description rule and chart entry matches and decides."""
+    w = Workspace(spark, root)
+    sectors = accounts.sector_keyword_usage(w.sectors).select(F.lit("SETOR").alias("TIPO"), "*")
+    return sectors.union(accounts.account_rule_usage(w.facts_with_category, w.chart).select(F.lit("CONTA").alias("TIPO"), "*"))

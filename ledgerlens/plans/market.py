@@ -180,3 +180,24 @@ def daily_multiples(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     known = valuation.known_fundamentals(w.history, filings.publication_times(w.dated_lines))
     return valuation.daily_multiples(w.clean_quotes, known)
+
+
+def missed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading sessions that each ticker missed."""
+    return prices.missed_sessions(Workspace(spark, root, persist=("clean_quotes",)).clean_quotes)
+
+
+def price_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, market beta and deepest fall per ticker and year."""
+    return prices.price_risk(Workspace(spark, root, persist=("clean_quotes",)).clean_quotes)
+
+
+def market_cap_check(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated market value against price times total shares."""
+    return valuation.market_cap_check(Workspace(spark, root).priced_history.select(*FUNDAMENTALS_COLUMNS))
+
+
+def sector_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly totals, price-to-earnings and revenue concentration of the market, each category and each sector."""
+    w = Workspace(spark, root, persist=("facts",))
+    return valuation.sector_overview(w.company, w.valued_history)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import quality
+from ledgerlens.operators import prices, quality, valuation
 from ledgerlens.plans.workspace import Workspace
-from ledgerlens.sources.storage import materialise, new_location
+from ledgerlens.sources.storage import materialise, new_location, shared_dir
 
 
 def _ticker_checks(w: Workspace) -> DataFrame:
@@ -90,3 +90,20 @@ def coverage_figures(spark: SparkSession, root: str) -> DataFrame:
     """History and quote-store coverage in one row."""
     w = Workspace(spark, root)
     return quality.coverage_figures(w.valued_history, w.clean_quotes)
+
+
+def run_metrics(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """The business figures of a whole run, also added with its time to the log of all runs."""
+    w = Workspace(spark, root, persist=("clean_quotes", "priced_history"))
+    snapshot = valuation.latest_fiscal_year(w.priced_history).join(prices.latest_close(w.clean_quotes), "TICKER", "left")
+    figures = quality.run_metrics(
+        w.valued_history,
+        snapshot,
+        prices.requested_quotes(w.tickers, w.clean_quotes),
+        quality.panel_audit(w.priced_history),
+        quality.severity_summary(build_report(w)),
+    )
+    done = materialise(figures, "run_metrics")
+    log_path = log_path or f"{shared_dir(spark)}/ledgerlens/run_metrics_log"
+    done.withColumn("EXECUTADO_EM", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_path)
+    return done

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import strip
 from ledgerlens.operators import filings, shares
 from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources import schemas
@@ -113,6 +114,21 @@ def statement_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def requested_facts(spark: SparkSession, root: str, first_year: int = 2010, end_year: int = 2026) -> DataFrame:
+    """Facts of the ticker map's companies for the fiscal years from ``first_year`` up to, not including, ``end_year``.
+
+    Members of other years and lines of other companies are left out before
+    competing lines are compared.
+    """
+    landed = Landed(spark, root)
+    company = strip("CNPJ_CIA")
+    wanted = landed.ticker_map.select(company.alias("CNPJ_CIA")).filter(F.col("CNPJ_CIA") != "").distinct()
+    years = filings.file_provenance(landed.statement_files).filter((F.col("ANO") >= first_year) & (F.col("ANO") < end_year))
+    files = landed.statement_files.join(years.select("file_id"), "file_id", "left_semi")
+    lines = landed.statement_lines.join(wanted.withColumnRenamed("CNPJ_CIA", "_wanted"), company == F.col("_wanted"), "left_semi")
+    return filings.account_facts(lines, files)
+
+
 def refresh_facts(
     lines: DataFrame,
     files: DataFrame,

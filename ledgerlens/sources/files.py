@@ -21,13 +21,18 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
-    cols = [c.split(" ")[0] for c in schemas.COMPANY_REGISTRY.split(", ")]
+    return _named(df, schemas.COMPANY_REGISTRY)
+
+
+def _named(df: DataFrame, schema: str) -> DataFrame:
+    """The text columns of ``schema`` by name; absent ones are null."""
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return df.select(*[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in cols])
 
 
 def read_ticker_map_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ticker map: UTF-8, ';'-separated, with header; blank lines are skipped."""
-    df = spark.read.option("sep", ";").option("header", True).schema(schemas.TICKER_MAP).csv(path)
+    """The ticker map: UTF-8, ';'-separated, bound by its header in any order; blank lines are skipped."""
+    df = _named(spark.read.option("sep", ";").option("header", True).csv(path), schemas.TICKER_MAP)
     return df.filter(F.coalesce(F.col("CNPJ_CIA"), F.col("TICKER"), F.col("RAZAO_CVM")).isNotNull())
 
 
@@ -48,14 +53,14 @@ def wide_quotes_to_rows(wide: DataFrame, suffix: str = ".SA") -> DataFrame:
     Besides ``DATA`` and ``fetched_at`` the frame has one struct column per
     ticker, named by it, with the fields of ``QUOTE_FIELDS``; other columns are
     ignored. Each ticker and row with any field present gives one row; NaN
-    counts as missing and becomes null.
+    counts as missing and becomes null. A frame without tickers gives no rows.
     """
     groups = [
         f.name for f in wide.schema if isinstance(f.dataType, StructType) and set(QUOTE_FIELDS) <= set(f.dataType.names)
     ]
-    if not groups:
-        raise ValueError("the quote frame has no column group with the fields " + ", ".join(QUOTE_FIELDS))
     quoted = [F.struct(F.lit(name + suffix).alias("SYMBOL"), F.col(f"`{name}`").alias("_q")) for name in groups]
+    if not groups:
+        quoted = [F.lit(None).cast(f"struct<SYMBOL:string,_q:struct<{','.join(f'{field}:double' for field in QUOTE_FIELDS)}>>")]
     rows = wide.select("DATA", "fetched_at", F.inline(F.array(*quoted)))
     values = {new: F.when(~F.isnan(F.col("_q")[old]), F.col("_q")[old]) for old, new in QUOTE_FIELDS.items()}
     return (

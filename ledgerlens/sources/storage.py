@@ -45,7 +45,13 @@ def write_parquet(
     partition_by: tuple[str, ...] = (),
     dynamic: bool = False,
 ) -> None:
-    """Write ``df`` as zstd Parquet; with ``dynamic`` only the partitions present are replaced."""
+    """Write ``df`` as zstd Parquet; with ``dynamic`` only the partitions present are replaced.
+
+    Rows of a partition are brought together first, so that it gets a few files
+    and not one from every task; adaptive execution splits large partitions.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -53,7 +53,8 @@ class Landed:
 
     @property
     def wide_quotes(self) -> DataFrame:
-        return self.table("wide_quotes")
+        """The files' columns together: each file may hold tickers of its own."""
+        return self.spark.read.option("mergeSchema", True).parquet(f"{self.root.rstrip('/')}/wide_quotes.parquet")
 
     @property
     def capital_filings(self) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import fundamentals, market, quality, statements
+from ledgerlens.plans import fundamentals, market, quality, refresh, statements
 from ledgerlens.plans.duckdb_sql import SQL
 from tests.compare import diff_rows, duckdb_over
 
@@ -78,6 +78,14 @@ JOBS = {
     "screen_backtest": market.screen_backtest,
     "quality_by_year": quality.quality_by_year,
     "rule_change_impact": fundamentals.rule_change_impact,
+    "rule_usage": fundamentals.rule_usage,
+    "history_refresh": refresh.history_refresh,
+    "requested_facts": statements.requested_facts,
+    "missed_sessions": market.missed_sessions,
+    "price_risk": market.price_risk,
+    "market_cap_check": market.market_cap_check,
+    "sector_overview": market.sector_overview,
+    "run_metrics": quality.run_metrics,
 }
 
 
