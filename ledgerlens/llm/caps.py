@@ -93,7 +93,9 @@ def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, units = [], []
         for vector in batch["vector"]:
             values = np.asarray([] if vector is None else vector, np.float64) + 0.0
-            linkable = len(values) > 1 and bool(np.isfinite(values).all() and values.any())
+            linkable = bool(np.isfinite(values).all() and values.any())
+            if len(values) == 1:
+                values = np.sign(values)  # all others of its sign point the same way
             keys.append(xxh3_128_digest(values) if linkable else None)
             scaled = values / np.abs(values).max() if linkable else values
             units.append((scaled / np.linalg.norm(scaled)).tobytes() if linkable else None)

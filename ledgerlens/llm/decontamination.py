@@ -59,6 +59,11 @@ class Benchmark:
     def __init__(self, items: list[tuple[int | None, str]]):
         self.numbers: dict[str, int] = {}
         words = [(item_id, _words(text.lower())) for item_id, text in items]
+        # An item shorter than a shingle is one shingle of its own length: similar only where all its words stand.
+        self.short: dict[int, dict[tuple, list]] = {}
+        for item_id, own in words:
+            if 0 < len(own) < SHINGLE:
+                self.short.setdefault(len(own), {}).setdefault(tuple(own), []).append(item_id)
         words = [(item_id, w) for item_id, w in words if len(w) >= SHINGLE]
         self.ids = [item_id for item_id, _ in words]
         coded = [np.array([self.numbers.setdefault(x, len(self.numbers) + 1) for x in w], np.int64) for _, w in words]
@@ -95,14 +100,25 @@ class Benchmark:
 
     def leaks(self, text: str | None) -> list[tuple]:
         """(item, similarity, first word, end word) of the most similar window for each item found in a text."""
-        words = _words(text.lower()) if text and self.ids else []
-        if len(words) < SHINGLE:
-            return []
+        words = _words(text.lower()) if text else []
+        found = self._short_leaks(words)
+        if len(words) < SHINGLE or not self.ids:
+            return found
         best: dict[int, tuple] = {}
         overlap = int(self.sizes.max())
         for lo in range(0, len(words), _BLOCK):
             self._search(words[max(lo - overlap, 0) : lo + _BLOCK], max(lo - overlap, 0), len(words), best)
-        return [(self.ids[i], s, start, end) for i, (s, start, end) in sorted(best.items())]
+        return found + [(self.ids[i], s, start, end) for i, (s, start, end) in sorted(best.items())]
+
+    def _short_leaks(self, words: list[str]) -> list[tuple]:
+        found = []
+        for size, items in self.short.items():
+            first: dict[tuple, int] = {}
+            for start, own in enumerate(zip(*(words[j:] for j in range(size)))):
+                if own in items:
+                    first.setdefault(own, start)
+            found += [(item_id, 1.0, start, start + size) for own, start in first.items() for item_id in items[own]]
+        return found
 
     def _search(self, words: list[str], offset: int, total: int, best: dict[int, tuple]) -> None:
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
@@ -173,9 +189,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Colu
     """Column with the benchmark items that each text holds.
 
     An array of (item_id, similarity, start, end), the window in words; empty where
-    there is none. Null and empty texts hold nothing. Items that are null or have
-    under five words are too short to tell and never found; repeated items are
-    each found. Texts are searched whole.
+    there is none. Null and empty texts hold nothing. Items under five words are
+    found where all their words stand together; items without words never are.
+    Repeated items are each found. Texts are searched whole.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
     return F.concat(F.array().cast(_LEAK), *(_held(text_col, broadcast(Benchmark(items))) for items in _blocks(benchmark)))

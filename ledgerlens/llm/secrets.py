@@ -57,9 +57,21 @@ def _texts(nodes, most: int = 64) -> set[str]:
         elif op in (ops.MAX_REPEAT, ops.MIN_REPEAT, ops.POSSESSIVE_REPEAT):
             low, high, inner = value
             part = _texts(inner, most) if low or high == 1 else {_GAP}
-            part = {text * min(low, 8) + (_GAP if high > low else "") for text in part} if high > 1 else part | ({""} if not low else set())
+            if high > 1:
+                # Each repetition may take another alternative; what follows the eighth can be anything.
+                part = _chained([part] * min(low, 8) + [{_GAP}] * (high > min(low, 8)), most)
+            elif not low:
+                part = part | {""}
         else:
             part = {_GAP}
+        found = _chained([found, part], most)
+    return found
+
+
+def _chained(parts: list[set[str]], most: int) -> set[str]:
+    """All ways to take one text of each part in turn; a gap if there are too many."""
+    found = {""}
+    for part in parts:
         found = {a + b for a, b in product(found, part)}
         if len(found) > most:
             found = {_GAP}

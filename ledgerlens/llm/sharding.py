@@ -16,6 +16,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources.storage import new_location, shared_dir
 
@@ -133,14 +134,14 @@ def _run_starts(keys: DataFrame, shards: int) -> tuple[int, list]:
 
 def write_shards(
     docs: DataFrame, path: str, shards: int = 16, columns: tuple[str, ...] = ("lang", "source", "n_chars"), id_col: str = "doc_id", text_col: str = "text", bits: int = BITS
-) -> None:
+) -> StructType:
     """Writes ``docs`` as ``shards`` folders of Parquet files whose row counts differ by one at most.
 
     Adds ``shard`` (0 to ``shards`` - 1, the folder) and ``slot``, the row's gapless
     position in its shard along the curve. Nulls come first in their column. Rows
     that repeat an id and text share a run, so counts may then differ by their
     number. An empty table writes no shard. Columns of ``docs`` that are already
-    named ``shard`` or ``slot`` are replaced.
+    named ``shard`` or ``slot`` are replaced. Returns the stored columns.
     """
     keyed = docs.withColumn("_key", _key(docs, list(columns), bits, id_col, text_col))
     each, starts = _run_starts(keyed.select(F.col("_key").alias("key")), shards)
@@ -152,12 +153,18 @@ def write_shards(
         run = F.aggregate(halvings, F.lit(0), lambda at, step: F.when(F.get(literal, at + step - 1) <= F.col("_key"), at + step).otherwise(at))
     placed = keyed.withColumn("_run", run)
     in_run = placed.repartition("_run").withColumn("slot", F.row_number().over(Window.partitionBy("_run").orderBy("_key")) - 1)
-    in_run.withColumn("shard", F.floor(F.col("_run") / each).cast("int")).drop("_key").write.partitionBy("shard").parquet(path)
+    stored = in_run.withColumn("shard", F.floor(F.col("_run") / each).cast("int")).drop("_key")
+    stored.write.partitionBy("shard").parquet(path)
+    return stored.schema
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of written shards, with ``slot`` counted through each shard."""
-    rows = spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of written shards, with ``slot`` counted through each shard.
+
+    The ``schema`` that ``write_shards`` returned is needed where no shard may
+    have been written.
+    """
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     sizes = rows.groupBy("shard", "_run").count()  # a row per run
     before = sizes.withColumn("_before", F.coalesce(F.sum("count").over(Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return rows.join(F.broadcast(before.drop("count")), ["shard", "_run"]).withColumn("slot", F.col("slot") + F.col("_before")).drop("_run", "_before")
@@ -166,9 +173,9 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as 16 shards of equal row counts and reads their layout back."""
     path = new_location(spark, "shards")
-    write_shards(spark.read.parquet(f"{root}/documents.parquet"), path)
+    schema = write_shards(spark.read.parquet(f"{root}/documents.parquet"), path)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return read_shards(spark, path).select(
+    return read_shards(spark, path, schema).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -52,7 +52,7 @@ def fingerprint(text: bytes | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row."""
+    """``doc_id``, ``fingerprint`` and ``text_hash`` of every row."""
 
     @F.pandas_udf("long")
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
             yield pd.Series([fingerprint(t, words) for t in batch], dtype="int64")
 
     return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint")
+        F.col(id_col).cast("long").alias("doc_id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"), F.xxhash64(text_col).alias("text_hash")
     )
 
 
@@ -131,13 +131,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``fingerprint`` (long), ``component_id`` and ``text_hash`` of every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the row's own
     included. Null and empty texts and texts of white space have fingerprint 0
     and are linked with each other like any texts. Rows that repeat an id are
     returned as often as they occur; a row without an id gets no component of
-    its own but that of its fingerprint. Other columns are ignored.
+    its own but that of its fingerprint. ``text_hash``, the text's ``xxhash64``,
+    tells rows with the same id apart. Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, words, id_col, text_col).checkpoint()
@@ -146,10 +147,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col:
     classes = firsts.join(linked, F.col("doc_id") == F.col("id"), "left").select(
         "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group every document with its near copies: three-word shingles, at most two differing bits."""
     groups = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), words=3, max_bits=2)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -41,10 +41,11 @@ def _features(word: str) -> list[int]:
 def _number(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features per distinct word, every text's word numbers with padding after each text, and where texts begin.
 
-    Word 0 is the padding.
+    Word 0 is the padding. It is as long as the widest filter, so that only
+    its last ``_PAD`` positions reach into the next text; they are left out.
     """
     numbers: dict[str, int] = {"": 0}
-    ids = [[numbers.setdefault(word, len(numbers)) for word in words] + [0] * _PAD for words in texts]
+    ids = [[numbers.setdefault(word, len(numbers)) for word in words] + [0] * (_PAD + 1) for words in texts]
     features = np.array([_features(word) for word in numbers], np.int64)
     return features, np.fromiter((i for row in ids for i in row), np.int64), np.cumsum([0, *map(len, ids)])
 
@@ -79,17 +80,19 @@ class Classifier:
 
     def scores(self, texts: list[list[str]]) -> np.ndarray:
         """Score between 0 and 1 of each text, given as its words."""
-        owner, pieces = [], []
+        owner, pieces, positions = [], [], []
         for i, words in enumerate(texts):
             for lo in range(0, max(len(words), 1), _WORDS):  # a very long text is scored in overlapping pieces
                 owner.append(i)
                 pieces.append(words[lo : lo + _WORDS + _PAD])
+                positions.append(_WORDS if lo + _WORDS < len(words) else len(pieces[-1]) + 1)
         pooled = np.full((len(texts), len(self.output)), -np.inf, np.float32)
         features, ids, starts = _number(pieces)
         vectors = self.embedding[features].sum(1)
         vectors[0] = 0
         ids = np.concatenate([ids, np.zeros(_PAD, np.int64)])
-        best = [np.maximum.reduceat(self._responses(vectors, ids, w), starts[:-1]) for w in WIDTHS]
+        spans = np.stack([starts[:-1], starts[:-1] + positions], 1).reshape(-1)
+        best = [np.maximum.reduceat(self._responses(vectors, ids, w), spans)[::2] for w in WIDTHS]
         np.maximum.at(pooled, owner, np.concatenate(best, axis=1))
         return 1 / (1 + np.exp(-(pooled @ self.output + self.bias).astype(np.float64)))
 
@@ -115,7 +118,7 @@ class Classifier:
                 peaks, where = [], []
                 for w in WIDTHS:
                     responses = self._responses(vectors, local, w)
-                    at = np.stack([lo + responses[lo:hi].argmax(0) for lo, hi in zip(ends, ends[1:])])
+                    at = np.stack([lo + responses[lo : hi - _PAD].argmax(0) for lo, hi in zip(ends, ends[1:])])
                     where.append(at)
                     peaks.append(responses[at, np.arange(FILTERS)])
                 peak = np.concatenate(peaks, axis=1)
