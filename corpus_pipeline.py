@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id stay."""
-    copies = simhash.near_duplicates(docs, words=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group; rows without an id stay.
+
+    Rows are told apart by id and text, so a text isn't lost to another one that has its id.
+    """
+    copies = simhash.near_duplicates(docs, words=3, max_bits=2).where("doc_id <> component_id").select("doc_id", "text_hash")
+    return docs.withColumn("text_hash", F.xxhash64("text")).join(copies, ["doc_id", "text_hash"], "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
