@@ -7,6 +7,8 @@ projection; no per-ticker Python runs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,35 @@ def missing_years(history: DataFrame, key: tuple[str, ...] = ("TICKER",)) -> Dat
     )
 
 
+def year_stats(history: DataFrame, key: tuple[str, ...] = ("TICKER",)) -> DataFrame:
+    """:func:`history_stats` and :func:`missing_years` from one aggregation."""
+    priced = c("PRECO_FIM_ANO").isNotNull()
+    found = history.groupBy(*key).agg(
+        F.array_sort(F.collect_set("ANO")).alias("_years"),
+        F.max(F.when(priced, c("ANO"))).alias("ULTIMO_ANO_YAHOO"),
+        F.count_if(priced).cast("int").alias("ANOS_COM_PRECO_YAHOO"),
+    )
+    first, last = F.array_min("_years"), F.array_max("_years")
+    return found.select(
+        *key,
+        first.alias("PRIMEIRO_ANO"),
+        last.alias("ULTIMO_ANO_CVM"),
+        F.size("_years").alias("ANOS_CVM_TOTAL"),
+        "ULTIMO_ANO_YAHOO",
+        "ANOS_COM_PRECO_YAHOO",
+        F.array_except(F.sequence(first, last), c("_years")).alias("ANOS_FALTANTES"),
+    )
+
+
+@dataclass(frozen=True)
+class Limits:
+    """From how many years on a ticker's prices are stale, its filings end, and its history is no longer new."""
+
+    stale: int = 2
+    delisted: int = 2
+    established: int = 3
+
+
 # Quality flags with their severities, in reporting order.
 FLAGS = (
     ("NO_YAHOO_HISTORY", "HIGH"),
@@ -53,7 +84,7 @@ FLAGS = (
 )
 
 
-def _flag_terms() -> list[tuple[str, str, Column, Column]]:
+def _flag_terms(limits: Limits) -> list[tuple[str, str, Column, Column]]:
     """(flag, severity, condition, detail) per rule over stats + missing years."""
     current_year = c("_current_year")
     never_priced = c("ANOS_COM_PRECO_YAHOO") == 0
@@ -70,7 +101,7 @@ def _flag_terms() -> list[tuple[str, str, Column, Column]]:
         (
             "YAHOO_STALE",
             "MEDIUM",
-            F.coalesce(gap > 1, F.lit(False)),
+            F.coalesce(gap >= limits.stale, F.lit(False)),
             F.format_string(
                 "last filing year %d but last priced year %d (%d years apart)",
                 c("ULTIMO_ANO_CVM"),
@@ -81,7 +112,7 @@ def _flag_terms() -> list[tuple[str, str, Column, Column]]:
         (
             "LIKELY_DELISTED",
             "HIGH",
-            lag >= 2,
+            lag >= limits.delisted,
             F.format_string("last filing year %d is %d years before %d", c("ULTIMO_ANO_CVM"), lag, current_year),
         ),
         (
@@ -103,14 +134,14 @@ def _flag_terms() -> list[tuple[str, str, Column, Column]]:
         (
             "RECENT_LISTING",
             "LOW",
-            c("ANOS_CVM_TOTAL") < 3,
+            c("ANOS_CVM_TOTAL") < limits.established,
             F.format_string("only %d filing years", c("ANOS_CVM_TOTAL")),
         ),
     ]
 
 
 @per_application
-def _flag_array() -> Column:
+def _flag_array(limits: Limits) -> Column:
     """Raised flags as an ordered array of (flag, severity, rank, detail) structs."""
     rank = {s: i for i, s in enumerate(rules.SEVERITIES)}
     items = [
@@ -123,7 +154,7 @@ def _flag_array() -> Column:
                 detail.alias("DETAIL"),
             ),
         )
-        for flag, sev, cond, detail in _flag_terms()
+        for flag, sev, cond, detail in _flag_terms(limits)
     ]
     return F.array_compact(F.array(*items))
 
@@ -132,12 +163,12 @@ def ticker_checks(
     stats: DataFrame, missing: DataFrame, current_year: Column, key: tuple[str, ...] = ("TICKER",)
 ) -> DataFrame:
     """Per ticker: statistics, missing years and the array of raised flags."""
-    return (
-        stats.join(missing, list(key))
-        .withColumn("_current_year", current_year)
-        .withColumn("_flags", _flag_array())
-        .drop("_current_year")
-    )
+    return with_flags(stats.join(missing, list(key)), current_year)
+
+
+def with_flags(stats: DataFrame, current_year: Column, limits: Limits = Limits()) -> DataFrame:
+    """Adds the array of raised flags to :func:`year_stats`."""
+    return stats.withColumn("_current_year", current_year).withColumn("_flags", _flag_array(limits)).drop("_current_year")
 
 
 def quality_flags(checks: DataFrame) -> DataFrame:
@@ -177,7 +208,7 @@ def severity_by_year(history: DataFrame) -> DataFrame:
     last = history.agg(F.max("ANO")).scalar()
     known = history.select("TICKER", "ANO", "PRECO_FIM_ANO", F.explode(F.sequence(c("ANO"), last)).alias("ANO_BASE"))
     key = ("TICKER", "ANO_BASE")
-    checks = ticker_checks(history_stats(known, key), missing_years(known, key), c("ANO_BASE") + 1, key)
+    checks = with_flags(year_stats(known, key), c("ANO_BASE") + 1)
     total = F.count(F.lit(1))
     levels = []
     for name in rules.SEVERITIES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,9 +143,9 @@ def latest_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     return valuation.latest_fiscal_year(Workspace(spark, root).priced_history)
 
 
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Valuation snapshot per ticker at the latest close."""
-    w = Workspace(spark, root)
+def current_snapshot(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Valuation snapshot per ticker at the latest close; the quotes are cleaned once."""
+    w = Workspace(spark, root, persist=("clean_quotes",), as_of=as_of)
     return valuation.current_snapshot(w.valued_history, prices.latest_close(w.clean_quotes), w.as_of)
 
 

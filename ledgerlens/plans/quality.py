@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,11 @@ from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources.storage import materialise, new_location, shared_dir
 
 
-def _ticker_checks(w: Workspace) -> DataFrame:
-    history = w.priced_history
-    return quality.ticker_checks(quality.history_stats(history), quality.missing_years(history), w.current_year)
+def _ticker_checks(w: Workspace, limits: quality.Limits = quality.Limits()) -> DataFrame:
+    return quality.with_flags(quality.year_stats(w.priced_history), w.current_year, limits)
 
 
-def build_report(w: Workspace) -> DataFrame:
+def build_report(w: Workspace, limits: quality.Limits = quality.Limits()) -> DataFrame:
     """The per-ticker quality report of a workspace."""
     history = w.priced_history
     latest = Window.partitionBy("TICKER").orderBy(F.col("ANO").desc(), F.col("CNPJ_CIA").asc())
@@ -24,7 +25,7 @@ def build_report(w: Workspace) -> DataFrame:
     ).filter(F.col("_r") == 1)
     quoted = w.clean_quotes.select("TICKER").distinct()
     return quality.quality_report(
-        _ticker_checks(w),
+        _ticker_checks(w, limits),
         last_rows.select("TICKER", "CATEGORIA", "RAZAO_CVM"),
         quoted,
         last_rows.select("TICKER", "PRECO_FIM_ANO"),
@@ -53,10 +54,12 @@ def quality_flags(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_flags(_ticker_checks(Workspace(spark, root)))
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The per-ticker quality report, also written as ';' CSV in report order."""
-    w = Workspace(spark, root, persist=("priced_history",))
-    report = materialise(build_report(w), "quality_report")
+def quality_report(
+    spark: SparkSession, root: str, limits: quality.Limits = quality.Limits(), as_of: date | None = None
+) -> DataFrame:
+    """The per-ticker quality report as of a day, also written as ';' CSV in report order."""
+    w = Workspace(spark, root, persist=("priced_history",), as_of=as_of)
+    report = materialise(build_report(w, limits), "quality_report")
     write_csv(quality.report_order(report), new_location(spark, "quality_report_csv"))
     return report
 

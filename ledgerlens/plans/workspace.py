@@ -9,11 +9,13 @@ keeps Spark from recomputing them per consumer.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import rules
 from ledgerlens.operators import accounts, filings, prices, ratios, shares
 from ledgerlens.plans import history
 from ledgerlens.sources.storage import materialise
@@ -29,11 +31,20 @@ class Workspace:
         root: str,
         persist: bool | tuple[str, ...] = False,
         given: dict[str, DataFrame] | None = None,
+        as_of: date | None = None,
+        tax_rate: float = rules.TAX_RATE,
     ):
-        """``given`` supplies tables already built, by attribute name (e.g. ``facts``)."""
+        """``given`` supplies tables already built, by attribute name (e.g. ``facts``).
+
+        ``as_of`` is the run's day; without it, the quotes are searched for the
+        latest fetch.
+        """
         self.spark = spark
         self.landed = Landed(spark, root)
         self.persist = persist
+        self.tax_rate = tax_rate
+        if as_of is not None:
+            self.__dict__["as_of"] = F.lit(as_of)
         for name, df in (given or {}).items():
             self.__dict__[name] = df
 
@@ -89,11 +100,11 @@ class Workspace:
 
     @cached_property
     def company(self) -> DataFrame:
-        return ratios.single_year_ratios(self.base)
+        return ratios.single_year_ratios(self.base, self.tax_rate)
 
     @cached_property
     def company_trends(self) -> DataFrame:
-        return history.company_trends(self.company)
+        return history.company_trends(self.company, self.tax_rate)
 
     @cached_property
     def clean_quotes(self) -> DataFrame:

@@ -28,15 +28,25 @@ def _manifest(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> Da
     return spark.read.schema(schema).parquet(f"{path}/manifest")
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType, partitions: tuple[str, ...]) -> DataFrame:
-    """The table's committed rows; none if nothing was committed yet."""
-    manifest = _manifest(spark, path, partitions)
-    if manifest.isEmpty():
+def read_current(
+    spark: SparkSession, path: str, schema: StructType, partitions: tuple[str, ...], wanted: DataFrame | None = None
+) -> DataFrame:
+    """The table's committed rows, of the ``wanted`` partitions only if given; none if nothing was committed yet.
+
+    Only folders that hold a current version are listed, and only the files of
+    current partitions are read, however many batches came before.
+    """
+    current = _manifest(spark, path, partitions).groupBy(*partitions).agg(F.max_by("table_version", "batch").alias("table_version"))
+    if wanted is not None:
+        current = current.join(wanted, list(partitions), "left_semi")
+    names = ("table_version", *partitions)
+    versions = current.select(*names).collect()  # one row per partition: bounded by years times buckets
+    if not versions:
         return spark.createDataFrame([], schema)
-    current = manifest.groupBy(*partitions).agg(F.max_by("table_version", "batch").alias("table_version"))
-    rows = spark.read.schema(StructType([*schema.fields]).add("table_version", "string")).parquet(f"{path}/rows")
-    # One row per partition: bounded by years times buckets.
-    return rows.join(F.broadcast(current), [*partitions, "table_version"], "left_semi").select(*schema.names)
+    folders = sorted({f"{path}/rows/table_version={row['table_version']}" for row in versions})
+    stored = StructType([*schema.fields]).add("table_version", "string")
+    rows = spark.read.schema(stored).option("basePath", f"{path}/rows").parquet(*folders)
+    return rows.filter(F.concat_ws("/", *names).isin(["/".join(map(str, row)) for row in versions])).select(*schema.names)
 
 
 def _add(rows: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> None:
@@ -69,6 +79,5 @@ def merge_partitions(
     """
     # One row per touched (year, bucket): bounded by years times buckets.
     touched = updates.select(*partitions).distinct()
-    current = read_current(updates.sparkSession, path, updates.schema, partitions)
-    kept = current.join(F.broadcast(touched), list(partitions), "left_semi").select(*updates.columns)
+    kept = read_current(updates.sparkSession, path, updates.schema, partitions, touched).select(*updates.columns)
     return replace_partitions(resolve(kept.unionByName(updates)), touched, path, partitions)

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import accounts, prices, shares, valuation
+from ledgerlens.operators import accounts, prices, quality, shares, valuation
 from ledgerlens.plans import refresh
 from ledgerlens.plans.workspace import Workspace
 from ledgerlens.sources import files, schemas
 from ledgerlens.sources.tables import Landed
+from ledgerlens.streaming import tables
 
 TABLES = ("company_registry", "account_chart", "capital_filings", "ticker_map")
 
@@ -30,16 +31,16 @@ def _same(a, b) -> bool:
 
 def test_one_restated_filing_recomputes_one_company(spark, landed):
     path = f"{landed}/history"
-    tables = Landed(spark, landed)
-    before = tables.dated_files.agg(F.max("landed_at").cast("string")).first()[0]
+    given = Landed(spark, landed)
+    before = given.dated_files.agg(F.max("landed_at").cast("string")).first()[0]
     refresh.refresh_history(spark, landed, path, before)
 
-    revenue = tables.statement_lines.filter("ORDEM_EXERC = 'ÚLTIMO' AND trim(CD_CONTA) = '3.01' AND VL_CONTA IS NOT NULL")
-    line = revenue.join(tables.dated_files.filter("member LIKE '%DRE_con_2020%'").select("file_id", "member"), "file_id").orderBy("line_id").first()
+    revenue = given.statement_lines.filter("ORDEM_EXERC = 'ÚLTIMO' AND trim(CD_CONTA) = '3.01' AND VL_CONTA IS NOT NULL")
+    line = revenue.join(given.dated_files.filter("member LIKE '%DRE_con_2020%'").select("file_id", "member"), "file_id").orderBy("line_id").first()
     restated = {**line.asDict(), "line_id": -1, "file_id": -1, "VERSAO": "99", "VL_CONTA": "123456789"}
-    spark.createDataFrame([tuple(restated[n] for n in tables.statement_lines.columns)], tables.statement_lines.schema).write.mode("append").parquet(f"{landed}/statement_lines.parquet")
+    spark.createDataFrame([tuple(restated[n] for n in given.statement_lines.columns)], given.statement_lines.schema).write.mode("append").parquet(f"{landed}/statement_lines.parquet")
     header = ["CNPJ_CIA", "VERSAO", "CD_CONTA", "DS_CONTA", "VL_CONTA", "ORDEM_EXERC", "ESCALA_MOEDA"]
-    member = spark.createDataFrame([(-1, "x.zip", line["member"], header, dt.datetime(2030, 1, 1), 1)], tables.statement_files.schema)
+    member = spark.createDataFrame([(-1, "x.zip", line["member"], header, dt.datetime(2030, 1, 1), 1)], given.statement_files.schema)
     member.write.mode("append").parquet(f"{landed}/statement_files.parquet")
 
     refresh.refresh_history(spark, landed, path, "2030-01-02")
@@ -158,3 +159,41 @@ def test_ticker_map_is_bound_by_header(spark, tmp_path):
     assert [r.asDict() for r in files.read_ticker_map_csv(spark, str(tmp_path / "map.csv")).collect()] == [
         {"CNPJ_CIA": "11", "TICKER": "AAAA3", "RAZAO_CVM": "Some name"}
     ]
+
+
+def test_merges_read_current_versions_only(spark, tmp_path):
+    path, partitions = f"{tmp_path}/table", ("ANO",)
+    latest = lambda df: df.groupBy("k", "ANO").agg(F.max("v").alias("v")).select("k", "v", "ANO")
+    rows = lambda *values: spark.createDataFrame(values, "k int, v int, ANO int")
+    for batch in range(6):
+        tables.merge_partitions(rows((1, batch, 2020), (batch, 1, 2021 + batch % 2)), path, partitions, latest)
+    current = tables.read_current(spark, path, rows().schema, partitions)
+    assert sorted(map(tuple, current.collect())) == [(0, 1, 2021), (1, 1, 2022), (1, 5, 2020), (2, 1, 2021), (3, 1, 2022), (4, 1, 2021), (5, 1, 2022)]
+    read = {name.split("table_version=")[1].split("/")[0] for name in current.inputFiles()}
+    assert len(read) == 2  # of six versions, those that hold a partition's current rows
+    wanted = rows((0, 0, 2020)).select("ANO")
+    assert tables.read_current(spark, path, rows().schema, partitions, wanted).count() == 1
+
+
+def test_quality_limits_and_day_are_arguments(spark):
+    history = spark.createDataFrame([("AAAA3", y, 1.0 if y < 2021 else None) for y in (2018, 2019, 2020, 2022)], "TICKER string, ANO int, PRECO_FIM_ANO double")
+    stats = quality.year_stats(history)
+    assert stats.first().asDict() == {
+        "TICKER": "AAAA3", "PRIMEIRO_ANO": 2018, "ULTIMO_ANO_CVM": 2022, "ANOS_CVM_TOTAL": 4, "ULTIMO_ANO_YAHOO": 2020, "ANOS_COM_PRECO_YAHOO": 3, "ANOS_FALTANTES": [2021]
+    }
+    raised = lambda year, **limits: {r.FLAG for r in quality.quality_flags(quality.with_flags(stats, F.lit(year), quality.Limits(**limits))).collect()}
+    assert raised(2023) == {"YAHOO_STALE", "TEMPORAL_GAP"}
+    assert raised(2023, stale=3) == {"TEMPORAL_GAP"}
+    assert raised(2023, delisted=1, established=5) == {"YAHOO_STALE", "LIKELY_DELISTED", "TEMPORAL_GAP", "RECENT_LISTING"}
+
+
+def test_run_day_is_taken_as_given(spark, data_dir):
+    day = dt.date(2031, 5, 6)
+    w = Workspace(spark, f"{data_dir}/sf0.001", as_of=day)
+    assert spark.range(1).select(w.as_of, w.current_year).first()[:] == (day, 2031)
+
+
+def test_tax_rate_is_an_argument(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rates = [Workspace(spark, root, tax_rate=rate).company_trends.agg(F.sum("NOPAT")).first()[0] for rate in (0.0, 0.5)]
+    assert rates[1] == pytest.approx(rates[0] / 2) and rates[0] != 0
