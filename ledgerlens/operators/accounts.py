@@ -211,26 +211,31 @@ def company_account_sums(
     forces a shuffle of the facts. Equals :func:`account_pivot` over
     :func:`account_labels`.
     """
+    per_category = labels_by_category(facts, chart, text_rules)
+    sums = per_category.groupBy("CNPJ_CIA", "ANO", "_CATEGORY").agg(*_account_sums(tuple(accounts)))
+    return in_own_category(sums, sectors).select("CNPJ_CIA", "ANO", "CATEGORIA", "SETOR_ATIV", *accounts)
+
+
+def labels_by_category(facts: DataFrame, chart: DataFrame, text_rules=rules.TEXT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per fact and category (``_CATEGORY``) whose rules or chart name it; ``keep`` names columns to carry along."""
     categories = tuple([name for name, _ in rules.SECTOR_KEYWORDS] + [rules.INDUSTRIAL])
     # The description is cleaned once, in a column of its own; every rule of every category reads that.
-    labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "VL_CONTA", normalise("DS_CONTA").alias("_desc")).join(
+    labelled = facts.select("CNPJ_CIA", "ANO", "CD_CONTA", "VL_CONTA", *keep, normalise("DS_CONTA").alias("_desc")).join(
         chart_by_code(chart, tuple(categories)), "CD_CONTA", "left"
     )
-    per_category = labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", _labels_per_category(categories, text_rules)).filter(
+    return labelled.select("CNPJ_CIA", "ANO", "VL_CONTA", *keep, _labels_per_category(categories, text_rules)).filter(
         F.col("CONTA").isNotNull()
     )
-    sums = per_category.groupBy("CNPJ_CIA", "ANO", "_CATEGORY").agg(*_account_sums(tuple(accounts)))
+
+
+def in_own_category(sums: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Of sums per company and ``_CATEGORY``, those of the company's own category, with its sector."""
     return (
         sums.join(sectors, "CNPJ_CIA", "left")
-        .withColumn("_own", F.coalesce(F.col("CATEGORIA"), F.lit(rules.INDUSTRIAL)))
-        .filter(F.col("_CATEGORY") == F.col("_own"))
-        .select(
-            "CNPJ_CIA",
-            "ANO",
-            F.col("_own").alias("CATEGORIA"),
-            F.coalesce(F.col("SETOR_ATIV"), F.lit(rules.UNKNOWN_SECTOR)).alias("SETOR_ATIV"),
-            *accounts,
-        )
+        .withColumn("CATEGORIA", F.coalesce(F.col("CATEGORIA"), F.lit(rules.INDUSTRIAL)))
+        .filter(F.col("_CATEGORY") == F.col("CATEGORIA"))
+        .withColumn("SETOR_ATIV", F.coalesce(F.col("SETOR_ATIV"), F.lit(rules.UNKNOWN_SECTOR)))
+        .drop("_CATEGORY")
     )
 
 

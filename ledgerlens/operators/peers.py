@@ -9,7 +9,7 @@ same slice, so ranks with ties stay exact; no group is sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,24 @@ def percent_rank_in_groups(df: DataFrame, group: tuple[str, ...], value: str, na
     ranked = ranked_in_groups(df, group, value, slices)
     share = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1))
     return ranked.withColumn(name, share.cast("double")).drop("_n", "_rank", "_pos")
+
+
+def median_of_others(df: DataFrame, group: tuple[str, ...], member: str, value: str, name: str, slices: int = 32) -> DataFrame:
+    """Median of ``value`` over the rows of a group's other members, for each member that has a value.
+
+    The group is ranked once. Without a member's own positions every later
+    position moves up, so the middle of the rest is found by counting and looked
+    up by its position; no member's peers are gathered. Members alone in their
+    group give no row.
+    """
+    ranked = ranked_in_groups(df, group, value, slices)
+    own = ranked.groupBy(*group, member).agg(F.sort_array(F.collect_list("_pos")).alias("_own"), F.first("_n").alias("_n"))
+    rest = F.col("_n") - F.size("_own")
+
+    def position(nth: Column) -> Column:
+        return F.aggregate("_own", nth.cast("long"), lambda at, taken: F.when(taken <= at, at + 1).otherwise(at))
+
+    middle = F.array(position(F.floor((rest + 1) / 2)), position(F.ceil((rest + 1) / 2)))
+    wanted = own.filter(rest > 0).select(*group, member, F.explode(middle).alias("_pos"))
+    found = wanted.join(ranked.select(*group, "_pos", value), [*group, "_pos"])
+    return found.groupBy(*group, member).agg((F.sum(value) / F.count(value)).alias(name))

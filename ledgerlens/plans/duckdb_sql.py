@@ -1026,3 +1026,19 @@ FROM named k LEFT JOIN counted c ON c.TIPO = k.TIPO AND c.rule = k.rule
 LEFT JOIN lost l ON l.TIPO = k.TIPO AND l.rule = k.rule AND l.place = 1
 LEFT JOIN named w ON w.TIPO = k.TIPO AND w.rule = l.winner""",
 )
+# Every row meets the rows of all its peers; the medians are taken anew for each.
+SQL["peer_valuation"] = _with(
+    HISTORY_CTE,
+    """
+, met AS (
+  SELECT v.TICKER, v.ANO, v.CNPJ_CIA, v.SETOR_ATIV, v.PRECO_FIM_ANO AS price,
+    count(DISTINCT p.CNPJ_CIA) FILTER (WHERE coalesce(p.P_L, p.P_VP, p.P_RECEITA) IS NOT NULL) AS n,
+    v.PRECO_FIM_ANO * median(p.P_L) / nullif(v.P_L, 0) AS a,
+    v.PRECO_FIM_ANO * median(p.P_VP) / nullif(v.P_VP, 0) AS b,
+    v.PRECO_FIM_ANO * median(p.P_RECEITA) / nullif(v.P_RECEITA, 0) AS c
+  FROM valued v LEFT JOIN valued p ON p.ANO = v.ANO AND p.SETOR_ATIV = v.SETOR_ATIV AND p.CNPJ_CIA <> v.CNPJ_CIA
+  GROUP BY v.TICKER, v.ANO, v.CNPJ_CIA, v.SETOR_ATIV, v.PRECO_FIM_ANO, v.P_L, v.P_VP, v.P_RECEITA)
+SELECT TICKER, ANO, CNPJ_CIA, SETOR_ATIV, n AS N_PARES, a AS PRECO_P_L, b AS PRECO_P_VP, c AS PRECO_P_RECEITA,
+  list_avg(list_filter([a, b, c], lambda x: x IS NOT NULL)) / price - 1 AS POTENCIAL
+FROM met""",
+)

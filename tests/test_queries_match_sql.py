@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import fundamentals, market, quality, refresh, statements
+from ledgerlens.plans import fundamentals, market, quality, refresh, research, statements
 from ledgerlens.plans.duckdb_sql import SQL
 from tests.compare import diff_rows, duckdb_over
 
@@ -86,6 +86,7 @@ JOBS = {
     "market_cap_check": market.market_cap_check,
     "sector_overview": market.sector_overview,
     "run_metrics": quality.run_metrics,
+    "peer_valuation": research.peer_valuation,
 }
 
 
