@@ -3,7 +3,9 @@
 A filter is a direction; it holds the vectors whose cosine with it exceeds a
 level. The directions of one code are all concatenations of a codeword from
 each of several random codebooks, so a vector's filters are listed from a few
-small tables of block products, without going through all directions.
+small tables of block products, without going through all directions. Codes
+grow with the number of vectors, so that a filter holds about as many of them in
+a large table as in a small one.
 
 Every vector is stored at one filter, its nearest direction, in the first code
 that has one near enough, and looked for at all filters where a partner could
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -31,53 +34,82 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.sources.storage import shared_dir
 
-CODEWORDS = 32  # a codebook; two codebooks give 1,024 directions a code
+CODEWORDS = 32  # least number in a codebook; two codebooks of 32 give 1,024 directions a code
+HELD = 100  # vectors for each direction of a code, beyond which codebooks grow; fewer would move more rows than they spare comparisons
 CODES = 40  # a vector is left out by all of them with a chance of 2 ** -40
-LEVEL = 0.36  # cosine with the nearest direction that half of all vectors reach in 64 dimensions
 SPREADS = 4.0  # standard deviations of a partner's cosine with that direction that are searched
 SLICES = 4  # the vectors looked for at one filter are dealt to so many tasks
 BLOCK = 2000  # vectors stored at one filter beyond which it is split
 _PAIRS = 50_000  # compared at once inside a task
 
 
+def codewords(vectors: int, dims: int) -> int:
+    """Size of a codebook for so many vectors, a power of two.
+
+    In few dimensions more directions would lie close together, and each vector
+    would be looked for at many of them; there the size stays bounded.
+    """
+    wanted = max(CODEWORDS, int(np.sqrt(vectors / HELD)))
+    return min(1 << (wanted - 1).bit_length(), max(CODEWORDS, 1 << min(dims // 7, 12)))
+
+
 @lru_cache(maxsize=64)
-def _codebooks(code: int, dims: int) -> tuple[np.ndarray, np.ndarray]:
+def _codebooks(code: int, dims: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Two codebooks over randomly rotated halves of the space, and the rotation."""
     rng = np.random.default_rng(code)
     rotation = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
-    books = rng.normal(size=(CODEWORDS, dims))
+    books = rng.normal(size=(size, dims))
     half = dims // 2
     for part in (books[:, :half], books[:, half:]):
         part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12) * np.sqrt(2)
     return books, rotation
 
 
-def _products(unit: np.ndarray, code: int) -> np.ndarray:
-    """Cosine of each vector with each direction of one code, from its two tables of block products."""
-    books, rotation = _codebooks(code, unit.shape[1])
+def _products(unit: np.ndarray, code: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Products of each vector with the codewords of both books; a direction's cosine is the sum of two."""
+    books, rotation = _codebooks(code, unit.shape[1], size)
     turned, half = unit @ rotation, unit.shape[1] // 2
-    first, second = turned[:, :half] @ books[:, :half].T, turned[:, half:] @ books[:, half:].T
-    return (first[:, :, None] + second[:, None, :]).reshape(len(unit), -1)
+    return turned[:, :half] @ books[:, :half].T, turned[:, half:] @ books[:, half:].T
+
+
+def _exceeding(first: np.ndarray, second: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and direction of every sum of two products that reaches ``least``.
+
+    The second products of each row are sorted once. A binary search per first
+    product then tells how many of them suffice, so the work follows the number
+    of directions found and not that of all directions.
+    """
+    size = first.shape[1]
+    order = np.argsort(-second, axis=1)
+    falling = -np.take_along_axis(second, order, axis=1) + 4.0 * np.arange(len(second))[:, None]  # rows don't overlap
+    row, i = (first >= least - second.max(1, keepdims=True)).nonzero()
+    enough = np.searchsorted(falling.ravel(), first[row, i] - least + 4.0 * row, "right") - row * size
+    enough = np.clip(enough, 0, size)
+    at = np.arange(enough.sum()) - np.repeat(np.cumsum(enough) - enough, enough)
+    row, i = np.repeat(row, enough), np.repeat(i, enough)
+    return row, i * size + order[row, at]
 
 
-def _level(dims: int) -> float:
-    """Storing level for ``dims`` dimensions: cosines shrink with the root of the dimension."""
-    return min(LEVEL * np.sqrt(64 / dims), 0.9)
+def _level(dims: int, size: int) -> float:
+    """Cosine with the nearest direction that half of all vectors reach: twice the median greatest product of a book."""
+    greatest = NormalDist().inv_cdf(0.5 ** (1 / size))
+    return min(2 * greatest / np.sqrt(2 * dims), 0.9)
 
 
-def assign(unit: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def assign(unit: np.ndarray, cosine: float, size: int = CODEWORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Code and filter where each unit vector is stored; row numbers and filters where it is looked for."""
-    level, dims = _level(unit.shape[1]), unit.shape[1]
+    dims = unit.shape[1]
+    level = _level(dims, size)
     slack = SPREADS * np.sqrt((1 - cosine**2) * (1 - level**2) / dims)
     code_of, home = np.full(len(unit), CODES), np.zeros(len(unit), np.int64)
     rows, filters, left = [], [], np.arange(len(unit))
     for code in range(CODES):
-        near = _products(unit[left], code)
-        i, direction = (near >= cosine * level - slack).nonzero()
+        first, second = _products(unit[left], code, size)
+        i, direction = _exceeding(first, second, cosine * level - slack)
         rows.append(left[i])
         filters.append(code << 32 | direction)
-        best = near.argmax(1)
-        stored = near[np.arange(len(left)), best] >= level if code < CODES - 1 else np.ones(len(left), bool)
+        best = first.argmax(1) * size + second.argmax(1)
+        stored = first.max(1) + second.max(1) >= level if code < CODES - 1 else np.ones(len(left), bool)
         code_of[left[stored]], home[left[stored]] = code, code << 32 | best[stored]
         left = left[~stored]
         if not len(left):
@@ -111,25 +143,27 @@ def _by_dimension(batch: pd.DataFrame, rows: int = 500) -> Iterator[pd.DataFrame
         yield from (own.iloc[lo : lo + rows] for lo in range(0, len(own), rows))
 
 
-def _stored(cosine: float):
+def _stored(cosine: float, vectors: int):
     """Adds the code and the filter where each vector is stored."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in _by_dimension(batch):
-                code, home, _, _ = assign(_matrix(part["unit"]), cosine)
+                unit = _matrix(part["unit"])
+                code, home, _, _ = assign(unit, cosine, codewords(vectors, unit.shape[1]))
                 yield part.assign(code=code, filter=home)
 
     return place
 
 
-def _sought(cosine: float):
+def _sought(cosine: float, vectors: int):
     """One row per vector and filter where it is looked for."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in _by_dimension(batch):
-                _, _, row, at = assign(_matrix(part["unit"]), cosine)
+                unit = _matrix(part["unit"])
+                _, _, row, at = assign(unit, cosine, codewords(vectors, unit.shape[1]))
                 yield part.iloc[row].assign(filter=at)
 
     return place
@@ -207,10 +241,11 @@ def near_duplicate_vectors(
         F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector")
     ).mapInPandas(_keyed, "vec_id long, label string, key binary, unit binary").checkpoint()
     linkable = rows.where("key IS NOT NULL AND label IS NOT NULL AND vec_id IS NOT NULL")
+    vectors_in_all = linkable.count()
     distinct = linkable.groupBy("label", "key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
     schema = "label string, key binary, vec_id long, copies long, unit binary, code int, filter long"
-    stored = distinct.mapInPandas(_stored(cosine), schema).checkpoint()
-    sought = stored.mapInPandas(_sought(cosine), schema)
+    stored = distinct.mapInPandas(_stored(cosine, vectors_in_all), schema).checkpoint()
+    sought = stored.mapInPandas(_sought(cosine, vectors_in_all), schema)
 
     crowded = stored.groupBy("label", "filter").count().where(F.col("count") > BLOCK)
     blocks = crowded.select("label", "filter", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")).checkpoint()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from ledgerlens.llm import caps, simhash
@@ -94,3 +95,32 @@ def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert [found[i].n_links for i in range(len(rows), len(table))] == [0] * 6 + [1, 1]
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert caps.near_duplicate_vectors(empty).collect() == []
+
+
+@pytest.mark.parametrize(("dims", "size"), [(2, 32), (16, 32), (64, 128)])
+def test_codes_of_every_size_list_all_near_directions(dims, size):
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(60, dims))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    first, second = caps._products(unit, 3, size)
+    row, direction = caps._exceeding(first, second, 0.3)
+    every = (first[:, :, None] + second[:, None, :]).reshape(len(unit), -1)
+    assert sorted(zip(row, direction)) == sorted(zip(*(every >= 0.3).nonzero()))
+
+
+@pytest.mark.parametrize("size", [32, 256])
+def test_partners_are_looked_for_where_a_vector_is_stored(size):
+    rng = np.random.default_rng(5)
+    unit, aside = rng.normal(size=(2, 2000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside -= (aside * unit).sum(1, keepdims=True) * unit
+    partner = 0.98 * unit + np.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    (code, home, row, at), (code_2, home_2, row_2, at_2) = caps.assign(unit, 0.98, size), caps.assign(partner, 0.98, size)
+    sought, sought_2 = set(zip(row, at)), set(zip(row_2, at_2))
+    met = [(i, home[i]) in sought_2 if code[i] <= code_2[i] else (i, home_2[i]) in sought for i in range(len(unit))]
+    assert np.mean(met) > 0.999
+
+
+def test_codebooks_follow_the_number_of_vectors():
+    assert [caps.codewords(n, 64) for n in (0, 10**4, 10**6, 10**7)] == [32, 32, 128, 512]
+    assert caps.codewords(10**12, 8) == 32
