@@ -199,7 +199,7 @@ def peer_valuation(valued: DataFrame) -> DataFrame:
     return rows.select("TICKER", "ANO", "CNPJ_CIA", "SETOR_ATIV", others.cast("long").alias("N_PARES"), *implied, upside.alias("POTENCIAL"))
 
 
-def loss_forecast(company: DataFrame, weight: float = 10.0) -> DataFrame:
+def loss_forecast(company: DataFrame, weight: float = 30.0) -> DataFrame:
     """Probability that a company reports a loss in the next fiscal year, learned from earlier years only.
 
     Companies are told apart by ever finer traits: a loss this year, a loss the
