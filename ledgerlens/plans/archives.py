@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.arith import exact_sum
 from ledgerlens.operators import filings, shares
 from ledgerlens.sources import archives
-from ledgerlens.sources.storage import new_location, write_parquet
+from ledgerlens.sources.members import member_blocks
+from ledgerlens.sources.storage import materialise, new_location, write_parquet
 from ledgerlens.sources.tables import Landed
 from ledgerlens.streaming.tables import replace_partitions
 
@@ -48,6 +49,17 @@ def statement_zip_scan(spark: SparkSession, root: str) -> DataFrame:
     return _typed_statements(blocks)
 
 
+def statement_files_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed current-period lines of annual-statement archives kept as files, one task per member.
+
+    ``paths`` are archives or folders of them. Like :func:`statement_zip_scan`
+    otherwise; ``archive_id`` is a hash of the archive's address.
+    """
+    blocks = materialise(member_blocks(spark, paths, archives.STATEMENT_MEMBERS), "member_blocks")
+    _report(blocks, new_location(spark, "unreadable_archives"))
+    return _typed_statements(blocks)
+
+
 def capital_zip_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed share counts of all landed share-capital archives, one row per filed capital type."""
     blocks = archives.text_blocks(Landed(spark, root).landed_archives, archives.CAPITAL_MEMBERS)

@@ -51,7 +51,7 @@ CAPITAL_FIELDS = (
 STATEMENT_MEMBERS = rf"dfp_cia_aberta_({'|'.join(rules.REQUESTED_DOCS)})_(con|ind)_[0-9]{{4}}\.csv"
 CAPITAL_MEMBERS = r"fre_cia_aberta_capital_social_[0-9]{4}\.csv"
 _BLOCK_BYTES = 4 << 20
-_BLOCKS = pa.schema(
+BLOCKS = pa.schema(
     [
         ("archive_id", pa.int64()),
         ("archive", pa.string()),
@@ -65,7 +65,7 @@ _BLOCKS = pa.schema(
     ]
 )
 _NAMES = pa.schema([("archive_id", pa.int64()), ("members", pa.list_(pa.string())), ("problem", pa.string())])
-_DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
 
 
 def _line_blocks(stream) -> Iterator[tuple[int, bytes]]:
@@ -101,25 +101,30 @@ def _check(opened) -> None:
             pass
 
 
+def blocks_of_member(name: str, opened) -> Iterator[dict]:
+    """Blocks of lines of one member, or one row that tells why it can't be read."""
+    try:
+        _check(opened)
+    except DAMAGED as error:
+        yield {"member": name, "problem": str(error)}
+        return
+    with opened() as stream:
+        header = stream.readline().decode("latin-1").rstrip("\r\n")
+        for number, block in _line_blocks(stream):
+            lines = block.count(b"\n") + (block != b"" and not block.endswith(b"\n"))
+            text = block.decode("latin-1")
+            yield {"member": name, "header": header, "first_line": number, "n_lines": lines, "block": text}
+
+
 def _blocks_in(path: str, content: bytes | None, wanted: re.Pattern, zipped: bool) -> Iterator[dict]:
     """Blocks of one archive's wanted members; what can't be read gives one row that tells the problem."""
     try:
         members = _open_members(path, content, wanted, zipped)
-    except _DAMAGED as error:
+    except DAMAGED as error:
         yield {"member": None, "problem": str(error)}
         return
     for name, opened in members:
-        try:
-            _check(opened)
-        except _DAMAGED as error:
-            yield {"member": name, "problem": str(error)}
-            continue
-        with opened() as stream:
-            header = stream.readline().decode("latin-1").rstrip("\r\n")
-            for number, block in _line_blocks(stream):
-                lines = block.count(b"\n") + (block != b"" and not block.endswith(b"\n"))
-                text = block.decode("latin-1")
-                yield {"member": name, "header": header, "first_line": number, "n_lines": lines, "block": text}
+        yield from blocks_of_member(name, opened)
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch], members: str, zipped: bool) -> Iterator[pa.RecordBatch]:
@@ -133,10 +138,10 @@ def _blocks_of(batches: Iterator[pa.RecordBatch], members: str, zipped: bool) ->
                 rows.append(same | row)
                 size += len(row.get("block", ""))
                 if size >= _BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+                    yield pa.RecordBatch.from_pylist(rows, BLOCKS)
                     rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+                yield pa.RecordBatch.from_pylist(rows, BLOCKS)
 
 
 def text_blocks(archives: DataFrame, members: str, zipped: bool = True) -> DataFrame:
@@ -146,7 +151,7 @@ def text_blocks(archives: DataFrame, members: str, zipped: bool = True) -> DataF
     and no lines; so does each damaged member, beside the lines of the others.
     """
     given = archives.select("archive_id", "path", F.col("landed_at").cast("timestamp").alias("landed_at"), "content")
-    blocks = given.mapInArrow(partial(_blocks_of, members=members, zipped=zipped), from_arrow_schema(_BLOCKS))
+    blocks = given.mapInArrow(partial(_blocks_of, members=members, zipped=zipped), from_arrow_schema(BLOCKS))
     return materialise(blocks.repartition("archive_id", "member", "first_line"), "archive_blocks")
 
 
@@ -256,7 +261,7 @@ def _names_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 names = zipfile.ZipFile(pa.BufferReader(content.as_buffer() or b"")).namelist()
                 row["members"] = [name.rsplit("/", 1)[-1] for name in names]
-            except _DAMAGED as error:
+            except DAMAGED as error:
                 row["problem"] = str(error)
             rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, _NAMES)
