@@ -36,4 +36,5 @@ def peer_valuation(spark: SparkSession, root: str) -> DataFrame:
 
 def loss_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Chance of a loss in the next fiscal year per company and year."""
-    return research.loss_forecast(Workspace(spark, root).base)
+    base = Workspace(spark, root).base.select("CNPJ_CIA", "ANO", "LUCRO_FINAL", "FCO", "PATRIMONIO_LIQUIDO")
+    return research.loss_forecast(materialise(base, "loss_traits"))
