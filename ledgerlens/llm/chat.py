@@ -7,8 +7,8 @@ and every segment (one turn) the intervals of its ancestors, which with itself
 are all it may attend to. Only what assistants say counts for the loss.
 
 Conversations are sorted by their turns across the cluster and packed in that
-order, so a task holds one pack and one path of the tree, and a first turn that
-very many conversations share is spread over many packs.
+order, so a task holds one pack and one path of the tree, and a first turn or a
+whole conversation that very many share is spread over many packs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from ledgerlens.sources.storage import materialise
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 PACK_TOKENS = 32_768  # a pack is closed when it has so many; a longer conversation has a pack of its own
+READ_TOKENS = 32 * PACK_TOKENS  # or when its conversations have so many, shared turns counted in each
+ROW_GROUP_BYTES = 8 << 20  # some sixty packs, which a reader decodes together
 TRAINED_ROLE = "assistant"
 # Strings that chat templates use as marks; inside a text a backslash breaks them up.
 CONTROL = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -60,7 +63,11 @@ class _Pack:
 
     def __init__(self) -> None:
         self.tokens, self.positions, self.loss, self.segments, self.ends = [], [], [], [], []
-        self.size, self.path = 0, []
+        self.size, self.read, self.path = 0, 0, []
+
+    @property
+    def full(self) -> bool:
+        return self.size >= PACK_TOKENS or self.read >= READ_TOKENS
 
     def add(self, conv_id: int | None, turns: list[tuple], ids: dict[str, np.ndarray]) -> None:
         shared = 0
@@ -83,6 +90,7 @@ class _Pack:
             self.segments.append({"start": self.size, "end": self.size + size, "ancestors": ancestors})
             self.path.append(((role, text), len(self.segments) - 1, self.size, self.size + size, position + size))
             self.size += size
+        self.read += self.path[-1][4] if self.path else 0
         self.ends.append({"conv_id": conv_id, "segment": self.path[-1][1] if self.path else None})
 
     def row(self) -> dict:
@@ -120,7 +128,7 @@ def pack_conversations(conversations: DataFrame, vocabulary: Broadcast) -> DataF
                 parts = sorted({END, *(part for own in turns for role, text in own for part in (_head(role), escape(text)))})
                 ids = dict(zip(parts, pairs.encode(parts)))
                 for conv_id, own in zip(rows["conv_id"], turns):
-                    if current.size >= PACK_TOKENS:
+                    if current.full:
                         yield pd.DataFrame([current.row()])
                         current = _Pack()
                     current.add(None if pd.isna(conv_id) else int(conv_id), own, ids)
@@ -137,28 +145,31 @@ def read_conversations(packs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     Returns their roles and texts, ``trained``, all text that counts for the loss,
     and ``formatted_chars``, their length with the template's marks.
     """
+    names = ["conv_id", "roles", "texts", "trained", "formatted_chars"]
+    kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string(), pa.int64()]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: BytePairs = vocabulary.value
         for batch in batches:
-            for pack in batch.itertuples(index=False):
-                tokens, loss, found = np.asarray(pack.token_ids), np.asarray(pack.loss, bool), []
-                for conversation in pack.conversations:
-                    segment = pack.segments[conversation["segment"]]
+            for token_ids, trained_ids, tree, ends in zip(*batch.columns):  # one pack at a time
+                tokens, loss = token_ids.values.to_numpy(), trained_ids.values.to_numpy(zero_copy_only=False)
+                segments, found = tree.as_py(), []
+                for conversation in ends.as_py():
+                    segment = segments[conversation["segment"]]
                     spans = [(a["start"], a["end"]) for a in segment["ancestors"]] + [(segment["start"], segment["end"])]
                     at = np.concatenate([np.arange(a, b) for a, b in spans])
                     formatted = pairs.decode(tokens[at]).decode()
                     turns = [(unescape(role), unescape(text)) for role, text in _turn.findall(formatted)]
                     trained = unescape(pairs.decode(tokens[at[loss[at]]]).decode())
                     found.append((conversation["conv_id"], [r for r, _ in turns], [t for _, t in turns], trained, len(formatted)))
-                yield pd.DataFrame(found, columns=["conv_id", "roles", "texts", "trained", "formatted_chars"]).astype({"conv_id": "Int64"})
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*found), kinds)], names)
 
-    return packs.mapInPandas(read, READ)
+    return packs.select("token_ids", "loss", "segments", "conversations").mapInArrow(read, READ)
 
 
 def conversation_digests(conversations: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Packs conversations, writes the packs, reads them back and sums up what each conversation says."""
-    packs = materialise(pack_conversations(conversations, vocabulary), "chat_packs")
+    packs = materialise(pack_conversations(conversations, vocabulary), "chat_packs", row_group_bytes=ROW_GROUP_BYTES)
     line = F.concat_ws("", F.transform(F.arrays_zip("roles", "texts"), lambda t: F.concat(t["roles"], F.lit("\n"), t["texts"], F.lit("\n"))))
     return read_conversations(packs, vocabulary).select(
         "conv_id", F.size("roles").cast("long").alias("n_turns"), F.sha2(line.cast("binary"), 256).alias("turns_sha256"),

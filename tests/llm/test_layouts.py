@@ -128,6 +128,15 @@ def test_long_conversations_share_turns_up_to_their_last_branch(spark, vocabular
     assert len(packs) < 4 and all(t.count(f"branch {b}") <= 1 for t in texts for b in (0, 1))
 
 
+def test_copies_of_a_conversation_are_spread_over_packs(spark, vocabulary):
+    # A made-up conversation that comes 600 times, 1.2 million tokens when each copy is read.
+    rows = spark.range(600).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), F.repeat(F.lit("word "), F.lit(2000)).alias("text"))
+    packs = chat.pack_conversations(rows.coalesce(1), vocabulary).collect()
+    read = [len(p.conversations) * len(p.token_ids) for p in packs]
+    assert sum(len(p.conversations) for p in packs) == 600
+    assert len(packs) > 1 and max(read) <= chat.READ_TOKENS + len(packs[0].token_ids)
+
+
 def test_packing_nothing(spark, vocabulary):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.pack_conversations(none, vocabulary).collect() == []

@@ -8,11 +8,14 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import filings, shares
 from ledgerlens.plans import archives as jobs
 from ledgerlens.sources import archives, files
+from ledgerlens.sources.storage import materialise
 
 
 def _scratch() -> str:
@@ -206,3 +209,12 @@ def test_a_damaged_member_costs_only_itself_and_keeps_its_year_open(spark):
     assert [tuple(r) for r in record.collect()] == [("dfp", 2020, 1, 1, 5.0)]
     record = jobs.load_archives(_landed(spark, {1: whole}), out)
     assert sorted(map(tuple, record.collect())) == [("dfp", 2019, 2, 1, 10.0), ("dfp", 2020, 1, 1, 5.0)]
+
+
+def test_very_large_rows_are_stored_in_small_row_groups(spark):
+    rows = spark.range(64).select("id", F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda i: F.hash(i, "id")).alias("values")).coalesce(1)
+    stored = materialise(rows, "large_rows", row_group_bytes=100_000)
+    (path,) = stored.inputFiles()
+    held = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(held.row_group(i).num_rows for i in range(held.num_row_groups)) <= 10
+    assert stored.count() == 64
