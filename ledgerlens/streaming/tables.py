@@ -50,6 +50,9 @@ def read_current(
 
 
 def _add(rows: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> None:
+    """Adds files; rows of a partition are brought together first, so that it gets a few files and not one from every task."""
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
     rows.write.mode("append").option("compression", "zstd").partitionBy(*partitions).parquet(path)
 
 

@@ -101,6 +101,14 @@ def test_a_stopped_quote_batch_is_made_good_by_its_replay(spark, monkeypatch, st
     assert sorted((r.TICKER, r.LAST_CLOSE) for r in found) == sorted((r[0][:-3], r[5]) for r in rows)
 
 
+def test_a_batch_from_many_tasks_writes_few_files_per_partition(spark):
+    path = f"{_scratch()}/table"
+    rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("ANO"), (F.col("id") % 3).cast("int").alias("BUCKET")).repartition(10)
+    stored = tables.replace_partitions(rows, rows, path, ("ANO", "BUCKET"))
+    assert len(stored.inputFiles()) == 6
+    assert sorted(r.id for r in stored.collect()) == list(range(600))
+
+
 def test_refresh_touches_only_new_years_and_is_repeatable(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     landed = Landed(spark, root)
