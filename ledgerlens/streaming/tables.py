@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,7 +81,12 @@ def merge_partitions(
     ``resolve`` must be idempotent for a replayed batch to leave the table as it
     was. Returns the merged rows of the touched partitions.
     """
-    # One row per touched (year, bucket): bounded by years times buckets.
-    touched = updates.select(*partitions).distinct()
-    kept = read_current(updates.sparkSession, path, updates.schema, partitions, touched).select(*updates.columns)
-    return replace_partitions(resolve(kept.unionByName(updates)), touched, path, partitions)
+    spark, updates = updates.sparkSession, updates.persist(StorageLevel.DISK_ONLY)
+    try:
+        # One row per touched (year, bucket): bounded by years times buckets.
+        keys = updates.select(*partitions)
+        touched = spark.createDataFrame(keys.distinct().collect(), keys.schema)
+        kept = read_current(spark, path, updates.schema, partitions, touched).select(*updates.columns)
+        return replace_partitions(resolve(kept.unionByName(updates)), touched, path, partitions)
+    finally:
+        updates.unpersist()

@@ -109,6 +109,19 @@ def test_a_batch_from_many_tasks_writes_few_files_per_partition(spark):
     assert sorted(r.id for r in stored.collect()) == list(range(600))
 
 
+def test_a_merge_computes_its_updates_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def year(i):
+        computed.add(1)
+        return 2020 + i % 2
+
+    updates = spark.range(50).select("id", year.asNondeterministic()("id").alias("ANO"))
+    merged = tables.merge_partitions(updates, f"{_scratch()}/table", ("ANO",), lambda df: df.dropDuplicates(["id"]))
+    assert merged.count() == 50 and computed.value == 50
+
+
 def test_refresh_touches_only_new_years_and_is_repeatable(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     landed = Landed(spark, root)
