@@ -1,7 +1,7 @@
 """Clean quotes, yearly prices and the latest close maintained as fetches land.
 
-Every micro-batch of fetched rows is reduced to the latest fetch per ticker and
-day and merged into a quote store partitioned by calendar year; a correction
+Every micro-batch of fetched rows is merged into a quote store partitioned by
+calendar year that keeps the latest fetch per ticker and day; a correction
 of an old day rewrites only that year. The touched years' yearly prices are
 then recomputed from the merged store, together with the last clean day of
 each ticker-year, from which the latest close per ticker follows. A fetch with
@@ -42,13 +42,14 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
 
 
 def _raw_to_store(batch: DataFrame) -> DataFrame:
+    """Fetched rows in the store's columns; the merge picks the latest fetch among them and the stored ones at once."""
     keyed = batch.select(
         F.regexp_replace("SYMBOL", r"\.SA$", "").alias("TICKER"),
         F.to_date("DATA").alias("DATA"),
         "fetched_at",
         *_FIELDS,
     ).withColumns({"ANO": F.year("DATA"), "BUCKET": bucket_of("TICKER", BUCKETS)})
-    return latest_fetch(keyed)
+    return keyed.select(*STORE_COLUMNS)
 
 
 def _as_raw(store_rows: DataFrame) -> DataFrame:
@@ -69,10 +70,7 @@ def merge_quote_batch(batch: DataFrame, store_path: str, years_path: str) -> Non
     """
     merged = merge_partitions(_raw_to_store(batch), store_path, PARTITIONS, latest_fetch)
     clean = prices.quote_ingest(_as_raw(merged))
-    last = clean.groupBy("TICKER", F.year("DATA").alias("ANO")).agg(
-        F.max("DATA").alias("LAST_DATA"), F.max_by("FECHAMENTO", "DATA").alias("LAST_CLOSE")
-    )
-    per_year = prices.yearly_prices(clean).join(last, ["TICKER", "ANO"]).withColumn("BUCKET", bucket_of("TICKER", BUCKETS))
+    per_year = prices.yearly_prices(clean, last_quote=True).withColumn("BUCKET", bucket_of("TICKER", BUCKETS))
     replace_partitions(per_year.select(*_names(YEAR_ROWS)), merged, years_path, PARTITIONS)
 
 

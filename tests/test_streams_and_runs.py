@@ -101,6 +101,23 @@ def test_a_stopped_quote_batch_is_made_good_by_its_replay(spark, monkeypatch, st
     assert sorted((r.TICKER, r.LAST_CLOSE) for r in found) == sorted((r[0][:-3], r[5]) for r in rows)
 
 
+def test_a_quote_batch_aggregates_the_merged_quotes_once(spark, monkeypatch):
+    """Yearly prices and last closes come from one pass over the merged store."""
+    day = dt.datetime(2026, 1, 10)
+    # Made-up fetches: the second replaces the first one's close.
+    rows = [("X.SA", "2025-12-30", 1.0, 1.0, 1.0, close, 1.0, 5.0, day + dt.timedelta(days=i)) for i, close in enumerate((10.004, 12.006))]
+    plans, replace = [], quote_stream.replace_partitions
+    monkeypatch.setattr(quote_stream, "replace_partitions", lambda df, *args: plans.append(df) or replace(df, *args))
+    years = f"{_scratch()}/yearly"
+    quote_stream.merge_quote_batch(spark.createDataFrame(rows, schemas.QUOTE_ROWS), f"{_scratch()}/store", years)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        plans[0].explain()
+    assert plan.getvalue().count("FileScan") == 1
+    found = tables.read_current(spark, years, StructType.fromDDL(quote_stream.YEAR_ROWS), quote_stream.PARTITIONS).first()
+    assert (found.PRECO_FIM_ANO, found.LAST_CLOSE, found.LAST_DATA) == (12.01, 12.006, dt.date(2025, 12, 30))
+
+
 def test_a_batch_from_many_tasks_writes_few_files_per_partition(spark):
     path = f"{_scratch()}/table"
     rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("ANO"), (F.col("id") % 3).cast("int").alias("BUCKET")).repartition(10)
